@@ -104,21 +104,23 @@ def rfm_metrics(df: DataFrame) -> DataFrame:
         if "transaction_id" in r.columns
         else F.count(F.lit(1))
     )
-    latest = r.agg(F.max("transaction_date").alias("_latest"))
-    per_customer = (
-        r.where(F.col("customer_id").isNotNull())
-        .groupBy("customer_id")
-        .agg(
-            F.max("transaction_date").alias("_last"),
-            frequency.alias("frequency"),
-            F.coalesce(money_sum("amount"), F.lit(0.0)).alias("monetary"),
-        )
+    # One aggregation serves both the customers and the table's latest date:
+    # the null-customer group carries the dates of rows without a customer.
+    per_group = r.groupBy("customer_id").agg(
+        F.max("transaction_date").alias("_last"),
+        frequency.alias("frequency"),
+        F.coalesce(money_sum("amount"), F.lit(0.0)).alias("monetary"),
     )
-    return per_customer.crossJoin(F.broadcast(latest)).select(
-        "customer_id",
-        whole_days_between("_last", "_latest").alias("recency"),
-        F.col("frequency").cast(T.LongType()).alias("frequency"),
-        "monetary",
+    latest = per_group.agg(F.max("_last").alias("_latest"))
+    return (
+        per_group.where(F.col("customer_id").isNotNull())
+        .crossJoin(F.broadcast(latest))
+        .select(
+            "customer_id",
+            whole_days_between("_last", "_latest").alias("recency"),
+            F.col("frequency").cast(T.LongType()).alias("frequency"),
+            "monetary",
+        )
     )
 
 
@@ -377,20 +379,22 @@ def segment_category_revenue(df: DataFrame, segmented: DataFrame) -> DataFrame:
     )
 
 
-def segment_migration(
-    df: DataFrame, boundary: str = "2024-01-01", date_col: str = "transaction_date"
-) -> DataFrame:
-    """Customers per (segment before ``boundary``, segment over all rows).
+def before_boundary(df: DataFrame, boundary: str, date_col: str = "transaction_date") -> DataFrame:
+    """Rows dated strictly before ``boundary`` (null dates left out)."""
+    return df.where(F.col(date_col) < F.lit(boundary).cast(T.TimestampNTZType()))
+
+
+def segment_migration(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Customers per (earlier segment, later segment) over the later run's
+    customers; ``segment_before`` is null for customers absent earlier.
 
-    Each run has its own latest date and its own cuts; ``segment_before`` is
-    null for customers with no rows before the boundary.
+    Each input is a segmentation with its own latest date and cuts, e.g. of
+    the rows before a boundary and of all rows.
     """
-    before = rfm_segmentation(
-        df.where(F.col(date_col) < F.lit(boundary).cast(T.TimestampNTZType()))
-    ).select("customer_id", F.col("customer_segment").alias("segment_before"))
-    after = rfm_segmentation(df).select("customer_id", F.col("customer_segment").alias("segment_after"))
+    b = before.select("customer_id", F.col("customer_segment").alias("segment_before"))
+    a = after.select("customer_id", F.col("customer_segment").alias("segment_after"))
     return (
-        after.join(before, "customer_id", "left")
+        a.join(b, "customer_id", "left")
         .groupBy("segment_before", "segment_after")
         .agg(F.count(F.lit(1)).alias("customer_count"))
     )

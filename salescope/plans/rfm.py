@@ -11,8 +11,18 @@ from salescope.plans.sql_common import SALES_LINES_SQL, money_total
 from salescope.sources.tables import read_invoice_lines, read_transactions
 
 
+def _metrics(tx: DataFrame) -> DataFrame:
+    # The per-customer table is read several times by the cut computation;
+    # a reliable checkpoint computes it once and cuts the lineage.
+    return rfm.rfm_metrics(tx).checkpoint()
+
+
+def _segment(tx: DataFrame) -> DataFrame:
+    return rfm.segment_customers(rfm.rfm_scores(_metrics(tx)))
+
+
 def _segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rfm.rfm_segmentation(read_transactions(spark, data_dir))
+    return _segment(read_transactions(spark, data_dir))
 
 
 def rfm_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,18 +38,18 @@ def rfm_metrics_rowcount(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quintile scores, total score and R-F code per customer."""
-    return rfm.rfm_scores(rfm.rfm_metrics(read_transactions(spark, data_dir)))
+    return rfm.rfm_scores(_metrics(read_transactions(spark, data_dir)))
 
 
 def approx_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quintile scores from sketched cuts (rank error at most 0.1% of
     customers), for customer counts too large for exact cuts."""
-    return rfm.rfm_scores(rfm.rfm_metrics(read_transactions(spark, data_dir)), method="approx")
+    return rfm.rfm_scores(_metrics(read_transactions(spark, data_dir)), method="approx")
 
 
 def rfm_rank_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores from each metric's average percentile rank."""
-    return rfm.rfm_rank_scores(rfm.rfm_metrics(read_transactions(spark, data_dir)))
+    return rfm.rfm_rank_scores(_metrics(read_transactions(spark, data_dir)))
 
 
 def rfm_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,30 +89,30 @@ def formatted_segment_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def invoice_rfm_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Segmentation of invoice lines, resolving their column names."""
-    return rfm.rfm_segmentation(read_invoice_lines(spark, data_dir))
+    return _segment(read_invoice_lines(spark, data_dir))
 
 
 def clean_rfm_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Segmentation of the cleaned sales lines."""
-    return rfm.rfm_segmentation(cleaning.clean_transactions(read_transactions(spark, data_dir)))
+    return _segment(cleaning.clean_transactions(read_transactions(spark, data_dir)))
 
 
 def segment_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, customers and lines per segment and category."""
     tx = read_transactions(spark, data_dir)
-    return rfm.segment_category_revenue(tx, rfm.rfm_segmentation(tx))
+    return rfm.segment_category_revenue(tx, _segment(tx))
 
 
 def customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchase summary joined with RFM metrics, scores and segment."""
     tx = read_transactions(spark, data_dir)
-    seg = rfm.rfm_segmentation(tx)
-    return reports.customer_summary(tx).join(seg, "customer_id")
+    return reports.customer_summary(tx).join(_segment(tx), "customer_id")
 
 
 def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers moving between segments from the end of 2023 to the end of the data."""
-    return rfm.segment_migration(read_transactions(spark, data_dir))
+    tx = read_transactions(spark, data_dir)
+    return rfm.segment_migration(_segment(rfm.before_boundary(tx, "2024-01-01")), _segment(tx))
 
 
 # ---- reference SQL -------------------------------------------------------
