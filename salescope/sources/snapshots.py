@@ -1,0 +1,56 @@
+"""Tables kept as numbered snapshots so that a rewrite never destroys the
+version being read.
+
+A table folder holds ``snapshot=<n>`` sub-folders. A writer always creates a
+new number greater than every existing one (complete or not) and Spark marks
+it complete with ``_SUCCESS`` when its write commits; readers take the
+highest complete snapshot. A job that dies mid-write leaves an incomplete
+folder that readers ignore, and the table stays at its last good version.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def _fs_listing(spark: SparkSession, table_dir: str) -> list[tuple[int, bool]]:
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    root = jvm.org.apache.hadoop.fs.Path(table_dir)
+    fs = root.getFileSystem(conf)
+    if not fs.exists(root):
+        return []
+    out = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("snapshot="):
+            try:
+                n = int(name.split("=", 1)[1])
+            except ValueError:
+                continue
+            done = fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
+            out.append((n, done))
+    return sorted(out)
+
+
+def current_snapshot(spark: SparkSession, table_dir: str) -> int | None:
+    """Number of the highest complete snapshot, or None for a new table."""
+    done = [n for n, ok in _fs_listing(spark, table_dir) if ok]
+    return done[-1] if done else None
+
+
+def read_current(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    n = current_snapshot(spark, table_dir)
+    if n is None:
+        return None
+    return spark.read.parquet(f"{table_dir.rstrip('/')}/snapshot={n}")
+
+
+def write_snapshot(df: DataFrame, table_dir: str) -> DataFrame:
+    """Write ``df`` as the table's next snapshot and return it as read back."""
+    spark = df.sparkSession
+    existing = _fs_listing(spark, table_dir)
+    n = (existing[-1][0] + 1) if existing else 0
+    path = f"{table_dir.rstrip('/')}/snapshot={n}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
