@@ -175,3 +175,20 @@ def horizon_metrics(
         "smape",
         "coverage",
     )
+
+
+def curve_recovery(
+    forecast: DataFrame,
+    keys: Sequence[str],
+    truth: str = "curve",
+    observed: str = "y",
+) -> DataFrame:
+    """Per series: ``mean_abs_pct_error`` of ``yhat`` against a known noiseless
+    ``truth`` column, and ``coverage``, the share of rows whose ``observed``
+    value lies inside ``[yhat_lower, yhat_upper]``."""
+    keys = list(keys)
+    inside = (F.col("yhat_lower") <= F.col(observed)) & (F.col(observed) <= F.col("yhat_upper"))
+    return forecast.groupBy(*keys).agg(
+        F.avg(F.abs(F.col("yhat") - F.col(truth)) / F.abs(F.col(truth))).alias("mean_abs_pct_error"),
+        F.avg(F.when(inside, 1.0).otherwise(0.0)).alias("coverage"),
+    )
