@@ -4,11 +4,26 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salescope.operators import cleaning
-from salescope.plans.sql_common import SALES_LINES_SQL
+from salescope.operators import cleaning, reports
+from salescope.plans.sql_common import SALES_LINES_SQL, money_total
+from salescope.session import job_folder
 from salescope.sources.tables import read_transactions
 
 
+def transaction_etl(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Batch ETL: clean and enrich raw sales lines, write the cleaned table,
+    the customer summary and the daily sales of the cleaned rows under
+    ``output_dir`` (replacing an earlier run's outputs), and return the data
+    set summary of the cleaned rows."""
+    out = output_dir or job_folder(spark, "transaction_etl")
+    enriched = cleaning.load_and_clean(read_transactions(spark, data_dir))
+    enriched.write.mode("overwrite").parquet(f"{out}/cleaned_transactions")
+    cleaned = spark.read.parquet(f"{out}/cleaned_transactions")
+    reports.customer_summary(cleaned).write.mode("overwrite").parquet(f"{out}/customer_summary")
+    reports.daily_sales(cleaned).write.mode("overwrite").parquet(f"{out}/daily_sales")
+    return reports.dataset_summary(cleaned)
+
+
 def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standard four-step cleaning of raw sales lines."""
     return cleaning.clean_transactions(read_transactions(spark, data_dir))
@@ -128,3 +143,10 @@ SELECT (SELECT count(*) FROM t) AS input_rows,
          WHERE customer_id IS NULL OR transaction_date IS NULL OR amount IS NULL)::BIGINT AS missing_cells_removed,
        (SELECT count(*) FROM ({CLEANED_LINES_SQL})) AS final_rows
 """
+
+TRANSACTION_ETL_SQL = f"""
+SELECT count(*) AS total_transactions, count(DISTINCT customer_id) AS unique_customers,
+       min(transaction_date) AS first_date, max(transaction_date) AS last_date,
+       {money_total('amount')} AS total_sales
+FROM ({CLEANED_LINES_SQL})
+"""
