@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-DEFAULT_BUCKETS = 256
+DEFAULT_BUCKETS = 64
 
 
 def _by_join(left: DataFrame, right_one_per_group: DataFrame, by: list[str]) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from salescope.operators import demand_plans as dp
 from salescope.operators import evaluation, inventory, series
 from salescope.plans.series import CATEGORY_DAILY_SERIES_SQL
-from salescope.session import job_folder
+from salescope.session import job_folder, write_table
 from salescope.sources.tables import read_demand_plans, read_transactions
 
 
@@ -19,13 +19,6 @@ def _latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return dp.latest_plans(read_demand_plans(spark, data_dir))
 
 
-def write_table(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as Parquet at ``path`` (replacing an earlier run's table)
-    and return the written table; later steps read it instead of recomputing."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def latest_demand_plans(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merged plan table: the latest issued version per category and day,
     written to ``output_dir`` (default: under the shared folder)."""

@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescope.operators import cleaning, feed
-from salescope.plans.demand_plans import write_table
 from salescope.plans.sql_common import SALES_LINES_SQL
-from salescope.session import job_folder
+from salescope.session import job_folder, materialize, write_table
 from salescope.sources.snapshots import read_current, write_snapshot
 from salescope.sources.tables import SALES_COLUMNS, read_feed, read_transactions
 
@@ -22,8 +21,8 @@ def feed_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     sale, to ``<output_dir>/sales``; returns the typed rows."""
     out = output_dir or job_folder(spark, "feed_ingest")
     validated = feed.validate_lines(feed.first_deliveries(read_feed(spark, data_dir)))
-    # Validation feeds two outputs; a checkpoint computes it once.
-    validated = validated.checkpoint()
+    # Validation feeds two outputs; materializing computes it once.
+    validated = materialize(validated, "validated_feed")
     write_table(feed.quarantine_rows(validated), f"{out}/quarantine")
     return write_table(feed.latest_restatement(feed.typed_rows(validated)), f"{out}/sales")
 

@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescope.operators import cleaning, evaluation, forecast, inventory, series
-from salescope.plans.demand_plans import write_table
-from salescope.session import job_folder
+from salescope.session import job_folder, materialize, write_table
 from salescope.sources.tables import read_transactions
 
 FORECAST_PERIODS = 180
@@ -112,9 +111,9 @@ def forecast_backtest(
     """Refit the model at every rolling-origin cutoff of the daily series,
     forecast the fold's test days and report error metrics by horizon (days
     after the cutoff), smoothed over the trailing 10% of the pairs."""
-    daily = series.resample(read_transactions(spark, data_dir), "D").checkpoint()
+    daily = materialize(series.resample(read_transactions(spark, data_dir), "D"), "daily_series")
     train = series.fold_training_rows(daily, horizon, period, initial)
-    models = forecast.fit_models(train, keys=["cutoff"]).checkpoint()
+    models = materialize(forecast.fit_models(train, keys=["cutoff"]), "backtest_models")
     tests = series.backtest_folds(daily, horizon, period, initial).select("cutoff", "ds", "y")
     pred = forecast.predict(models, tests.select("cutoff", "ds"), keys=["cutoff"])
     pairs = pred.join(tests, ["cutoff", "ds"]).withColumn("horizon", F.datediff("ds", "cutoff"))

@@ -8,13 +8,14 @@ from salescope.operators import cleaning, reports, rfm
 from salescope.plans.cleaning import CLEANED_LINES_SQL
 from salescope.plans.reports import CUSTOMER_SUMMARY_SQL
 from salescope.plans.sql_common import SALES_LINES_SQL, money_total
+from salescope.session import materialize
 from salescope.sources.tables import read_invoice_lines, read_transactions
 
 
 def _metrics(tx: DataFrame) -> DataFrame:
     # The per-customer table is read several times by the cut computation;
-    # a reliable checkpoint computes it once and cuts the lineage.
-    return rfm.rfm_metrics(tx).checkpoint()
+    # materializing computes it once and cuts the lineage.
+    return materialize(rfm.rfm_metrics(tx), "rfm_metrics")
 
 
 def _segment(tx: DataFrame) -> DataFrame:

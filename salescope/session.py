@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(app_name: str = "salescope", cores: str = "*", shuffle_partitions: int = 8) -> SparkSession:
@@ -43,3 +44,20 @@ def job_folder(spark: SparkSession, name: str) -> str:
     """Stable output folder of a named job under the shared root; a rerun
     of the job replaces what an earlier run wrote there."""
     return f"{shared_root(spark)}/salescope/{name}"
+
+
+def write_table(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet at ``path`` (replacing an earlier run's table)
+    and return the written table; later steps read it instead of recomputing."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Compute ``df`` once into a fresh table under the shared folder and
+    return the table. Cuts the lineage (a lost executor does not recompute
+    the inputs) and lets several later steps read one result. Cheaper than
+    ``DataFrame.checkpoint``, which computes an unpersisted plan twice."""
+    path = f"{shared_root(df.sparkSession)}/salescope/materialized/{label}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -88,10 +88,11 @@ def ingest_batch_handler(state_dir: str) -> Callable[[DataFrame, int], None]:
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         kept, new_files = first_delivery_lines(batch.select(*FEED_COLUMNS), _registry_before(spark, root, batch_id))
-        validated = feed_ops.validate_lines(kept).checkpoint()
+        validated = feed_ops.validate_lines(kept).persist()
         feed_ops.typed_rows(validated).write.mode("overwrite").parquet(f"{root}/typed/batch={batch_id}")
         feed_ops.quarantine_rows(validated).write.mode("overwrite").parquet(f"{root}/quarantine/batch={batch_id}")
         new_files.write.mode("overwrite").parquet(f"{root}/registry/batch={batch_id}")
+        validated.unpersist()
 
     return handle
 
