@@ -49,16 +49,15 @@ def value_ranks(
     vals = df.select(*by, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
     counts = vals.groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("_cnt"))
 
-    probs = [i / buckets for i in range(1, buckets)]
-    bounds = counts.groupBy(*by).agg(
-        F.percentile_approx("_v", probs, 4 * buckets).alias("_bounds")
-    )
-    bucketed = _by_join(counts, bounds, by).select(
-        *by,
-        "_v",
-        "_cnt",
-        F.size(F.filter("_bounds", lambda b: b < F.col("_v"))).alias("_bucket"),
-    )
+    if buckets > 1:
+        probs = [i / buckets for i in range(1, buckets)]
+        bounds = counts.groupBy(*by).agg(
+            F.percentile_approx("_v", probs, 4 * buckets).alias("_bounds")
+        )
+        bucket = F.coalesce(F.size(F.filter("_bounds", lambda b: b < F.col("_v"))), F.lit(0))
+        bucketed = _by_join(counts, bounds, by).select(*by, "_v", "_cnt", bucket.alias("_bucket"))
+    else:
+        bucketed = counts.withColumn("_bucket", F.lit(0))
 
     in_bucket = Window.partitionBy(*by, "_bucket").orderBy("_v").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
