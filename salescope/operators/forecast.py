@@ -94,8 +94,8 @@ MODEL_FIELDS = [
     T.StructField("t0", T.LongType()),
     T.StructField("t_span", T.DoubleType()),
     T.StructField("y_scale", T.DoubleType()),
-    T.StructField("k", T.DoubleType()),
-    T.StructField("m", T.DoubleType()),
+    T.StructField("trend_slope", T.DoubleType()),
+    T.StructField("trend_offset", T.DoubleType()),
     T.StructField("deltas", T.ArrayType(T.DoubleType())),
     T.StructField("changepoints", T.ArrayType(T.DoubleType())),
     T.StructField("beta", T.ArrayType(T.DoubleType())),
@@ -188,8 +188,8 @@ def fit_series(days: np.ndarray, y: np.ndarray, settings: ModelSettings = DEFAUL
         "t0": t0,
         "t_span": span,
         "y_scale": y_scale,
-        "m": float(theta[0]),
-        "k": float(theta[1]),
+        "trend_offset": float(theta[0]),
+        "trend_slope": float(theta[1]),
         "deltas": [float(v) for v in theta[2:nt]],
         "changepoints": [float(v) for v in cps],
         "beta": [float(v) for v in theta[nt:]],
@@ -205,9 +205,12 @@ def fit_models(
 ) -> DataFrame:
     """Model table: one row per series with at least two days; series with a
     null key or fewer than two days are skipped. Columns: ``*keys`` then
-    ``first_ds, last_ds, t0, t_span, y_scale, k, m, deltas, changepoints,
-    beta, sigma, n_obs, iterations, converged``."""
+    ``first_ds, last_ds, t0, t_span, y_scale, trend_slope, trend_offset,
+    deltas, changepoints, beta, sigma, n_obs, iterations, converged``."""
     keys = list(keys)
+    clash = set(keys) & {f.name for f in MODEL_FIELDS}
+    if clash:
+        raise ValueError(f"series keys collide with model columns: {sorted(clash)}")
     group = keys or ["_series"]
     data = series.select(*keys, epoch_day("ds").alias("_d"), F.col("y").cast(T.DoubleType()).alias("y"))
     if not keys:
@@ -282,7 +285,7 @@ def predict(
         F.coalesce(F.get(F.col("deltas"), j) * F.greatest(t - F.get(F.col("changepoints"), j), F.lit(0.0)), F.lit(0.0))
         for j in range(settings.n_changepoints)
     ]
-    trend_s = F.col("m") + F.col("k") * t + _sum(hinges)
+    trend_s = F.col("trend_offset") + F.col("trend_slope") * t + _sum(hinges)
     comps: dict[str, Column] = {}
     offset = 0
     for name, period, order in settings.components():
