@@ -77,14 +77,16 @@ def iqr_outlier_filter(
     """Keep rows with ``Q1 - factor*IQR <= amount <= Q3 + factor*IQR``.
 
     Quartiles are taken over all non-null amounts, repeats counted; rows with
-    a null amount go. The one-row fence table is broadcast to the scan.
+    a null amount go. The two fences are computed first (one row) and applied
+    as literal bounds, which Spark can push into a Parquet scan as row-group
+    filters.
     """
     df = normalize_nan(df)
-    fences = iqr_fences(df, amount, factor, method, relative_error)
-    return (
-        df.crossJoin(F.broadcast(fences.select("lower_fence", "upper_fence")))
-        .where(F.col(amount).between(F.col("lower_fence"), F.col("upper_fence")))
-        .select(*df.columns)
+    f = iqr_fences(df, amount, factor, method, relative_error).collect()[0]
+    if f.lower_fence is None:
+        return df.where(F.lit(False))
+    return df.where(
+        F.col(amount).between(F.lit(float(f.lower_fence)), F.lit(float(f.upper_fence)))
     )
 
 

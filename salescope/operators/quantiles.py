@@ -11,7 +11,8 @@ in a single task. Here exact ranks are computed as a distributed job instead:
    gives, for every distinct value, how many rows lie below it.
 
 The sketch never affects the result: ranks and quantiles are exact whatever
-the bucket bounds are.
+the bucket bounds are. When every group has few enough distinct values
+(``SINGLE_SORT_LIMIT``), one sort per group replaces the buckets.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from salescope.session import materialize
+
 DEFAULT_BUCKETS = 64
 
 
@@ -33,41 +36,50 @@ def _by_join(left: DataFrame, right_one_per_group: DataFrame, by: list[str]) ->
     return left.crossJoin(F.broadcast(right_one_per_group))
 
 
-def value_ranks(
-    df: DataFrame,
-    value: str,
-    by: Sequence[str] = (),
-    buckets: int = DEFAULT_BUCKETS,
-) -> DataFrame:
-    """One row per group and distinct non-null value.
+# Largest number of distinct values per group ranked by one sort in one
+# task; wider groups are split into sketch-balanced buckets.
+SINGLE_SORT_LIMIT = 2_000_000
 
-    Columns: ``*by``, ``value`` (as stored), ``cnt`` (rows with this value),
-    ``below`` (rows of the group with a smaller value) and ``n`` (non-null
-    rows of the group).
-    """
+
+def value_counts(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
+    """``(*by, _v, _cnt)``: rows per group and distinct non-null value,
+    combined map-side."""
     by = list(by)
     vals = df.select(*by, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
-    counts = vals.groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("_cnt"))
+    return vals.groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("_cnt"))
+
 
-    if buckets > 1:
-        probs = [i / buckets for i in range(1, buckets)]
-        bounds = counts.groupBy(*by).agg(
-            F.percentile_approx("_v", probs, 4 * buckets).alias("_bounds")
+def choose_buckets(counts: DataFrame, by: Sequence[str] = ()) -> int:
+    """1 when every group's distinct values fit one sort, else the bucket
+    count that spreads the widest group over many tasks."""
+    by = list(by)
+    per = counts.groupBy(*by).count() if by else counts.groupBy().count()
+    widest = per.agg(F.max("count")).collect()[0][0] or 0
+    return 1 if widest <= SINGLE_SORT_LIMIT else DEFAULT_BUCKETS
+
+
+def ranks_from_counts(counts: DataFrame, value: str, by: Sequence[str] = (), buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """``value_ranks`` from a ``value_counts`` table."""
+    by = list(by)
+    running = Window.unboundedPreceding, Window.currentRow
+    if buckets <= 1:
+        w = Window.partitionBy(*by).orderBy("_v")
+        return counts.select(
+            *by,
+            F.col("_v").alias(value),
+            F.col("_cnt").alias("cnt"),
+            (F.sum("_cnt").over(w.rowsBetween(*running)) - F.col("_cnt")).alias("below"),
+            F.sum("_cnt").over(Window.partitionBy(*by)).alias("n"),
         )
-        bucket = F.coalesce(F.size(F.filter("_bounds", lambda b: b < F.col("_v"))), F.lit(0))
-        bucketed = _by_join(counts, bounds, by).select(*by, "_v", "_cnt", bucket.alias("_bucket"))
-    else:
-        bucketed = counts.withColumn("_bucket", F.lit(0))
+    probs = [i / buckets for i in range(1, buckets)]
+    bounds = counts.groupBy(*by).agg(F.percentile_approx("_v", probs, 4 * buckets).alias("_bounds"))
+    bucket = F.coalesce(F.size(F.filter("_bounds", lambda b: b < F.col("_v"))), F.lit(0))
+    bucketed = _by_join(counts, bounds, by).select(*by, "_v", "_cnt", bucket.alias("_bucket"))
 
-    in_bucket = Window.partitionBy(*by, "_bucket").orderBy("_v").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
+    in_bucket = Window.partitionBy(*by, "_bucket").orderBy("_v").rowsBetween(*running)
     within = bucketed.withColumn("_run", F.sum("_cnt").over(in_bucket))
-
     totals = bucketed.groupBy(*by, "_bucket").agg(F.sum("_cnt").alias("_btot"))
-    lower = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
+    lower = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         *by,
         "_bucket",
@@ -83,6 +95,29 @@ def value_ranks(
     )
 
 
+def value_ranks(
+    df: DataFrame,
+    value: str,
+    by: Sequence[str] = (),
+    buckets: int | None = None,
+) -> DataFrame:
+    """One row per group and distinct non-null value.
+
+    Columns: ``*by``, ``value`` (as stored), ``cnt`` (rows with this value),
+    ``below`` (rows of the group with a smaller value) and ``n`` (non-null
+    rows of the group).
+
+    The distinct-value counts are written once to the shared folder (one
+    pass over the input); ``buckets=None`` then picks one sort per group
+    when every group has at most ``SINGLE_SORT_LIMIT`` distinct values, and
+    sketch-balanced buckets otherwise.
+    """
+    counts = materialize(value_counts(df, value, by), "value_counts")
+    if buckets is None:
+        buckets = choose_buckets(counts, by)
+    return ranks_from_counts(counts, value, by, buckets)
+
+
 def average_rank_pct() -> Column:
     """Average rank over ``n`` of a ``value_ranks`` row: ties share the mean rank,
     so values 1, 2, 2, 3 give 0.25, 0.625, 0.625, 1.0."""
@@ -95,7 +130,7 @@ def exact_quantiles(
     probs: Sequence[float],
     names: Sequence[str] | None = None,
     by: Sequence[str] = (),
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Linearly interpolated quantiles: for sorted non-null values v0..v(n-1),
     the p-quantile is ``v(k) + (v(k+1) - v(k)) * f`` with ``k + f = (n-1)p``.

@@ -197,11 +197,17 @@ def rfm_scores(rfm: DataFrame, method: str = "exact", relative_error: float = 1e
 
     r_score is 5 at or below the 20th percentile of recency, down to 1 above
     the 80th; f and m scores are 5 at or above the 80th percentile. A null
-    metric scores 1.
+    metric scores 1. The twelve cuts are computed first (one row) and applied
+    as literals, so scoring is a single projection over the customers.
     """
-    cuts = rfm_cuts(rfm, method, relative_error)
-    c = {m: [F.col(f"{m[0]}_q{i}") for i in range(1, 5)] for m in METRICS}
-    scored = rfm.crossJoin(F.broadcast(cuts)).select(
+    cut_row = rfm_cuts(rfm, method, relative_error).collect()[0]
+
+    def lit(name: str) -> Column:
+        v = cut_row[name]
+        return F.lit(None).cast(T.DoubleType()) if v is None else F.lit(float(v))
+
+    c = {m: [lit(f"{m[0]}_q{i}") for i in range(1, 5)] for m in METRICS}
+    scored = rfm.select(
         *rfm.columns,
         _score_low_is_better(F.col("recency"), c["recency"]).cast(T.IntegerType()).alias("r_score"),
         _score_high_is_better(F.col("frequency"), c["frequency"]).cast(T.IntegerType()).alias("f_score"),
