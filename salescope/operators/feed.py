@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from salescope.session import spread
 from salescope.sources.tables import FEED_COLUMNS, SALES_COLUMNS
 
 # Text that counts as a missing value once trimmed.
@@ -50,36 +51,42 @@ _INTEGER = r"^-?\d+\z"
 
 def clean_field(c: Column) -> Column:
     """Trim spaces and tabs; missing tokens become null."""
-    t = F.regexp_replace(c, r"^[ \t]+|[ \t]+$", "")
+    t = F.trim(c, F.lit(" \t"))
     return F.when(t.isin(*MISSING_TOKENS), F.lit(None).cast(T.StringType())).otherwise(t)
 
 
 def _parsed_date(t: Column) -> Column:
-    def part(i: int) -> Column:
-        return F.regexp_extract(t, _DATE_SHAPE, i)
+    """The timestamp of a text date of one of the accepted shapes, else null.
+    Once the shape matches, every field sits at a fixed position."""
 
-    def hms(i: int) -> Column:
-        return F.coalesce(F.nullif(part(i), F.lit("")), F.lit("0")).cast(T.IntegerType())
+    def field(pos: int, length: int) -> Column:
+        return F.substring(t, pos, length).try_cast(T.IntegerType())
 
-    sec = hms(6)
+    seconds = F.coalesce(field(18, 2), F.lit(0))
     return F.when(
-        t.rlike(_DATE_SHAPE) & (sec < 60),
+        t.rlike(_DATE_SHAPE) & (seconds < 60),
         F.try_make_timestamp_ntz(
-            part(1).cast(T.IntegerType()),
-            part(2).cast(T.IntegerType()),
-            part(3).cast(T.IntegerType()),
-            hms(4),
-            hms(5),
-            sec.cast(T.DecimalType(16, 6)),
+            field(1, 4),
+            field(6, 2),
+            field(9, 2),
+            F.coalesce(field(12, 2), F.lit(0)),
+            F.coalesce(field(15, 2), F.lit(0)),
+            seconds.cast(T.DecimalType(16, 6)),
         ),
     )
 
 
 def validate_lines(feed: DataFrame) -> DataFrame:
     """Every feed line with cleaned fields ``_c_<field>``, typed values
-    ``_v_<field>`` and ``reason`` (the first failing check, null when valid)."""
+    ``_v_<field>`` and ``reason`` (the first failing check, null when valid).
+
+    Lines are spread over the cores first. A filter on ``reason`` placed on
+    this lazy result is pushed below the spread by the optimizer with the
+    checks copied into it, so jobs that split valid from rejected lines
+    write the validated lines once (``session.materialize``) and filter the
+    written table."""
     c = {f: clean_field(F.col(f)) for f in TEXT_FIELDS}
-    staged = feed.select(*FEED_COLUMNS, *[c[f].alias(f"_c_{f}") for f in TEXT_FIELDS])
+    staged = spread(feed).select(*FEED_COLUMNS, *[c[f].alias(f"_c_{f}") for f in TEXT_FIELDS])
     tid = F.col("_c_transaction_id")
     date = F.col("_c_transaction_date")
     amount = F.col("_c_amount")

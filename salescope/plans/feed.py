@@ -20,16 +20,20 @@ def feed_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     to ``<output_dir>/quarantine`` and the typed rows, latest restatement per
     sale, to ``<output_dir>/sales``; returns the typed rows."""
     out = output_dir or job_folder(spark, "feed_ingest")
-    validated = feed.validate_lines(feed.first_deliveries(read_feed(spark, data_dir)))
-    # Validation feeds two outputs; materializing computes it once.
-    validated = materialize(validated, "validated_feed")
+    validated = _validated(spark, data_dir)
     write_table(feed.quarantine_rows(validated), f"{out}/quarantine")
     return write_table(feed.latest_restatement(feed.typed_rows(validated)), f"{out}/sales")
 
 
+def _validated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validated lines of the earliest deliveries, written once."""
+    validated = feed.validate_lines(feed.first_deliveries(read_feed(spark, data_dir)))
+    return materialize(validated, "validated_feed")
+
+
 def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected lines of the earliest deliveries with the failed check."""
-    return feed.quarantine(read_feed(spark, data_dir))
+    return feed.quarantine_rows(_validated(spark, data_dir))
 
 
 def feed_validation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +69,8 @@ def feed_upsert(spark: SparkSession, data_dir: str, table_dir: str | None = None
     if read_current(spark, table_dir) is None:
         base = cleaning.drop_duplicate_rows(read_transactions(spark, data_dir))
         write_snapshot(base.withColumn("source", F.lit("table")), table_dir)
-    updates = feed.ingest(read_feed(spark, data_dir)).select(*SALES_COLUMNS)
+    typed = feed.typed_rows(_validated(spark, data_dir))
+    updates = materialize(feed.latest_restatement(typed).select(*SALES_COLUMNS), "feed_updates")
     return upsert_into(spark, table_dir, updates)
 
 

@@ -61,3 +61,13 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     path = f"{shared_root(df.sparkSession)}/salescope/materialized/{label}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin the rows over the cluster's cores when ``df`` has fewer
+    partitions than cores, before CPU-heavy per-row work (parsing,
+    validation). Inputs that already span the cluster pass unchanged."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores * 2)
