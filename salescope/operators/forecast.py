@@ -174,9 +174,18 @@ def fit_series(days: np.ndarray, y: np.ndarray, settings: ModelSettings = DEFAUL
         rhs = J.T @ (ys - yhat) - sigma2 * prior * theta
         sol = np.linalg.solve(H, np.column_stack([rhs, JtJ]))
         step = sol[:, 0]
-        theta = theta + step
+        # Gauss-Newton step, halved while it does not lower the penalized
+        # objective (the multiplicative model is bilinear in trend and season).
+        before = float(np.sum((ys - yhat) ** 2)) + sigma2 * float(prior @ (theta * theta))
         prev = yhat
-        _, _, yhat = model(theta)
+        for _ in range(6):
+            candidate = theta + step
+            _, _, yhat = model(candidate)
+            after = float(np.sum((ys - yhat) ** 2)) + sigma2 * float(prior @ (candidate * candidate))
+            if after <= before:
+                break
+            step = step / 2.0
+        theta = candidate
         dof = float(np.trace(sol[:, 1:]))
         sigma2 = max(float(np.sum((ys - yhat) ** 2)) / max(n - dof, 1.0), 1e-8)
         # Stop when the fitted curve no longer moves; deltas pushed towards
