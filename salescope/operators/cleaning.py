@@ -40,8 +40,9 @@ def drop_missing_required(
 
 
 def positive_amounts(df: DataFrame, amount: str = "amount") -> DataFrame:
-    """Rows with ``amount > 0``: refunds, zeros, null and NaN amounts go."""
-    return normalize_nan(df).where(F.col(amount) > 0)
+    """Rows with ``amount > 0``: refunds, zeros, null and NaN amounts go.
+    The comparison is on the stored column so it can reach a Parquet scan."""
+    return normalize_nan(df.where((F.col(amount) > 0) & ~F.isnan(amount)))
 
 
 def iqr_fences(
@@ -81,13 +82,12 @@ def iqr_outlier_filter(
     as literal bounds, which Spark can push into a Parquet scan as row-group
     filters.
     """
-    df = normalize_nan(df)
-    f = iqr_fences(df, amount, factor, method, relative_error).collect()[0]
+    f = iqr_fences(normalize_nan(df), amount, factor, method, relative_error).collect()[0]
     if f.lower_fence is None:
-        return df.where(F.lit(False))
-    return df.where(
-        F.col(amount).between(F.lit(float(f.lower_fence)), F.lit(float(f.upper_fence)))
-    )
+        return normalize_nan(df).where(F.lit(False))
+    # Bounds on the stored column reach a Parquet scan; NaN fails the upper bound.
+    inside = F.col(amount).between(F.lit(float(f.lower_fence)), F.lit(float(f.upper_fence)))
+    return normalize_nan(df.where(inside))
 
 
 def clean_transactions(

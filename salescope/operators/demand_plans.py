@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from salescope.functions.columns import normalize_nan
+
 PLAN_VALUES = ("yhat", "yhat_lower", "yhat_upper")
 
 
@@ -21,7 +23,7 @@ def latest_plans(plans: DataFrame) -> DataFrame:
     A ``max`` over a struct ordered by (issued_at, plan_id) is combined
     map-side, so a day with very many versions is reduced before the shuffle.
     """
-    latest = plans.groupBy("category", "ds").agg(
+    latest = normalize_nan(plans).groupBy("category", "ds").agg(
         F.max(F.struct("issued_at", "plan_id", *PLAN_VALUES)).alias("_v")
     )
     return latest.select(
@@ -90,7 +92,7 @@ def plan_forecast_summary(latest: DataFrame, actuals: DataFrame) -> DataFrame:
 def plan_actual_pairs(plans: DataFrame, actuals: DataFrame) -> DataFrame:
     """Every plan version joined to the actual of its category and day, with
     ``horizon`` = days from the issue day to the planned day."""
-    return plans.join(actuals.select("category", "ds", "y"), ["category", "ds"]).select(
+    return normalize_nan(plans).join(actuals.select("category", "ds", "y"), ["category", "ds"]).select(
         "category",
         "ds",
         "issued_at",

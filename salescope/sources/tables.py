@@ -1,16 +1,15 @@
 """Parquet tables of a data folder: ``<folder>/<name>.parquet``.
 
-Readers return lazy DataFrames; Spark prunes columns and pushes filters into
-the Parquet scan. Floating-point NaN is turned into null at the source, so
-every later step treats a NaN amount as missing.
+Readers return lazy DataFrames of the stored columns; Spark prunes columns
+and pushes filters into the Parquet scan. Every operator reads a NaN amount
+as null itself (``functions.normalize_nan``), so filters written against a
+stored column can still reach the scan.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salescope.functions.columns import normalize_nan
-
 # Columns of a sales line, in table order.
 SALES_COLUMNS = [
     "transaction_id",
@@ -48,13 +47,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sales lines with NaN amounts read as null."""
-    return normalize_nan(read_table(spark, data_dir, "transactions"))
+    """Sales lines as stored."""
+    return read_table(spark, data_dir, "transactions")
 
 
 def read_invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invoice-style lines (``InvoiceNo``, ``CustomerID``, ``TotalPrice``, ...)."""
-    return normalize_nan(read_table(spark, data_dir, "invoice_lines"))
+    return read_table(spark, data_dir, "invoice_lines")
 
 
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,4 +63,4 @@ def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_demand_plans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Issued demand plan versions per category and day."""
-    return normalize_nan(read_table(spark, data_dir, "demand_plans"))
+    return read_table(spark, data_dir, "demand_plans")
