@@ -59,6 +59,21 @@ def category_demand_forecast(
     return forecast.forecast(cat, periods, keys=["category"], models=models)
 
 
+def category_forecast_accuracy(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """In-sample accuracy of the per-category model: every category's daily
+    revenue of cleaned sales is fitted, predicted on its training days and
+    scored with MAE, MAPE, RMSE, R2 and Accuracy per category."""
+    out = output_dir or job_folder(spark, "category_forecast_accuracy")
+    cat = series.resample(cleaning.clean_transactions(read_transactions(spark, data_dir)), "D", keys=["category"])
+    cat = write_table(cat, f"{out}/series")
+    models = write_table(forecast.fit_models(cat, keys=["category"]), f"{out}/model")
+    fitted = forecast.predict(models, cat.select("category", "ds"), keys=["category"])
+    pairs = fitted.join(cat, ["category", "ds"])
+    return evaluation.forecast_accuracy(pairs, "y", "yhat", keys=["category"])
+
+
 def product_demand_forecast(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, periods: int = CATEGORY_PERIODS
 ) -> DataFrame:

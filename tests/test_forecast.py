@@ -90,3 +90,24 @@ def test_additive_mode_and_weekly_frequency(spark, three):
     assert all(d.weekday() == 6 for d in fut)
     assert all(r.yearly == 0.0 for r in fc)
     assert all(r.yhat_lower <= r.yhat <= r.yhat_upper for r in fc)
+
+
+def test_category_forecast_accuracy_pairs(spark):
+    import os
+
+    from salescope.plans.forecasting import category_forecast_accuracy
+    from salescope.operators import cleaning
+    from salescope.sources.tables import read_transactions
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    acc = {r.category: r for r in category_forecast_accuracy(spark, folder).collect()}
+    days = {
+        r.category: r.n
+        for r in series.resample(cleaning.clean_transactions(read_transactions(spark, folder)), "D", keys=["category"])
+        .groupBy("category").agg(F.count("*").alias("n")).collect()
+        if r.n >= 2
+    }
+    assert {c: r.n_pairs for c, r in acc.items()} == days
+    for r in acc.values():
+        if r.MAPE is not None:
+            assert r.Accuracy == pytest.approx(100 - r.MAPE)
