@@ -251,9 +251,11 @@ def fit_models(
     # bucket holds about (series rows / buckets) rows; one series is at most
     # one row per day.
     spark = series.sparkSession
-    buckets = max(spark.sparkContext.defaultParallelism * 2, 1) if keys else 1
+    parts = max(spark.sparkContext.defaultParallelism * 2, 1) if keys else 1
+    # Many buckets per partition keep the hash placement of buckets even.
+    buckets = parts * 16 if keys else 1
     bucketed = data.withColumn("_bucket", F.pmod(F.xxhash64(*group), F.lit(buckets)))
-    fitted = bucketed.repartition(buckets, "_bucket").groupBy("_bucket").applyInPandas(fit_bucket, schema)
+    fitted = bucketed.repartition(parts, "_bucket").groupBy("_bucket").applyInPandas(fit_bucket, schema)
     return fitted.drop("_series") if not keys else fitted
 
 
