@@ -61,6 +61,7 @@ def _start(stream: DataFrame, state_dir: str, handle: Callable[[DataFrame, int],
     )
 
 
+
 def dedup_batch_handler(state_dir: str) -> Callable[[DataFrame, int], None]:
     root = state_dir.rstrip("/")
 

@@ -36,10 +36,10 @@ def daily_sales_updates(lines: DataFrame) -> DataFrame:
     )
 
 
-def run_daily_sales(lines: DataFrame, state_dir: str) -> DataFrame:
+def run_daily_sales(lines: DataFrame, state_dir: str, state_partitions: int | None = None) -> DataFrame:
     """Process all available sales lines and return the daily sales table
     ``ds, total_sales, num_transactions, unique_customers``."""
-    start_update_query(daily_sales_updates(lines), state_dir).awaitTermination()
+    start_update_query(daily_sales_updates(lines), state_dir, state_partitions=state_partitions).awaitTermination()
     return read_daily_sales(lines.sparkSession, state_dir)
 
 
@@ -61,10 +61,10 @@ def category_series_updates(lines: DataFrame) -> DataFrame:
     )
 
 
-def run_category_daily_series(lines: DataFrame, state_dir: str) -> DataFrame:
+def run_category_daily_series(lines: DataFrame, state_dir: str, state_partitions: int | None = None) -> DataFrame:
     """Process all available lines and return ``category, ds, y`` for days
     whose sum is positive (a day pushed to 0 or below by refunds drops out)."""
-    start_update_query(category_series_updates(lines), state_dir).awaitTermination()
+    start_update_query(category_series_updates(lines), state_dir, state_partitions=state_partitions).awaitTermination()
     return read_category_daily_series(lines.sparkSession, state_dir)
 
 
@@ -86,10 +86,10 @@ def rfm_updates(lines: DataFrame) -> DataFrame:
     )
 
 
-def run_rfm_metrics(lines: DataFrame, state_dir: str) -> DataFrame:
+def run_rfm_metrics(lines: DataFrame, state_dir: str, state_partitions: int | None = None) -> DataFrame:
     """Process all available lines and return ``customer_id, recency,
     frequency, monetary`` as of the latest date seen in the whole stream."""
-    start_update_query(rfm_updates(lines), state_dir).awaitTermination()
+    start_update_query(rfm_updates(lines), state_dir, state_partitions=state_partitions).awaitTermination()
     return read_rfm_metrics(lines.sparkSession, state_dir)
 
 

@@ -9,13 +9,41 @@ batches committed.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+@contextmanager
+def stream_settings(spark: SparkSession, state_partitions: int | None = None, rocksdb: bool = True) -> Iterator[None]:
+    """Session settings a stateful query takes when it first starts: the
+    number of state partitions (recorded in the checkpoint; restarts keep
+    it) and the RocksDB state store, which keeps large state off the JVM
+    heap. The session's own values are restored once the query is started."""
+    wanted = {}
+    if state_partitions:
+        wanted["spark.sql.shuffle.partitions"] = str(state_partitions)
+    if rocksdb and not spark.conf.get("spark.sql.streaming.stateStore.providerClass", None):
+        wanted["spark.sql.streaming.stateStore.providerClass"] = ROCKSDB_PROVIDER
+    before = {k: spark.conf.get(k, None) for k in wanted}
+    for k, v in wanted.items():
+        spark.conf.set(k, v)
+    try:
+        yield
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
+
 def batch_writer(sink_dir: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{sink_dir.rstrip('/')}/batch={batch_id}")
@@ -24,7 +52,10 @@ def batch_writer(sink_dir: str) -> Callable[[DataFrame, int], None]:
 
 
 def start_update_query(
-    aggregated: DataFrame, state_dir: str, name: str | None = None
+    aggregated: DataFrame,
+    state_dir: str,
+    name: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Run ``aggregated`` (a streaming aggregation) in update mode over all
     input available now, writing to ``<state_dir>/sink`` with its checkpoint
@@ -38,7 +69,8 @@ def start_update_query(
     )
     if name:
         writer = writer.queryName(name)
-    return writer.start()
+    with stream_settings(aggregated.sparkSession, state_partitions):
+        return writer.start()
 
 
 def read_latest(spark: SparkSession, state_dir: str, keys: Sequence[str]) -> DataFrame:
