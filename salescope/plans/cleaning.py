@@ -6,21 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salescope.operators import cleaning, reports
 from salescope.plans.sql_common import SALES_LINES_SQL, money_total
-from salescope.session import job_folder
+from salescope.session import job_folder, write_table
 from salescope.sources.tables import read_transactions
 
 
 def transaction_etl(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Batch ETL: clean and enrich raw sales lines, write the cleaned table,
     the customer summary and the daily sales of the cleaned rows under
-    ``output_dir`` (replacing an earlier run's outputs), and return the data
-    set summary of the cleaned rows."""
+    ``output_dir`` (each as a new current snapshot, so a rerun replaces the
+    earlier outputs), and return the data set summary of the cleaned rows."""
     out = output_dir or job_folder(spark, "transaction_etl")
     enriched = cleaning.load_and_clean(read_transactions(spark, data_dir))
-    enriched.write.mode("overwrite").parquet(f"{out}/cleaned_transactions")
-    cleaned = spark.read.parquet(f"{out}/cleaned_transactions")
-    reports.customer_summary(cleaned).write.mode("overwrite").parquet(f"{out}/customer_summary")
-    reports.daily_sales(cleaned).write.mode("overwrite").parquet(f"{out}/daily_sales")
+    cleaned = write_table(enriched, f"{out}/cleaned_transactions")
+    write_table(reports.customer_summary(cleaned), f"{out}/customer_summary")
+    write_table(reports.daily_sales(cleaned), f"{out}/daily_sales")
     return reports.dataset_summary(cleaned)
 
 

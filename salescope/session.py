@@ -47,10 +47,13 @@ def job_folder(spark: SparkSession, name: str) -> str:
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as Parquet at ``path`` (replacing an earlier run's table)
-    and return the written table; later steps read it instead of recomputing."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    """Write ``df`` as the next snapshot of the table at ``path`` and return
+    it; later steps read it instead of recomputing. A rerun's snapshot
+    replaces the earlier one as the current table without deleting files
+    of earlier runs (see ``sources.snapshots``)."""
+    from salescope.sources.snapshots import write_snapshot
+
+    return write_snapshot(df, path)
 
 
 def materialize(df: DataFrame, label: str) -> DataFrame:

@@ -58,6 +58,6 @@ def read_sales_csv(
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as headered CSV part files under ``path``, replacing an
-    earlier write there."""
-    df.write.mode("overwrite").option("header", "true").option("escape", '"').csv(path)
+    """Write ``df`` as headered CSV part files under ``path``, a folder that
+    must not exist yet."""
+    df.write.mode("errorifexists").option("header", "true").option("escape", '"').csv(path)

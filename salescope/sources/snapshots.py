@@ -13,23 +13,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _fs_listing(spark: SparkSession, table_dir: str) -> list[tuple[int, bool]]:
+def list_folders(spark: SparkSession, folder: str, prefix: str) -> list[tuple[str, bool]]:
+    """Sub-folders of ``folder`` named ``<prefix>...`` with whether each holds
+    a ``_SUCCESS`` commit marker; empty when ``folder`` does not exist.
+    Uses the Hadoop file system of the path, so it works on any shared store."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    root = jvm.org.apache.hadoop.fs.Path(table_dir)
+    root = jvm.org.apache.hadoop.fs.Path(folder)
     fs = root.getFileSystem(conf)
     if not fs.exists(root):
         return []
     out = []
     for status in fs.listStatus(root):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("snapshot="):
-            try:
-                n = int(name.split("=", 1)[1])
-            except ValueError:
-                continue
+        if status.isDirectory() and name.startswith(prefix):
             done = fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
-            out.append((n, done))
+            out.append((name, done))
+    return out
+
+
+def _fs_listing(spark: SparkSession, table_dir: str) -> list[tuple[int, bool]]:
+    out = []
+    for name, done in list_folders(spark, table_dir, "snapshot="):
+        try:
+            out.append((int(name.split("=", 1)[1]), done))
+        except ValueError:
+            continue
     return sorted(out)
 
 

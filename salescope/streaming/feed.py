@@ -5,9 +5,10 @@ with the ``received_at`` of its first delivery, written per micro-batch
 under ``<state_dir>/registry/batch=<id>``. A line is kept only when it
 belongs to its file's first delivery; lines of later deliveries are dropped
 however late they arrive. Every output of batch ``N`` is written under
-``batch=N`` with overwrite and the registry is read only for batches before
-``N``, so a batch replayed after a stop rewrites exactly what it wrote
-before: nothing is applied twice or lost. The query checkpoint records which
+``batch=N`` as a new attempt, readers take one complete attempt per batch,
+and the registry is read only for batches before ``N``, so a batch replayed
+after a stop writes the same rows again without anything being applied
+twice, lost, or deleted. The query checkpoint records which
 input files each batch consumed.
 """
 
@@ -21,16 +22,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from salescope.operators import feed as feed_ops
 from salescope.sources.tables import FEED_COLUMNS
+from salescope.streaming.sinks import read_batches, write_batch
 
 
 def _registry_before(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:
-    path = f"{root}/registry"
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    if not hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath):
-        return None
-    reg = spark.read.parquet(path)
-    return reg.where(F.col("batch") < batch_id).select("file_name", "first_received_at")
+    reg = read_batches(spark, f"{root}/registry", before=batch_id)
+    return None if reg is None else reg.select("file_name", "first_received_at")
 
 
 def first_delivery_lines(batch: DataFrame, registry: DataFrame | None) -> tuple[DataFrame, DataFrame]:
@@ -69,8 +66,8 @@ def dedup_batch_handler(state_dir: str) -> Callable[[DataFrame, int], None]:
         spark = batch.sparkSession
         lines = batch.select(*FEED_COLUMNS).persist()
         kept, new_files = first_delivery_lines(lines, _registry_before(spark, root, batch_id))
-        kept.write.mode("overwrite").parquet(f"{root}/lines/batch={batch_id}")
-        new_files.write.mode("overwrite").parquet(f"{root}/registry/batch={batch_id}")
+        write_batch(kept, f"{root}/lines", batch_id)
+        write_batch(new_files, f"{root}/registry", batch_id)
         lines.unpersist()
 
     return handle
@@ -80,7 +77,7 @@ def run_feed_dedup(feed_stream: DataFrame, state_dir: str) -> DataFrame:
     """Drop re-delivered lines from a feed stream read in arrival order;
     returns every line of each file's first delivery, columns as stored."""
     _start(feed_stream, state_dir, dedup_batch_handler(state_dir)).awaitTermination()
-    return feed_stream.sparkSession.read.parquet(f"{state_dir.rstrip('/')}/lines").select(*FEED_COLUMNS)
+    return _read_required(feed_stream.sparkSession, f"{state_dir.rstrip('/')}/lines").select(*FEED_COLUMNS)
 
 
 def ingest_batch_handler(state_dir: str) -> Callable[[DataFrame, int], None]:
@@ -90,9 +87,9 @@ def ingest_batch_handler(state_dir: str) -> Callable[[DataFrame, int], None]:
         spark = batch.sparkSession
         kept, new_files = first_delivery_lines(batch.select(*FEED_COLUMNS), _registry_before(spark, root, batch_id))
         validated = feed_ops.validate_lines(kept).persist()
-        feed_ops.typed_rows(validated).write.mode("overwrite").parquet(f"{root}/typed/batch={batch_id}")
-        feed_ops.quarantine_rows(validated).write.mode("overwrite").parquet(f"{root}/quarantine/batch={batch_id}")
-        new_files.write.mode("overwrite").parquet(f"{root}/registry/batch={batch_id}")
+        write_batch(feed_ops.typed_rows(validated), f"{root}/typed", batch_id)
+        write_batch(feed_ops.quarantine_rows(validated), f"{root}/quarantine", batch_id)
+        write_batch(new_files, f"{root}/registry", batch_id)
         validated.unpersist()
 
     return handle
@@ -105,10 +102,18 @@ def run_incremental_ingest(feed_stream: DataFrame, state_dir: str) -> DataFrame:
     return read_ingested(feed_stream.sparkSession, state_dir)
 
 
+def _read_required(spark: SparkSession, folder: str) -> DataFrame:
+    rows = read_batches(spark, folder)
+    if rows is None:
+        raise ValueError(f"no committed batches under {folder}")
+    return rows.drop("batch")
+
+
 def read_ingested(spark: SparkSession, state_dir: str) -> DataFrame:
-    typed = spark.read.parquet(f"{state_dir.rstrip('/')}/typed").drop("batch")
-    return feed_ops.latest_restatement(typed)
+    """The target table: one typed row per sale, the latest restatement."""
+    return feed_ops.latest_restatement(_read_required(spark, f"{state_dir.rstrip('/')}/typed"))
 
 
 def read_quarantine(spark: SparkSession, state_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{state_dir.rstrip('/')}/quarantine").drop("batch")
+    """Every rejected line of the processed deliveries, with its reason."""
+    return _read_required(spark, f"{state_dir.rstrip('/')}/quarantine")

@@ -1,14 +1,16 @@
 """An idempotent keyed-update sink for streaming aggregations.
 
 Each micro-batch's changed rows (update output mode) are written under
-``<sink>/batch=<id>`` with overwrite, so a batch replayed after a failure
-replaces its own output instead of adding to it. The current table is the
-latest row per key across batches. The query's checkpoint records which
-batches committed.
+``<sink>/batch=<id>/attempt=<unique>``; Spark marks an attempt complete with
+``_SUCCESS``. A batch replayed after a stop writes a new attempt with the
+same rows, and readers take exactly one complete attempt per batch, so
+nothing counts twice and no earlier file is ever deleted. The current table
+is the latest row per key across batches.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
@@ -16,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from salescope.sources.snapshots import list_folders
+
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -44,9 +48,36 @@ def stream_settings(spark: SparkSession, state_partitions: int | None = None, ro
                 spark.conf.set(k, v)
 
 
+def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
+    """Write one micro-batch's rows as a new attempt of that batch."""
+    df.write.mode("errorifexists").parquet(f"{folder.rstrip('/')}/batch={batch_id}/attempt={uuid.uuid4().hex}")
+
+
+def committed_batch_paths(spark: SparkSession, folder: str, before: int | None = None) -> list[str]:
+    """One complete attempt per batch (the greatest name), batches < ``before``."""
+    root = folder.rstrip("/")
+    paths = []
+    for name, _ in list_folders(spark, root, "batch="):
+        batch_id = int(name.split("=", 1)[1])
+        if before is not None and batch_id >= before:
+            continue
+        done = sorted(a for a, ok in list_folders(spark, f"{root}/{name}", "attempt=") if ok)
+        if done:
+            paths.append(f"{root}/{name}/{done[-1]}")
+    return paths
+
+
+def read_batches(spark: SparkSession, folder: str, before: int | None = None) -> DataFrame | None:
+    """All committed batch outputs with their ``batch`` id, or None."""
+    paths = committed_batch_paths(spark, folder, before)
+    if not paths:
+        return None
+    return spark.read.option("basePath", folder.rstrip("/")).parquet(*paths).drop("attempt")
+
+
 def batch_writer(sink_dir: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{sink_dir.rstrip('/')}/batch={batch_id}")
+        write_batch(batch, sink_dir, batch_id)
 
     return write
 
@@ -75,8 +106,9 @@ def start_update_query(
 
 def read_latest(spark: SparkSession, state_dir: str, keys: Sequence[str]) -> DataFrame:
     """Latest row per key across the sink's batches (highest batch id wins)."""
-    path = f"{state_dir.rstrip('/')}/sink"
-    rows = spark.read.parquet(path)
+    rows = read_batches(spark, f"{state_dir.rstrip('/')}/sink")
+    if rows is None:
+        raise ValueError(f"no committed batches under {state_dir}")
     keys = list(keys)
     value_cols = [c for c in rows.columns if c not in keys and c != "batch"]
     latest = rows.groupBy(*keys).agg(F.max(F.struct("batch", *value_cols)).alias("_r"))
