@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from salescope.functions.calendar import calendar_columns
 from salescope.functions.columns import normalize_nan
 from salescope.operators.quantiles import approx_quantiles, exact_quantiles
+from salescope.session import materialize
 
 REQUIRED_COLUMNS = ("customer_id", "transaction_date", "amount")
 IQR_FACTOR = 3.0
@@ -97,9 +98,15 @@ def clean_transactions(
     factor: float = IQR_FACTOR,
     method: str = "exact",
 ) -> DataFrame:
-    """De-duplicate, drop missing, keep positive amounts, drop IQR outliers."""
+    """De-duplicate, drop missing, keep positive amounts, drop IQR outliers.
+
+    The rows surviving the first three steps feed both the quartiles and the
+    result; they are written once to the shared folder, so the table is
+    de-duplicated (one shuffle) a single time and the final read can skip
+    row groups with the fences as pushed filters.
+    """
     kept = positive_amounts(drop_missing_required(drop_duplicate_rows(df), required), amount)
-    return iqr_outlier_filter(kept, amount, factor, method)
+    return iqr_outlier_filter(materialize(kept, "cleaning_kept"), amount, factor, method)
 
 
 def _null_cells(columns: Sequence[str]) -> Column:
