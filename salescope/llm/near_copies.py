@@ -125,10 +125,7 @@ class Keys:
         return out
 
     def __call__(self, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The keys, and for each how many elements of the set surely come before the first common one.
-
-        That is the place of a single sequence; a pair tells nothing about it.
-        """
+        """The keys and, if all are rare sequences, how many elements of the set come before each; else -1."""
         n = len(shingles)
         missing = n - -(-self.similar * n // 100)
         often = self.is_frequent(shingles)
@@ -136,13 +133,11 @@ class Keys:
         if len(rare) > missing:
             return rare[: missing + 1], np.arange(missing + 1)
         common = shingles[often]
-        keys, before = [rare], [np.arange(len(rare))]
+        keys = [rare]
         # A partner may be of the next size class, which pairs frequent sequences otherwise: meet it in its own way too.
         smallest, largest = -(-self.similar * n // 100), 100 * n // self.similar
         if smallest < _PAIRED_SIZE:
-            more = common[: missing + 1 - len(rare)]
-            keys.append(more)
-            before.append(len(rare) + np.arange(len(more)))
+            keys.append(common[: missing + 1 - len(rare)])
         for level in range(max(smallest, _PAIRED_SIZE).bit_length(), largest.bit_length() + 1):
             classes = int(0.15 * (1 << level - 1))
             kind = (textarrays.mix(common) % np.uint64(classes)).astype(np.int64)
@@ -157,8 +152,8 @@ class Keys:
                 if not len(same):
                     break
                 keys.append(textarrays.mix(part[same] * np.uint64(3) + part[same + step] + np.uint64(level)))
-                before.append(np.zeros(len(same), np.int64))
-        return np.concatenate(keys), np.concatenate(before)
+        every = np.concatenate(keys)
+        return every, np.full(len(every), -1)
 
 
 def _keyed(docs: DataFrame, frequent, similar: int) -> DataFrame:
@@ -187,7 +182,54 @@ def _keyed(docs: DataFrame, frequent, similar: int) -> DataFrame:
     return docs.mapInArrow(run, "key long, node long, n int, before int")
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, similar: int) -> DataFrame:
+def _may_be_similar(met: DataFrame, similar: int) -> DataFrame:
+    """Those pairs ``(a, b)`` of two nodes' meetings (one row for each common key) that can be similar enough.
+
+    Of two prefixes in the same order, the one that ends first shows all its
+    elements that the other set lacks. Up to the last common one this also
+    holds for the other prefix. What is lacking bounds what can be common.
+    """
+    pairs = met.groupBy("a", "b").agg(
+        F.count("*").alias("s"), *[F.max(c).alias(c) for c in ("n_a", "n_b", "before_a", "before_b")]
+    )
+    ends_first = [F.expr(f"ceil({similar} * {n} / 100) - 1 + s") for n in ("n_a", "n_b")]
+    ends_later = [F.expr("n_a - before_a - 1 + s"), F.expr("n_b - before_b - 1 + s")]
+    common = F.greatest(F.least(ends_first[0], ends_later[1]), F.least(ends_later[0], ends_first[1]))
+    unsure = F.least("before_a", "before_b") < 0
+    enough = (100 + similar) * common >= similar * (F.col("n_a") + F.col("n_b"))
+    sizes = 100 * F.least("n_a", "n_b") >= similar * F.greatest("n_a", "n_b")
+    return pairs.where(sizes & (unsure | enough)).select("a", "b", "s")
+
+
+_FILTER_BITS = 26
+
+
+def _texts_of(docs: DataFrame, one_each: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``(node, text)`` of the nodes in ``pairs``.
+
+    A bitmap of fixed size drops most other texts before the join. At worst it
+    drops none.
+    """
+    nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+    needed = materialize(one_each.join(nodes, "node"), "needed")
+    place = F.shiftrightunsigned(F.xxhash64("id"), 64 - _FILTER_BITS)
+    bits = F.expr("bit_or(shiftleft(1L, CAST(place % 64 AS INT)))")
+    words = needed.select(place.alias("place")).groupBy(F.expr("place DIV 64").alias("word")).agg(bits.alias("bits"))
+    words = words.toArrow()
+    bitmap = np.zeros(1 << _FILTER_BITS - 6, np.int64)
+    bitmap[words["word"].to_numpy()] = words["bits"].to_numpy()
+    sent = docs.sparkSession.sparkContext.broadcast(bitmap)
+
+    def run(batches):
+        for batch in batches:
+            at = batch.column(0).to_numpy()
+            yield batch.filter(pa.array((sent.value[at >> 6] >> (at & 63)) & 1 == 1))
+
+    placed = docs.select(place.alias("place"), "id", "text")
+    return placed.mapInArrow(run, placed.schema).join(needed, "id").select("node", "text")
+
+
+def _verified(pairs: DataFrame, docs: DataFrame, one_each: DataFrame, similar: int) -> DataFrame:
     """Those of ``pairs`` (a, b) whose texts are similar enough.
 
     The text of ``a`` is sent once for every thousand partners, which follow it
@@ -196,6 +238,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, similar: int) -> DataFrame:
     degree = F.count("*").over(Window.partitionBy("a"))
     part = F.pmod(F.xxhash64("b"), F.ceil(degree / F.lit(_HUB_SLICE)))
     sliced = materialize(pairs.select("a", "b", part.alias("part")), "pairs")
+    texts = materialize(_texts_of(docs, one_each, sliced), "texts")
     hubs = sliced.select("a", "part").distinct().join(texts, F.col("a") == F.col("node"))
     partners = sliced.join(texts, F.col("b") == F.col("node"))
     rows = hubs.select("a", "part", F.lit(None).cast("long").alias("b"), "text").union(
@@ -234,38 +277,32 @@ def near_copies(
     spark = docs.sparkSession
     docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     members = materialize(_members(docs), "members")
-    frequent = spark.sparkContext.broadcast(most_frequent(_shared_sequences(docs), 1 << 20)[0])
-
-    # Keys under which at least two different sets meet, each with one of them.
-    same_key = Window.partitionBy("key")
-    met = _keyed(docs, frequent, similar).withColumn("hub", F.min("node").over(same_key))
-    met = materialize(met.withColumn("last", F.max("node").over(same_key)).where("hub <> last").drop("last"), "met")
+    frequent = spark.sparkContext.broadcast(most_frequent(materialize(_shared_sequences(docs), "shared"), 1 << 20)[0])
 
     one_each = members.where("node is not null").groupBy("node").agg(F.min("id").alias("id"))
-    needed = one_each.join(met.select("node").distinct(), "node")
-    texts = materialize(docs.join(needed, "id").select("node", "text"), "texts")
 
-    often = met.where("node <> hub").groupBy("node", "hub").count()
-    best = often.groupBy("node").agg(F.max_by("hub", F.struct("count", "hub")).alias("hub"))
-    links = materialize(_verified(best.select(F.col("hub").alias("a"), F.col("node").alias("b")), texts, similar), "links")
+    # Keys under which at least two different sets meet, each with one of them.
+    same_key = Window.partitionBy("key")
+    met = _keyed(docs, frequent, similar).withColumn("hub", F.min(F.struct("node", "n", "before")).over(same_key))
+    met = met.withColumn("last", F.max("node").over(same_key)).where("hub.node <> last").drop("last")
+    met = materialize(met, "met")
+    with_hub = met.where("node <> hub.node").selectExpr(
+        "hub.node AS a", "node AS b", "hub.n AS n_a", "n AS n_b", "hub.before AS before_a", "before AS before_b"
+    )
+    best = _may_be_similar(with_hub, similar).groupBy("b").agg(F.max_by("a", F.struct("s", "a")).alias("a"))
+    links = materialize(_verified(best, docs, one_each, similar), "links")
     groups = connected_components(links)
 
     known = met.drop("hub").distinct().join(groups, "node", "left")
     known = known.select("key", "node", "n", "before", F.coalesce("component", "node").alias("c"))
     mixed = known.groupBy("key").agg(F.min("c").alias("x"), F.max("c").alias("y")).where("x <> y").select("key")
     open_keys = materialize(known.join(mixed, "key"), "open_keys")
-    left, right = open_keys.alias("l"), open_keys.alias("r")
-    # Elements before the first common one are not common; enough must remain.
-    remaining = F.least(F.expr("l.n - l.before"), F.expr("r.n - r.before"))
-    possible = (
-        (F.col("l.key") == F.col("r.key"))
-        & (F.expr("l.n < r.n or (l.n = r.n and l.node < r.node)"))
-        & (F.col("l.c") != F.col("r.c"))
-        & (100 * F.col("l.n") >= similar * F.col("r.n"))
-        & ((100 + similar) * remaining >= similar * (F.col("l.n") + F.col("r.n")))
+    left, right = (open_keys.select("key", *[F.col(c).alias(f"{c}_{x}") for c in ("node", "n", "before", "c")]) for x in "ab")
+    meetings = left.join(right, "key").where(
+        f"node_a < node_b AND c_a <> c_b AND 100 * least(n_a, n_b) >= {similar} * greatest(n_a, n_b)"
     )
-    pairs = left.join(right, possible).select(F.col("l.node").alias("a"), F.col("r.node").alias("b")).distinct()
-    links = links.union(_verified(pairs, texts, similar))
+    pairs = _may_be_similar(meetings.withColumnsRenamed({"node_a": "a", "node_b": "b"}), similar)
+    links = materialize(links.union(_verified(pairs, docs, one_each, similar)), "links")
 
     groups = connected_components(links)
     named = members.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
