@@ -9,8 +9,8 @@ The join is exact. It works in these steps:
    rare sequence, or in two frequent ones of the same class. So rare sequences
    are keys by themselves, and frequent ones only in pairs; the prefix is
    extended until this is sure.
-3. Of the nodes that meet under a key, each is first compared with the one it
-   meets most often. This links most of every group of near copies.
+3. Of the nodes that meet under a key, each is first compared with a few single
+   partners. This links most of every group of near copies.
 4. What meets under a key and is still in different components is compared.
 
 Which sequences count as frequent decides how much is compared, never what is
@@ -39,6 +39,8 @@ _FREQUENT = 8
 #: Sets below this size have too few elements for pairs; all their sequences are keys by themselves.
 _PAIRED_SIZE = 64
 _HUB_SLICE = 1000
+#: Times that every text is compared with one likely partner before all that is still open is compared.
+HUB_ROUNDS = 1
 
 
 def shingle_sets(chunk: textarrays.Chunk, words: int = WORDS) -> list[np.ndarray]:
@@ -99,7 +101,7 @@ def _shared_sequences(docs: DataFrame) -> DataFrame:
                     seen.add(node)
                     every.append(s)
                     held += len(s)
-            if held > 1 << 23:
+            if held > 1 << 22:
                 yield counted()
                 seen, every, held = set(), [], 0
         if every:
@@ -264,6 +266,19 @@ def _verified(pairs: DataFrame, docs: DataFrame, one_each: DataFrame, similar: i
     return dealt.mapInArrow(run, "a long, b long")
 
 
+def _best_partners(known: DataFrame, seed: int, similar: int) -> DataFrame:
+    """One partner ``a`` for every node ``b`` that meets a node of another component: that with most common keys.
+
+    Under each key one node, drawn anew with every ``seed``, is the partner of all others.
+    """
+    drawn = F.min(F.struct(F.xxhash64("node", F.lit(seed)), "node", "n", "before", "c")).over(Window.partitionBy("key"))
+    meetings = known.withColumn("hub", drawn).where("c <> hub.c")
+    pairs = meetings.selectExpr(
+        "hub.node AS a", "node AS b", "hub.n AS n_a", "n AS n_b", "hub.before AS before_a", "before AS before_b"
+    )
+    return _may_be_similar(pairs, similar).groupBy("b").agg(F.max_by("a", F.struct("s", "a")).alias("a"))
+
+
 def near_copies(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", similar: int = SIMILAR
 ) -> DataFrame:
@@ -281,20 +296,18 @@ def near_copies(
 
     one_each = members.where("node is not null").groupBy("node").agg(F.min("id").alias("id"))
 
-    # Keys under which at least two different sets meet, each with one of them.
+    # Keys under which at least two different sets meet.
     same_key = Window.partitionBy("key")
-    met = _keyed(docs, frequent, similar).withColumn("hub", F.min(F.struct("node", "n", "before")).over(same_key))
-    met = met.withColumn("last", F.max("node").over(same_key)).where("hub.node <> last").drop("last")
-    met = materialize(met, "met")
-    with_hub = met.where("node <> hub.node").selectExpr(
-        "hub.node AS a", "node AS b", "hub.n AS n_a", "n AS n_b", "hub.before AS before_a", "before AS before_b"
-    )
-    best = _may_be_similar(with_hub, similar).groupBy("b").agg(F.max_by("a", F.struct("s", "a")).alias("a"))
-    links = materialize(_verified(best, docs, one_each, similar), "links")
-    groups = connected_components(links)
+    met = _keyed(docs, frequent, similar).withColumn("x", F.min("node").over(same_key))
+    met = met.withColumn("y", F.max("node").over(same_key)).where("x <> y").drop("x", "y")
+    known = met = materialize(met.withColumn("c", F.col("node")), "met")
+    links = None
+    for i in range(HUB_ROUNDS):
+        found = _verified(_best_partners(known, i, similar), docs, one_each, similar)
+        links = materialize(found if links is None else links.union(found), "links")
+        known = met.drop("c").join(connected_components(links), "node", "left")
+        known = materialize(known.withColumn("c", F.coalesce("component", "node")).drop("component").distinct(), "known")
 
-    known = met.drop("hub").distinct().join(groups, "node", "left")
-    known = known.select("key", "node", "n", "before", F.coalesce("component", "node").alias("c"))
     mixed = known.groupBy("key").agg(F.min("c").alias("x"), F.max("c").alias("y")).where("x <> y").select("key")
     open_keys = materialize(known.join(mixed, "key"), "open_keys")
     left, right = (open_keys.select("key", *[F.col(c).alias(f"{c}_{x}") for c in ("node", "n", "before", "c")]) for x in "ab")
