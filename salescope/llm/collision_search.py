@@ -21,22 +21,26 @@ from salescope.llm import tables, vectors
 class CollisionIndex:
     """Sorted projections of a block of vectors.
 
+    ``lines``: number of projections, at most one more than there are components;
     ``collisions``: share of the windows that a vector must be in; ``verified``:
     share of the block that must reach this before a search stops.
     """
 
-    def __init__(self, x: np.ndarray, seed: int = 11, collisions: float = 0.85, verified: float = 0.15):
+    def __init__(self, x: np.ndarray, seed: int = 11, lines: int = 48, collisions: float = 0.85, verified: float = 0.15):
         self.n, dims = x.shape
         norms = np.einsum("ij,ij->i", x, x)
         self.length = np.sqrt(norms.max())
         even = np.column_stack([x, np.sqrt(np.maximum(norms.max() - norms, 0))]) / self.length
-        self.lines = np.linalg.qr(np.random.default_rng(seed).normal(size=(dims + 1, dims + 1)))[0]
+        self.lines = np.linalg.qr(np.random.default_rng(seed).normal(size=(dims + 1, min(lines, dims + 1))))[0]
         projected = even @ self.lines
-        self.order = np.argsort(projected, axis=0, kind="stable").T.astype(np.int32).copy()
-        self.sorted = np.sort(projected, axis=0).T.copy()
-        self.needed = int(np.ceil(collisions * len(self.lines)))
+        order = np.argsort(projected, axis=0, kind="stable")
+        self.order = order.T.ravel()
+        # The sorted arrays lie end to end, each moved away from the others, so one search finds a place in all.
+        self.shift = 8.0 * np.arange(self.lines.shape[1])
+        self.sorted = (np.take_along_axis(projected, order, axis=0) + self.shift).T.ravel()
+        self.needed = int(np.ceil(collisions * self.lines.shape[1]))
         self.verified = verified
-        self.first_width, self.growth = 0.8 / np.sqrt(dims + 1), 1.25
+        self.first_width, self.growth = 1.2 / np.sqrt(dims + 1), 1.1
 
     def candidates(self, query: np.ndarray, k: int) -> np.ndarray:
         """Rows that collide often enough with a query; all rows if no narrower windows give enough."""
@@ -44,16 +48,15 @@ class CollisionIndex:
         if enough >= self.n:
             return np.arange(self.n)
         length = np.linalg.norm(query)
-        centre = (query / length) @ self.lines[:-1]
+        centre = (query / length) @ self.lines[:-1] + self.shift
         counts = np.zeros(self.n, np.int64)
-        low = high = np.array([np.searchsorted(s, c) for s, c in zip(self.sorted, centre)])
+        low = high = np.searchsorted(self.sorted, centre)
         width = self.first_width
         while True:
-            new_low = np.array([np.searchsorted(s, c) for s, c in zip(self.sorted, centre - width)])
-            new_high = np.array([np.searchsorted(s, c, "right") for s, c in zip(self.sorted, centre + width)])
-            new_low, new_high = np.minimum(new_low, low), np.maximum(new_high, high)
-            fresh = [o[a:b] for o, a, b in zip(self.order, new_low, low)]
-            fresh += [o[a:b] for o, a, b in zip(self.order, high, new_high)]
+            new_low = np.minimum(np.searchsorted(self.sorted, centre - width), low)
+            new_high = np.maximum(np.searchsorted(self.sorted, centre + width, "right"), high)
+            ends = [(new_low, low), (high, new_high)] if (low < high).any() else [(new_low, new_high)]
+            fresh = [self.order[a:b] for begin, end in ends for a, b in zip(begin.tolist(), end.tolist())]
             counts += np.bincount(np.concatenate(fresh), minlength=self.n)
             low, high = new_low, new_high
             found = np.flatnonzero(counts >= self.needed)
