@@ -24,6 +24,8 @@ from sentencepiece import SentencePieceProcessor
 from salescope.llm import tables, textarrays
 
 SPACE = "▁"
+#: Encoded words, and pairs of pieces, that a task remembers.
+_MOST_KNOWN = 1 << 18
 
 
 class Transducer(NamedTuple):
@@ -162,9 +164,11 @@ def encode_texts(
                 leading[found.first[:-1][np.diff(found.first) > 0]] = True
                 hashes ^= leading.astype(np.uint64)
                 different, first, which = np.unique(hashes, return_index=True, return_inverse=True)
-                if len(known) > 1 << 20:
+                if len(known) > _MOST_KNOWN:
                     known.clear()
                     store.clear()
+                if len(encoder.fits) > _MOST_KNOWN:
+                    encoder.fits.clear()
                 raw, parts = chunk.data.tobytes(), []
                 for h, i in zip(different.tolist(), first):
                     if h not in known:
@@ -198,8 +202,8 @@ def decode_texts(encoded: DataFrame, transducer: Transducer, ids_column: str = "
         for batch in batches:
             lists = batch.column(place)
             flat, bounds = lists.flatten().to_numpy(zero_copy_only=False), np.append(0, np.cumsum(lists.value_lengths().fill_null(0)))
-            parts = [output[i] for i in flat.tolist()]
-            texts = [b"".join(parts[a:b])[1:].decode("utf-8", "replace") for a, b in zip(bounds[:-1], bounds[1:])]
+            joined = (b"".join([output[i] for i in flat[a:b].tolist()]) for a, b in zip(bounds[:-1], bounds[1:]))
+            texts = [text[1:].decode("utf-8", "replace") for text in joined]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=[*batch.schema.names, "decoded"])
 
     return encoded.mapInArrow(run, schema)
