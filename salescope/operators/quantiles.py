@@ -11,8 +11,7 @@ in a single task. Here exact ranks are computed as a distributed job instead:
    gives, for every distinct value, how many rows lie below it.
 
 The sketch never affects the result: ranks and quantiles are exact whatever
-the bucket bounds are. When every group has few enough distinct values
-(``SINGLE_SORT_LIMIT``), one sort per group replaces the buckets.
+the bucket bounds are, and the plan is the same for every size of input.
 """
 
 from __future__ import annotations
@@ -26,8 +25,6 @@ from pyspark.sql import types as T
 
 from salescope.session import materialize
 
-DEFAULT_BUCKETS = 64
-
 
 def _by_join(left: DataFrame, right_one_per_group: DataFrame, by: list[str]) -> DataFrame:
     if by:
@@ -36,11 +33,6 @@ def _by_join(left: DataFrame, right_one_per_group: DataFrame, by: list[str]) ->
     return left.crossJoin(F.broadcast(right_one_per_group))
 
 
-# Largest number of distinct values per group ranked by one sort in one
-# task; wider groups are split into sketch-balanced buckets.
-SINGLE_SORT_LIMIT = 2_000_000
-
-
 def value_counts(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
     """``(*by, _v, _cnt)``: rows per group and distinct non-null value,
     combined map-side."""
@@ -49,28 +41,11 @@ def value_counts(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame
     return vals.groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("_cnt"))
 
 
-def choose_buckets(counts: DataFrame, by: Sequence[str] = ()) -> int:
-    """1 when every group's distinct values fit one sort, else the bucket
-    count that spreads the widest group over many tasks."""
-    by = list(by)
-    per = counts.groupBy(*by).count() if by else counts.groupBy().count()
-    widest = per.agg(F.max("count")).collect()[0][0] or 0
-    return 1 if widest <= SINGLE_SORT_LIMIT else DEFAULT_BUCKETS
-
-
-def ranks_from_counts(counts: DataFrame, value: str, by: Sequence[str] = (), buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def ranks_from_counts(counts: DataFrame, value: str, by: Sequence[str], buckets: int) -> DataFrame:
     """``value_ranks`` from a ``value_counts`` table."""
     by = list(by)
     running = Window.unboundedPreceding, Window.currentRow
-    if buckets <= 1:
-        w = Window.partitionBy(*by).orderBy("_v")
-        return counts.select(
-            *by,
-            F.col("_v").alias(value),
-            F.col("_cnt").alias("cnt"),
-            (F.sum("_cnt").over(w.rowsBetween(*running)) - F.col("_cnt")).alias("below"),
-            F.sum("_cnt").over(Window.partitionBy(*by)).alias("n"),
-        )
+    buckets = max(buckets, 2)
     probs = [i / buckets for i in range(1, buckets)]
     bounds = counts.groupBy(*by).agg(F.percentile_approx("_v", probs, 4 * buckets).alias("_bounds"))
     bucket = F.coalesce(F.size(F.filter("_bounds", lambda b: b < F.col("_v"))), F.lit(0))
@@ -108,13 +83,12 @@ def value_ranks(
     rows of the group).
 
     The distinct-value counts are written once to the shared folder (one
-    pass over the input); ``buckets=None`` then picks one sort per group
-    when every group has at most ``SINGLE_SORT_LIMIT`` distinct values, and
-    sketch-balanced buckets otherwise.
+    pass over the input). There are as many ``buckets`` as shuffle partitions
+    unless a number is given.
     """
     counts = materialize(value_counts(df, value, by), "value_counts")
     if buckets is None:
-        buckets = choose_buckets(counts, by)
+        buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return ranks_from_counts(counts, value, by, buckets)
 
 

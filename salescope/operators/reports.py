@@ -100,6 +100,11 @@ def sales_kpis(df: DataFrame, amount: str = "amount") -> DataFrame:
     return normalize_nan(df).agg(*_kpi_aggs(amount))
 
 
+def filter_category(df: DataFrame, category: str) -> DataFrame:
+    """Rows whose category is exactly ``category``; every row, null categories too, for ``All``."""
+    return df if category == "All" else df.where(F.col("category") == category)
+
+
 def category_kpis(
     df: DataFrame, category: str = "category", amount: str = "amount"
 ) -> DataFrame:

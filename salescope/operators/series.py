@@ -85,6 +85,14 @@ def detect_anomalies(
     )
 
 
+def anomaly_rate(flagged: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """``(*keys, series_days, anomalies, anomaly_pct)``: flagged days and their share of each series."""
+    counted = flagged.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("series_days"), F.count_if("is_anomaly").alias("anomalies")
+    )
+    return counted.withColumn("anomaly_pct", F.try_divide(F.lit(100.0) * F.col("anomalies"), F.col("series_days")))
+
+
 def remove_anomalies(flagged: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Rows not flagged, reduced to ``(*keys, ds, y)``."""
     return flagged.where(~F.col("is_anomaly")).select(*keys, "ds", "y")
@@ -108,11 +116,12 @@ def future_dates(
 ) -> DataFrame:
     """``(*keys, ds, is_future)``: each series' own dates plus ``periods``
     later dates at the frequency (days, Sundays or month ends), counted from
-    that series' last date. History gaps are not filled."""
+    that series' last date. History gaps are not filled. An empty series has
+    no dates."""
     keys = list(keys)
     history = series.select(*keys, "ds", F.lit(False).alias("is_future"))
     last = series.groupBy(*keys).agg(F.max("ds").alias("_last"))
-    future = last.select(
+    future = last.where("_last IS NOT NULL").select(
         *keys, "_last", F.explode(F.sequence(F.lit(1), F.lit(int(periods)))).alias("_i")
     ).select(*keys, _future_date(F.col("_last"), F.col("_i"), freq).alias("ds"), F.lit(True).alias("is_future"))
     return history.unionByName(future)

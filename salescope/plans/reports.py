@@ -54,6 +54,11 @@ def distinct_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.distinct_categories(read_transactions(spark, data_dir))
 
 
+def filter_category(spark: SparkSession, data_dir: str, category: str = "Home") -> DataFrame:
+    """The sales lines of one category, spelled exactly so; all lines for ``All``."""
+    return reports.filter_category(read_transactions(spark, data_dir), category)
+
+
 def category_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline figures per category and for all categories."""
     return reports.category_kpis(read_transactions(spark, data_dir))
@@ -185,3 +190,5 @@ SELECT strftime(transaction_date, '%Y-%m') AS month, category,
 FROM t WHERE transaction_date IS NOT NULL AND category IS NOT NULL
 GROUP BY 1, 2
 """
+
+FILTER_CATEGORY_SQL = "SELECT * FROM transactions WHERE category = 'Home'"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,9 @@ from salescope.plans.sql_common import SALES_LINES_SQL, money_total
 from salescope.sources.tables import read_transactions
 
 
+log = logging.getLogger(__name__)
+
+
 def _daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.resample(read_transactions(spark, data_dir), "D")
 
@@ -51,6 +55,21 @@ def category_sales_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.detect_anomalies(cat, keys=["category"])
 
 
+def sales_anomalies_threshold_2(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days of the daily series with a z-score above 2, which a 7-row window can
+    reach; logs how many there are and their share of all days."""
+    flagged = series.detect_anomalies(_daily(spark, data_dir), threshold=2.0)
+    rate = series.anomaly_rate(flagged).first()
+    log.info("%d of %d days are anomalies (%.2f%%)", rate.anomalies, rate.series_days, rate.anomaly_pct or 0.0)
+    return flagged
+
+
+def category_anomaly_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days of every category have a z-score above 2, and their share."""
+    daily = category_daily_series(spark, data_dir)
+    return series.anomaly_rate(series.detect_anomalies(daily, keys=["category"], threshold=2.0), ["category"])
+
+
 def anomaly_free_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily series without its flagged days, as fed to the forecaster."""
     return series.remove_anomalies(series.detect_anomalies(_daily(spark, data_dir)))
@@ -94,7 +113,7 @@ CATEGORY_DAILY_SERIES_SQL = series_sql("transaction_date::DATE", "category")
 PRODUCT_DAILY_SERIES_SQL = series_sql("transaction_date::DATE", "product_id")
 
 
-def anomalies_sql(series_query: str, keys: str = "") -> str:
+def anomalies_sql(series_query: str, keys: str = "", threshold: float = 2.5) -> str:
     part = f"PARTITION BY {keys} " if keys else ""
     k = f"{keys}, " if keys else ""
     return f"""
@@ -107,13 +126,19 @@ r AS (
   WINDOW w AS ({part}ORDER BY ds ROWS BETWEEN 3 PRECEDING AND 3 FOLLOWING))
 SELECT {k}ds, y, rolling_mean, rolling_std,
        CASE WHEN rolling_std <> 0 THEN abs(y - rolling_mean) / rolling_std END AS z_score,
-       coalesce(CASE WHEN rolling_std <> 0 THEN abs(y - rolling_mean) / rolling_std END > 2.5, false) AS is_anomaly
+       coalesce(CASE WHEN rolling_std <> 0 THEN abs(y - rolling_mean) / rolling_std END > {threshold}, false) AS is_anomaly
 FROM r
 """
 
 
 SALES_ANOMALIES_SQL = anomalies_sql(DAILY_SERIES_SQL)
 CATEGORY_SALES_ANOMALIES_SQL = anomalies_sql(CATEGORY_DAILY_SERIES_SQL, "category")
+SALES_ANOMALIES_THRESHOLD_2_SQL = anomalies_sql(DAILY_SERIES_SQL, threshold=2.0)
+CATEGORY_ANOMALY_RATE_SQL = f"""
+SELECT category, count(*) AS series_days, count(*) FILTER (is_anomaly) AS anomalies,
+       100.0::DOUBLE * count(*) FILTER (is_anomaly) / count(*) AS anomaly_pct
+FROM ({anomalies_sql(CATEGORY_DAILY_SERIES_SQL, "category", 2.0)}) GROUP BY category
+"""
 ANOMALY_FREE_DAILY_SERIES_SQL = f"SELECT ds, y FROM ({SALES_ANOMALIES_SQL}) WHERE NOT is_anomaly"
 
 FUTURE_DATES_SQL = f"""
@@ -121,6 +146,7 @@ WITH s AS ({DAILY_SERIES_SQL})
 SELECT ds, false AS is_future FROM s
 UNION ALL
 SELECT (SELECT max(ds) FROM s) + i::INTEGER AS ds, true AS is_future FROM range(1, 181) r(i)
+WHERE EXISTS (SELECT * FROM s)
 """
 
 

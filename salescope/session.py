@@ -67,10 +67,6 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Round-robin the rows over the cluster's cores when ``df`` has fewer
-    partitions than cores, before CPU-heavy per-row work (parsing,
-    validation). Inputs that already span the cluster pass unchanged."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores * 2)
+    """Deal the rows evenly over all shuffle partitions before CPU-heavy
+    per-row work (parsing, validation)."""
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))

@@ -28,11 +28,11 @@ SALES_TYPES = {
 
 
 def read_csv_text(spark: SparkSession, path: str, columns: list[str], **options: str) -> DataFrame:
-    """Headered CSV with every column as text; quoted quotes are doubled;
-    malformed rows fail the read."""
-    schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
-    reader = spark.read.schema(schema).options(header="true", escape='"', mode="FAILFAST")
-    return reader.options(**options).csv(path)
+    """The named columns of headered CSV files as text, wherever they stand in
+    the file; quoted quotes are doubled; malformed rows and missing columns
+    fail the read."""
+    reader = spark.read.options(header="true", escape='"', mode="FAILFAST", inferSchema="false")
+    return reader.options(**options).csv(path).select(*columns)
 
 
 def read_sales_csv(

@@ -7,7 +7,7 @@ generated at any size without a driver-side loop.
 Distributions: customers uniform over ``CUST00001``..; dates uniform over
 the days from ``start`` to ``end``; amount log-normal (mu 4, sigma 1)
 clipped to [10, 5000] and rounded to cents; products uniform over
-1000..9997; category and quantity by the weights below.
+1000..9998; category and quantity by the weights below.
 """
 
 from __future__ import annotations
@@ -73,7 +73,7 @@ def synthetic_transactions(
         .alias("transaction_date"),
         amount.alias("amount"),
         _pick(uniform(seed, "category", rid), CATEGORY_WEIGHTS).alias("category"),
-        (F.lit(1000) + F.floor(uniform(seed, "product", rid) * F.lit(8998))).cast(T.LongType()).alias("product_id"),
+        (F.lit(1000) + F.floor(uniform(seed, "product", rid) * F.lit(8999))).cast(T.LongType()).alias("product_id"),
         _pick(uniform(seed, "quantity", rid), QUANTITY_WEIGHTS).cast(T.IntegerType()).alias("quantity"),
     )
     return out.orderBy("transaction_date", "transaction_id") if sort_by_date else out

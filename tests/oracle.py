@@ -7,7 +7,7 @@ import os
 
 import duckdb
 
-TABLES = ("transactions", "invoice_lines", "transaction_feed", "demand_plans")
+TABLES = ("transactions", "invoice_lines", "transaction_feed", "demand_plans", "inventory_snapshots")
 
 
 def data_root() -> str:

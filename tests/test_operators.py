@@ -257,7 +257,23 @@ def test_synthetic_is_deterministic_and_shaped(spark):
     stats = a.agg(F.min("amount"), F.max("amount"), F.count_distinct("customer_id"),
                   F.min("product_id"), F.max("product_id"), F.min("transaction_date"), F.max("transaction_date")).collect()[0]
     assert stats[0] >= 10 and stats[1] <= 5000 and stats[2] <= 500
-    assert 1000 <= stats[3] and stats[4] <= 9997
+    assert 1000 <= stats[3] and stats[4] <= 9998
     assert stats[5] >= dt.datetime(2023, 1, 1) and stats[6] <= dt.datetime(2024, 12, 31)
     share = {r.category: r.n / 20000 for r in a.groupBy("category").agg(F.count("*").alias("n")).collect()}
     assert share["Clothing"] == pytest.approx(0.30, abs=0.02) and share["Books"] == pytest.approx(0.03, abs=0.01)
+
+
+def test_csv_columns_are_found_by_name(spark, tmp_path):
+    # Made-up sale with its columns in another order.
+    (tmp_path / "sales.csv").write_text(
+        "category,transaction_id,customer_id,transaction_date,amount,quantity,product_id\n"
+        "Home,1,CUST1,2024-01-02,9.50,2,1000\n"
+    )
+    row = csv_io.read_sales_csv(spark, str(tmp_path / "sales.csv")).first()
+    assert (row.customer_id, row.category, row.product_id, row.quantity) == ("CUST1", "Home", 1000, 2)
+
+
+def test_an_empty_series_has_no_future_dates(spark):
+    from salescope.operators.series import future_dates
+
+    assert future_dates(spark.createDataFrame([], "ds date, y double")).count() == 0

@@ -9,7 +9,7 @@ import pytest
 
 from oracle import assert_same
 
-MODULES = ["cleaning", "reports", "rfm", "series", "demand_plans", "feed"]
+MODULES = ["cleaning", "reports", "rfm", "series", "demand_plans", "feed", "stock"]
 
 
 def _cases():
