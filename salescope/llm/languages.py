@@ -93,7 +93,7 @@ def fit(
     language_column: str = "lang",
     sample_rows: int = 3000,
     clusters: int = 4,
-    least_share: float = 0.35,
+    least_share: float = 0.25,
 ) -> Centroids:
     """Learn centroids from texts with a known language.
 
