@@ -11,7 +11,9 @@ The join is exact. It works in these steps:
    extended until this is sure.
 3. Of the nodes that meet under a key, each is first compared with a few single
    partners. This links most of every group of near copies.
-4. What meets under a key and is still in different components is compared.
+4. What meets under a key and is still in different components is compared in
+   blocks: keys that were drawn the same node belong together, so texts with
+   many common keys are compared a few times, not once for every key.
 
 Which sequences count as frequent decides how much is compared, never what is
 found.
@@ -20,6 +22,8 @@ found.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +43,9 @@ _FREQUENT = 8
 #: Sets below this size have too few elements for pairs; all their sequences are keys by themselves.
 _PAIRED_SIZE = 64
 _HUB_SLICE = 1000
+#: Texts and sequences in one block; two blocks are compared at a time.
+_BLOCK_TEXTS = 512
+_BLOCK_SEQUENCES = 1 << 21
 #: Times that every text is compared with one likely partner before all that is still open is compared.
 HUB_ROUNDS = 1
 
@@ -206,13 +213,12 @@ def _may_be_similar(met: DataFrame, similar: int) -> DataFrame:
 _FILTER_BITS = 26
 
 
-def _texts_of(docs: DataFrame, one_each: DataFrame, pairs: DataFrame) -> DataFrame:
-    """``(node, text)`` of the nodes in ``pairs``.
+def _texts_of(docs: DataFrame, one_each: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``(node, text)`` of ``nodes``, a column of different ones.
 
     A bitmap of fixed size drops most other texts before the join. At worst it
     drops none.
     """
-    nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
     needed = materialize(one_each.join(nodes, "node"), "needed")
     place = F.shiftrightunsigned(F.xxhash64("id"), 64 - _FILTER_BITS)
     bits = F.expr("bit_or(shiftleft(1L, CAST(place % 64 AS INT)))")
@@ -240,7 +246,8 @@ def _verified(pairs: DataFrame, docs: DataFrame, one_each: DataFrame, similar: i
     degree = F.count("*").over(Window.partitionBy("a"))
     part = F.pmod(F.xxhash64("b"), F.ceil(degree / F.lit(_HUB_SLICE)))
     sliced = materialize(pairs.select("a", "b", part.alias("part")), "pairs")
-    texts = materialize(_texts_of(docs, one_each, sliced), "texts")
+    nodes = sliced.select(F.col("a").alias("node")).union(sliced.select("b")).distinct()
+    texts = materialize(_texts_of(docs, one_each, nodes), "texts")
     hubs = sliced.select("a", "part").distinct().join(texts, F.col("a") == F.col("node"))
     partners = sliced.join(texts, F.col("b") == F.col("node"))
     rows = hubs.select("a", "part", F.lit(None).cast("long").alias("b"), "text").union(
@@ -279,6 +286,110 @@ def _best_partners(known: DataFrame, seed: int, similar: int) -> DataFrame:
     return _may_be_similar(pairs, similar).groupBy("b").agg(F.max_by("a", F.struct("s", "a")).alias("a"))
 
 
+def common_counts(sets: list[np.ndarray]) -> np.ndarray:
+    """How many elements every two of the sets have in common, as a square matrix."""
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, place, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = holders > 1
+    column = (np.cumsum(shared) - 1)[place]
+    kept = np.flatnonzero(shared[place])
+    kept = kept[np.argsort(column[kept], kind="stable")]
+    owner, column = owner[kept], column[kept]
+    out = np.zeros((len(sets), len(sets)), np.float32)
+    width = 4096
+    for first in range(0, int(shared.sum()), width):
+        a, b = np.searchsorted(column, [first, first + width])
+        holds = np.zeros((len(sets), width), np.float32)
+        holds[owner[a:b], column[a:b] - first] = 1
+        out += holds @ holds.T
+    return out.astype(np.int64)
+
+
+def _parts(found) -> Iterator[tuple]:
+    """The columns and sets of every part, from batches sorted by their first column, the part."""
+    rows = (
+        row
+        for batch, at, sets in found
+        for row in zip(*[batch.column(i)[at].to_pylist() for i in range(batch.num_columns - 1)], sets)
+    )
+    for _, part in groupby(rows, key=itemgetter(0)):
+        yield tuple(zip(*part))
+
+
+def _in_blocks(open_keys: DataFrame) -> DataFrame:
+    """``(part, node)``: any two nodes that meet under a key are in at least one common part.
+
+    All nodes under the keys of one ``home`` are cut into blocks of limited
+    size, and a part is two such blocks.
+    """
+    meeting = open_keys.select("home", "node", "n").distinct()
+    blocks = F.greatest(F.ceil(F.count("*") / _BLOCK_TEXTS), F.ceil(F.sum("n") / _BLOCK_SEQUENCES))
+    sized = meeting.join(meeting.groupBy("home").agg(blocks.alias("blocks")), "home")
+    own = sized.withColumn("own", F.expr("pmod(xxhash64(node), blocks)"))
+    others = "explode(filter(sequence(0L, blocks - 1), other -> other <> own OR blocks = 1)) AS other"
+    dealt = own.selectExpr("home", "node", "own", others)
+    return dealt.selectExpr("xxhash64(home, least(own, other), greatest(own, other)) AS part", "node")
+
+
+def _with_likely_partner(open_keys: DataFrame, similar: int) -> DataFrame:
+    """``(part, node, c)`` of the nodes that have enough keys in common with one of another component.
+
+    If all keys of two sets are rare sequences, these are the beginnings of
+    both, and what the one that ends first lacks bounds what can be common.
+    """
+    keys = F.collect_list("key").alias("keys")
+    nodes = open_keys.groupBy("node", "n", "c").agg((F.min("before") < 0).alias("unsure"), keys)
+    rows = _in_blocks(open_keys).join(nodes, "node").select("part", "node", "n", "c", "unsure", "keys")
+
+    def sets(batches):
+        for batch in batches:
+            keys = batch.column(batch.num_columns - 1)
+            yield batch, slice(None), [k.values.to_numpy() for k in keys]
+
+    def run(batches):
+        for parts, nodes, n, c, unsure, keys in _parts(sets(batches)):
+            n, c, unsure = map(np.array, (n, c, unsure))
+            met = common_counts(keys)
+            common = np.maximum.outer(-(-similar * n // 100), -(-similar * n // 100)) - 1 + met
+            enough = (100 + similar) * common >= similar * np.add.outer(n, n)
+            sizes = 100 * np.minimum.outer(n, n) >= similar * np.maximum.outer(n, n)
+            likely = (met > 0) & sizes & (enough | np.logical_or.outer(unsure, unsure)) & np.not_equal.outer(c, c)
+            at = np.flatnonzero(likely.any(axis=1))
+            columns = [pa.array(np.array(x, np.int64)[at]) for x in (parts, nodes, c)]
+            yield pa.RecordBatch.from_arrays(columns, names=["part", "node", "c"])
+
+    dealt = rows.repartition("part").sortWithinPartitions("part")
+    return dealt.mapInArrow(run, "part long, node long, c long")
+
+
+def _linked(nodes, components, sets: list[np.ndarray], similar: int) -> list[tuple[int, int]]:
+    """Links between similar sets that join components, as few as join all that are linked."""
+    common, n = common_counts(sets), np.array([len(s) for s in sets])
+    similar_sets = 100 * common >= similar * (np.add.outer(n, n) - common)
+    group, links = np.array(components), []
+    for i in range(len(sets)):
+        partners = np.flatnonzero(similar_sets[i] & (group != group[i]))
+        joined, first = np.unique(group[partners], return_index=True)
+        links += [(nodes[i], nodes[j]) for j in partners[first]]
+        group[np.isin(group, joined)] = group[i]
+    return links
+
+
+def _links_in_blocks(open_keys: DataFrame, docs: DataFrame, one_each: DataFrame, similar: int) -> DataFrame:
+    """Links ``(a, b)`` that join all components with similar texts among those that meet under a key."""
+    likely = materialize(_with_likely_partner(open_keys, similar), "likely")
+    texts = _texts_of(docs, one_each, likely.select("node").distinct())
+    rows = likely.join(texts, "node").select("part", "node", "c", "text")
+
+    def run(batches):
+        for _, nodes, components, sets in _parts(_sets(batches)):
+            links = _linked(nodes, components, list(sets), similar)
+            a, b = zip(*links) if links else ((), ())
+            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
+
+    return rows.repartition("part").sortWithinPartitions("part").mapInArrow(run, "a long, b long")
+
+
 def near_copies(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", similar: int = SIMILAR
 ) -> DataFrame:
@@ -308,14 +419,10 @@ def near_copies(
         known = met.drop("c").join(connected_components(links), "node", "left")
         known = materialize(known.withColumn("c", F.coalesce("component", "node")).drop("component").distinct(), "known")
 
-    mixed = known.groupBy("key").agg(F.min("c").alias("x"), F.max("c").alias("y")).where("x <> y").select("key")
-    open_keys = materialize(known.join(mixed, "key"), "open_keys")
-    left, right = (open_keys.select("key", *[F.col(c).alias(f"{c}_{x}") for c in ("node", "n", "before", "c")]) for x in "ab")
-    meetings = left.join(right, "key").where(
-        f"node_a < node_b AND c_a <> c_b AND 100 * least(n_a, n_b) >= {similar} * greatest(n_a, n_b)"
-    )
-    pairs = _may_be_similar(meetings.withColumnsRenamed({"node_a": "a", "node_b": "b"}), similar)
-    links = materialize(links.union(_verified(pairs, docs, one_each, similar)), "links")
+    home = F.min(F.struct(F.xxhash64("node"), "node"))["node"].alias("home")
+    mixed = known.groupBy("key").agg(F.min("c").alias("x"), F.max("c").alias("y"), home).where("x <> y")
+    open_keys = materialize(known.join(mixed.select("key", "home"), "key"), "open_keys")
+    links = materialize(links.union(_links_in_blocks(open_keys, docs, one_each, similar)), "links")
 
     groups = connected_components(links)
     named = members.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))

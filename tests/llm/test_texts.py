@@ -155,6 +155,27 @@ def test_encoding_equals_sentencepiece_and_decodes_exactly(spark):
         assert got[i]["ids"] == model.encode(text or "") and got[i]["decoded"] == (text or "")
 
 
+def test_common_counts_and_links_equal_set_operations():
+    draw = np.random.default_rng(8)
+    sets = [np.unique(draw.integers(0, 30, draw.integers(0, 40))) for _ in range(25)]
+    common = near_copies.common_counts(sets)
+    assert common.tolist() == [[len(np.intersect1d(a, b)) for b in sets] for a in sets]
+    components = [i // 2 for i in range(25)]
+    links = near_copies._linked(range(25), components, sets, 50)
+    wanted = [
+        (a, b) for a in range(25) for b in range(25) if 2 * common[a, b] >= len(np.union1d(sets[a], sets[b])) > 0
+    ]
+    assert set(links) <= set(wanted)
+
+    def joined(edges):
+        group = list(components)
+        for a, b in edges:
+            group = [group[a] if g == group[b] else g for g in group]
+        return [group.index(g) for g in group]
+
+    assert joined(links) == joined(wanted)
+
+
 def brute_groups(rows):
     sets = {}
     for i, text in rows:
@@ -171,7 +192,9 @@ def brute_groups(rows):
     return {i: (len(sets[i]), group[i]) for i in sets}
 
 
-def test_near_copies_equal_brute_force(spark):
+@pytest.mark.parametrize("block", [512, 3])
+def test_near_copies_equal_brute_force(spark, monkeypatch, block):
+    monkeypatch.setattr(near_copies, "_BLOCK_TEXTS", block)
     draw = np.random.default_rng(5)
     words = [f"w{i}" for i in range(400)]
     base = [[str(x) for x in draw.choice(words, n)] for n in (8, 30, 70, 130, 300)]
