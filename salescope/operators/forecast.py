@@ -8,14 +8,18 @@ The model (per series, on ``y / max|y|`` and time scaled to [0, 1]):
   (365.25 days, order 10), weekly (7, 3), monthly (30.5, 5) and optionally
   daily (1, 4);
 * ``yhat = g (1 + s)`` (multiplicative) or ``g + s`` (additive);
-* priors ``delta ~ Laplace(0, 0.05)``, ``beta ~ Normal(0, 10)``,
+* priors ``delta ~ Laplace(0, 0.05)``, ``beta ~ Normal(0, 10)`` (narrower where
+  a series is too short to show a component, see ``seasonal_scales``),
   ``k, m ~ Normal(0, 5)``, fitted as a maximum a posteriori estimate by
   Gauss-Newton steps with the Laplace prior handled by reweighting;
-* 95% interval ``yhat +- z sqrt(sigma^2 + (2/3) S lambda^2 h^3 (1 + s)^2)``
-  in scaled units, where ``S`` is the changepoint count, ``lambda`` the mean
-  absolute changepoint delta and ``h = max(t - 1, 0)`` the distance past the
-  history (``(1 + s)^2`` is dropped in additive mode): future slope changes
-  like the past ones widen the interval.
+* 95% interval ``yhat +- z sqrt(sigma^2 (1 + p / n) + (sigma^2 L / n +
+  (2/3) S lambda^2 h^3) (1 + s)^2)`` in scaled units. ``p`` is the effective
+  number of coefficients of ``n`` observations, ``L = 12 (max(t, 1) - 1/2)^2``
+  the uncertainty of a straight line's slope, ``S`` the changepoint count,
+  ``lambda`` the mean absolute changepoint delta and ``h = max(t - 1, 0)`` the
+  distance past the history (``(1 + s)^2`` is dropped in additive mode). So the
+  interval widens with future slope changes like the past ones, and on short
+  series also with what they leave open about the coefficients.
 
 Fitting runs once per series in ``groupBy(keys).applyInPandas`` over the
 reduced series (one row per series and day), so thousands of series fit in
@@ -100,6 +104,7 @@ MODEL_FIELDS = [
     T.StructField("changepoints", T.ArrayType(T.DoubleType())),
     T.StructField("beta", T.ArrayType(T.DoubleType())),
     T.StructField("sigma", T.DoubleType()),
+    T.StructField("n_coefficients", T.DoubleType()),
     T.StructField("n_obs", T.LongType()),
     T.StructField("iterations", T.IntegerType()),
     T.StructField("converged", T.BooleanType()),
@@ -117,6 +122,20 @@ def fourier_matrix(days: np.ndarray, settings: ModelSettings) -> np.ndarray:
     return np.column_stack(cols) if cols else np.zeros((len(days), 0))
 
 
+def seasonal_scales(n: int, span: float, settings: ModelSettings) -> np.ndarray:
+    """Prior standard deviation of every seasonal coefficient.
+
+    It is ``seasonality_prior_scale`` once ``n`` observations over ``span`` days
+    cover a whole period and are 12 to a coefficient, and falls steeply below
+    that, so noise is not taken for a season.
+    """
+    scales = []
+    for _, period, order in settings.components():
+        seen = min(1.0, (span + 1.0) / period, n / (24.0 * order))
+        scales += [settings.seasonality_prior_scale * max(seen, 0.1) ** 8] * (2 * order)
+    return np.array(scales)
+
+
 def fit_series(days: np.ndarray, y: np.ndarray, settings: ModelSettings = DEFAULT_SETTINGS) -> dict | None:
     """MAP fit of one series given epoch days and values; None when it has
     fewer than two distinct days."""
@@ -150,7 +169,7 @@ def fit_series(days: np.ndarray, y: np.ndarray, settings: ModelSettings = DEFAUL
     prior = np.empty(nt + nb)
     prior[:2] = 1.0 / settings.trend_prior_scale**2
     prior[2:nt] = 1.0 / settings.changepoint_prior_scale**2
-    prior[nt:] = 1.0 / settings.seasonality_prior_scale**2
+    prior[nt:] = 1.0 / seasonal_scales(n, span, settings) ** 2
     tau = settings.changepoint_prior_scale
 
     def model(th: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -203,6 +222,7 @@ def fit_series(days: np.ndarray, y: np.ndarray, settings: ModelSettings = DEFAUL
         "changepoints": [float(v) for v in cps],
         "beta": [float(v) for v in theta[nt:]],
         "sigma": math.sqrt(sigma2),
+        "n_coefficients": dof,
         "n_obs": n,
         "iterations": it,
         "converged": converged,
@@ -215,7 +235,8 @@ def fit_models(
     """Model table: one row per series with at least two days; series with a
     null key or fewer than two days are skipped. Columns: ``*keys`` then
     ``first_ds, last_ds, t0, t_span, y_scale, trend_slope, trend_offset,
-    deltas, changepoints, beta, sigma, n_obs, iterations, converged``."""
+    deltas, changepoints, beta, sigma, n_coefficients, n_obs, iterations,
+    converged``."""
     keys = list(keys)
     clash = set(keys) & {f.name for f in MODEL_FIELDS}
     if clash:
@@ -314,6 +335,8 @@ def predict(
         *keys,
         "ds",
         "sigma",
+        "n_coefficients",
+        "n_obs",
         "y_scale",
         trend_s.alias("_g"),
         F.greatest(t - F.lit(1.0), F.lit(0.0)).alias("_h"),
@@ -324,10 +347,12 @@ def predict(
     s_total = _sum([F.col(f"_s_{name}") for name in comps])
     mult = settings.multiplicative
     yhat_s = g * (F.lit(1.0) + s_total) if mult else g + s_total
-    slope_var = F.col("_slope") * h * h * h
+    noise = F.col("sigma") * F.col("sigma")
+    line_var = noise * F.lit(12.0) * (h + F.lit(0.5)) * (h + F.lit(0.5)) / F.col("n_obs")
+    slope_var = F.col("_slope") * h * h * h + line_var
     if mult:
         slope_var = slope_var * (F.lit(1.0) + s_total) * (F.lit(1.0) + s_total)
-    half = F.lit(settings.z) * F.sqrt(F.col("sigma") * F.col("sigma") + slope_var)
+    half = F.lit(settings.z) * F.sqrt(noise * (F.lit(1.0) + F.col("n_coefficients") / F.col("n_obs")) + slope_var)
     scaled = parts.select(
         *keys, "ds", (yhat_s * scale).alias("yhat"), (half * scale).alias("_half"), (g * scale).alias("trend"),
         *[(F.col(f"_s_{n}") if mult else F.col(f"_s_{n}") * scale).alias(n) for n in comps],

@@ -111,3 +111,33 @@ def test_category_forecast_accuracy_pairs(spark):
     for r in acc.values():
         if r.MAPE is not None:
             assert r.Accuracy == pytest.approx(100 - r.MAPE)
+
+
+@pytest.mark.parametrize("n", [10, 30, 66, 200])
+def test_interval_covers_held_out_days_of_short_series(spark, n):
+    draw = np.random.default_rng(n)
+    rows = [
+        (k, START + dt.timedelta(days=i), float(100 * draw.gamma(6, 1 / 6)))
+        for k in range(40)
+        for i in range(n + 90)
+    ]
+    sales = spark.createDataFrame(rows, "k int, ds date, y double")
+    cut = START + dt.timedelta(days=n)
+    models = forecast.fit_models(sales.where(F.col("ds") < F.lit(cut)), ["k"])
+    held_out = sales.where(F.col("ds") >= F.lit(cut))
+    both = forecast.predict(models, held_out.select("k", "ds"), ["k"]).join(held_out, ["k", "ds"])
+    covered = both.agg(F.avg(F.expr("y BETWEEN yhat_lower AND yhat_upper").cast("double"))).first()[0]
+    assert 0.85 <= covered <= 0.99
+
+
+def test_monthly_forecast_stays_near_the_history():
+    draw = np.random.default_rng(2)
+    days = 19000 + (np.arange(24) * 30.44).astype(int)
+    sales = 3000 * draw.gamma(60, 1 / 60, 24)
+    model = forecast.fit_series(days, sales)
+    ahead = 19000 + (np.arange(24, 36) * 30.44).astype(int)
+    t = (ahead - model["t0"]) / model["t_span"]
+    hinges = np.maximum(t[:, None] - np.array(model["changepoints"]), 0) @ np.array(model["deltas"])
+    trend = model["trend_offset"] + model["trend_slope"] * t + hinges
+    yhat = trend * (1 + forecast.fourier_matrix(ahead, forecast.ModelSettings()) @ np.array(model["beta"])) * model["y_scale"]
+    assert np.all(np.abs(yhat / sales.mean() - 1) < 0.5)
