@@ -14,10 +14,11 @@ The model (per series, on ``y / max|y|`` and time scaled to [0, 1]):
   Gauss-Newton steps with the Laplace prior handled by reweighting;
 * 95% interval ``yhat +- z sqrt(sigma^2 (1 + p / n) + (sigma^2 L / n +
   (2/3) S lambda^2 h^3) (1 + s)^2)`` in scaled units. ``p`` is the effective
-  number of coefficients of ``n`` observations, ``L = 12 (max(t, 1) - 1/2)^2``
+  number of coefficients of ``n`` observations, ``L = 12 (t - 1/2)^2``
   the uncertainty of a straight line's slope, ``S`` the changepoint count,
   ``lambda`` the mean absolute changepoint delta and ``h = max(t - 1, 0)`` the
-  distance past the history (``(1 + s)^2`` is dropped in additive mode). So the
+  distance past the history (``(1 + s)^2`` is dropped in additive mode, and
+  ``p`` and ``L`` count as 0 inside the history). So the
   interval widens with future slope changes like the past ones, and on short
   series also with what they leave open about the coefficients.
 
@@ -348,11 +349,13 @@ def predict(
     mult = settings.multiplicative
     yhat_s = g * (F.lit(1.0) + s_total) if mult else g + s_total
     noise = F.col("sigma") * F.col("sigma")
-    line_var = noise * F.lit(12.0) * (h + F.lit(0.5)) * (h + F.lit(0.5)) / F.col("n_obs")
+    # What the fit leaves open counts past the history; inside it, the residuals already show it.
+    open_noise = F.when(h > 0, noise / F.col("n_obs")).otherwise(F.lit(0.0))
+    line_var = open_noise * F.lit(12.0) * (h + F.lit(0.5)) * (h + F.lit(0.5))
     slope_var = F.col("_slope") * h * h * h + line_var
     if mult:
         slope_var = slope_var * (F.lit(1.0) + s_total) * (F.lit(1.0) + s_total)
-    half = F.lit(settings.z) * F.sqrt(noise * (F.lit(1.0) + F.col("n_coefficients") / F.col("n_obs")) + slope_var)
+    half = F.lit(settings.z) * F.sqrt(noise + open_noise * F.col("n_coefficients") + slope_var)
     scaled = parts.select(
         *keys, "ds", (yhat_s * scale).alias("yhat"), (half * scale).alias("_half"), (g * scale).alias("trend"),
         *[(F.col(f"_s_{n}") if mult else F.col(f"_s_{n}") * scale).alias(n) for n in comps],
