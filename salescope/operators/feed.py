@@ -190,14 +190,16 @@ def validation_audit(feed: DataFrame) -> DataFrame:
 def upsert(table: DataFrame, updates: DataFrame, key: str = "transaction_id") -> DataFrame:
     """Rows of ``updates`` replace the rows of ``table`` with the same key and
     are inserted when the key is new; ``source`` tells which side supplied
-    the row. Both sides must be unique on ``key``."""
-    cols = [c for c in table.columns if c != key]
-    t = table.select(key, *[F.col(c).alias(f"_t_{c}") for c in cols])
+    the row, and rows without an update keep the ``source`` that the table has
+    for them. Both sides must be unique on ``key``."""
+    cols = [c for c in table.columns if c not in (key, "source")]
+    kept_source = F.col("source") if "source" in table.columns else F.lit("table")
+    t = table.select(key, kept_source.alias("_t_source"), *[F.col(c).alias(f"_t_{c}") for c in cols])
     u = updates.select(key, F.lit(True).alias("_hit"), *[F.col(c).alias(f"_u_{c}") for c in cols])
     merged = t.join(u, key, "full_outer")
     hit = F.coalesce(F.col("_hit"), F.lit(False))
     return merged.select(
         key,
         *[F.when(hit, F.col(f"_u_{c}")).otherwise(F.col(f"_t_{c}")).alias(c) for c in cols],
-        F.when(hit, "feed").otherwise("table").alias("source"),
+        F.when(hit, "feed").otherwise(F.col("_t_source")).alias("source"),
     )

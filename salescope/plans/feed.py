@@ -58,7 +58,7 @@ def upsert_into(spark: SparkSession, table_dir: str, updates: DataFrame, key: st
     )
     if changed.isEmpty():
         return current
-    merged = feed.upsert(current.drop("source"), updates.select(key, *cols), key)
+    merged = feed.upsert(current, updates.select(key, *cols), key)
     return write_snapshot(merged, table_dir)
 
 

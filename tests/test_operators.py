@@ -223,6 +223,9 @@ def test_upsert_then_again_is_noop(spark):
     n = current_snapshot(spark, table_dir)
     second = {r.transaction_id: (r.v, r.source) for r in upsert_into(spark, table_dir, updates).collect()}
     assert second == first and current_snapshot(spark, table_dir) == n
+    later = spark.createDataFrame([(4, "d")], "transaction_id bigint, v string")
+    third = {r.transaction_id: (r.v, r.source) for r in upsert_into(spark, table_dir, later).collect()}
+    assert third == first | {4: ("d", "feed")}
 
 
 def test_sample_customers(spark, sf001):
