@@ -1,9 +1,12 @@
 """Tell the language of texts by the nearest of several centroids per language.
 
-A text is a vector of byte trigrams of its words, hashed, weighted by TF-IDF
-and normalised. The labelled texts of a language are clustered, since one
-language has several kinds of text. A text gets the language of the centroid
-with the greatest cosine, and is rejected if that centroid is far from it.
+A text is a vector of the byte trigrams of its words, weighted by TF-IDF and
+normalised. Trigrams are told apart exactly, so texts in another script have
+nothing in common with a centroid however long they are. The labelled texts of
+a language are clustered, since one language has several kinds of text. A text
+gets the language of the centroid with the greatest cosine, and is rejected if
+that is much less than what labelled texts of its length reach that the
+centroids were not learned from.
 """
 
 from __future__ import annotations
@@ -12,15 +15,20 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescope.llm import tables, textarrays
 
 UNKNOWN = "und"
-_BITS = 12
-SIZE = 1 << _BITS
 _TEXTS_AT_ONCE = 512
+#: Part of the usual cosine that even short or mixed texts in the labelled languages reach, and others do not.
+LEAST_SHARE = 0.1
+#: One text in so many of the labelled sample shows what cosines texts reach that were not learned from.
+_MEASURED = 4
+#: Beginnings of the measured texts, in characters, which show what short texts reach.
+_CUTS = [1 << k for k in range(2, 13)]
 
 #: Lower-cased letters and bytes beyond ASCII; everything else is a space.
 _LETTERS = np.full(256, 32, dtype=np.uint8)
@@ -28,64 +36,111 @@ _LETTERS[97:123] = _LETTERS[65:91] = np.arange(97, 123)
 _LETTERS[128:] = np.arange(128, 256)
 
 
+class Trigrams(NamedTuple):
+    """The different trigrams of some texts, text by text, how often each occurs, and where each text begins
+    (one more at the end)."""
+
+    codes: np.ndarray
+    counts: np.ndarray
+    first: np.ndarray
+
+
 class Centroids(NamedTuple):
-    """``idf`` by trigram; ``vectors``: centroid x trigram, of unit length; ``names``: each one's language;
-    ``least``: cosine below which a long text is too far from every centroid."""
+    """``codes``: the trigrams of the labelled texts, rising; ``idf`` by trigram, the last for all others;
+    ``vectors``: trigram x centroid, each centroid of unit length; ``names``: each one's language; ``least``:
+    cosine below which a text is too far from every centroid, by the binary digits of its number of trigrams."""
 
+    codes: np.ndarray
     idf: np.ndarray
     vectors: np.ndarray
     names: np.ndarray
-    least: float
-
-
-def trigram_counts(texts: pa.Array):
-    """Yield ``(rows, counts)``: a text x trigram matrix for a few hundred texts at a time."""
+    least: np.ndarray
+
+
+def trigrams(chunk: textarrays.Chunk) -> Trigrams:
+    """Trigrams within one text that are not just white space."""
+    n = len(chunk.bounds) - 1
+    data = _LETTERS[chunk.data].astype(np.int64)
+    if len(data) < 3:
+        none = np.zeros(0, np.int64)
+        return Trigrams(none, none, np.zeros(n + 1, np.int64))
+    keep = (data[1:-1] != 32) | ((data[:-2] != 32) & (data[2:] != 32))
+    for edge in chunk.bounds[1:-1]:
+        keep[max(edge - 2, 0) : edge] = False
+    text = np.repeat(np.arange(n, dtype=np.int64) << 24, np.diff(chunk.bounds))[:-2]
+    found, counts = np.unique((text | data[:-2] << 16 | data[1:-1] << 8 | data[2:])[keep], return_counts=True)
+    return Trigrams(found & 0xFFFFFF, counts, np.searchsorted(found, np.arange(n + 1, dtype=np.int64) << 24))
+
+
+def _parts(texts: pa.Array):
+    """Yield ``(rows, chunk)`` for a few hundred texts at a time."""
     for at in range(0, len(texts), _TEXTS_AT_ONCE):
         for chunk in textarrays.chunks(texts[at : at + _TEXTS_AT_ONCE]):
-            n = len(chunk.bounds) - 1
-            data = _LETTERS[chunk.data].astype(np.uint32)
-            if len(data) >= 3:
-                code = data[:-2] << np.uint32(16) | data[1:-1] << np.uint32(8) | data[2:]
-                code = (code * np.uint32(0x9E3779B1)) >> np.uint32(32 - _BITS)
-                # Trigrams within one text that are not just white space.
-                keep = (data[1:-1] != 32) | ((data[:-2] != 32) & (data[2:] != 32))
-                for edge in chunk.bounds[1:-1]:
-                    keep[max(edge - 2, 0) : edge] = False
-                text = np.repeat(np.arange(n, dtype=np.int64) << _BITS, np.diff(chunk.bounds))[:-2]
-                counts = np.bincount((text + code)[keep], minlength=n << _BITS)
-            else:
-                counts = np.zeros(n << _BITS, dtype=np.int64)
-            yield slice(at + chunk.rows.start, at + chunk.rows.stop), counts.reshape(n, SIZE)
+            yield slice(at + chunk.rows.start, at + chunk.rows.stop), chunk
+
 
+def _vectors(found: Trigrams, codes: np.ndarray, idf: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """TF-IDF vectors of unit length: for every text the places of its trigrams in ``codes``, and their values.
 
-#: Different trigrams of a text from which its cosine no longer depends on its length.
-_FULL_TEXT = 300
+    Trigrams that are not in ``codes`` count for the length only.
+    """
+    place = np.searchsorted(codes, found.codes)
+    known = np.append(codes, -1)[place] == found.codes
+    values = np.sqrt(found.counts) * idf[np.where(known, place, len(codes))]
+    rows = []
+    for a, b in zip(found.first[:-1], found.first[1:]):
+        x, own = values[a:b], known[a:b]
+        rows.append((place[a:b][own], (x[own] / max(np.sqrt(x @ x), 1e-9)).astype(np.float32)))
+    return rows
 
 
-def _reach(counts: np.ndarray) -> np.ndarray:
-    """Share of a long text's cosine that a text can be expected to have: short texts meet few trigrams of a centroid."""
-    return np.sqrt(np.minimum((counts > 0).sum(axis=1) / _FULL_TEXT, 1.0))
+def _cosines(rows: list[tuple[np.ndarray, np.ndarray]], vectors: np.ndarray) -> np.ndarray:
+    """Text x centroid."""
+    return np.array([x @ vectors[place] for place, x in rows], np.float32).reshape(-1, vectors.shape[1])
 
 
-def _vectors(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
-    """TF-IDF vectors of unit length; a text without trigrams is the zero vector."""
-    x = np.sqrt(counts.astype(np.float32)) * idf
-    return x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-9)
+def _mean(rows: list[tuple[np.ndarray, np.ndarray]], size: int) -> np.ndarray:
+    """The direction of the mean of the texts, as one column."""
+    places, values = (np.concatenate(x) for x in zip(*rows))
+    total = np.bincount(places, values, size)
+    return (total / max(np.linalg.norm(total), 1e-9)).astype(np.float32)[:, None]
 
 
-def _clusters(x: np.ndarray, k: int, rounds: int = 10) -> np.ndarray:
+def _clusters(rows: list[tuple[np.ndarray, np.ndarray]], size: int, k: int, rounds: int = 10) -> np.ndarray:
     """Centroids of unit length: start far apart, then alternate assignment and mean."""
-    centres = x[:1]
-    while len(centres) < min(k, len(x)):
-        centres = np.concatenate([centres, x[[(x @ centres.T).max(axis=1).argmin()]]])
+    centres = _mean(rows[:1], size)
+    while centres.shape[1] < min(k, len(rows)):
+        farthest = int(_cosines(rows, centres).max(axis=1).argmin())
+        centres = np.concatenate([centres, _mean([rows[farthest]], size)], axis=1)
+    nearest = None
     for _ in range(rounds):
-        nearest = (x @ centres.T).argmax(axis=1)
-        means = [x[nearest == i].mean(axis=0) if (nearest == i).any() else centres[i] for i in range(len(centres))]
-        centres = np.stack(means)
-        centres /= np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-9)
+        before, nearest = nearest, _cosines(rows, centres).argmax(axis=1)
+        if before is not None and (before == nearest).all():
+            break
+        for i in set(nearest.tolist()):
+            centres[:, i : i + 1] = _mean([rows[j] for j in np.flatnonzero(nearest == i)], size)
     return centres
 
 
+def _digits(found: Trigrams) -> np.ndarray:
+    """Binary digits of every text's number of different trigrams."""
+    return np.frexp(np.diff(found.first))[1]
+
+
+def _least_cosines(digits: np.ndarray, cosines: np.ndarray, share: float) -> np.ndarray:
+    """By the binary digits of the number of trigrams: ``share`` of the median cosine, never less for longer texts."""
+    least = np.zeros(33)
+    for d in range(1, len(least)):
+        own = cosines[digits == d]
+        least[d] = max(least[d - 1], share * float(np.median(own)) if len(own) else 0.0)
+    return least
+
+
+def _joined(codes: list[bytes], counts: list[bytes]) -> Trigrams:
+    first = np.cumsum([0, *(len(c) // 4 for c in codes)])
+    return Trigrams(*(np.frombuffer(b"".join(x), np.int32).astype(np.int64) for x in (codes, counts)), first)
+
+
 def fit(
     labelled: DataFrame,
     id_column: str = "doc_id",
@@ -93,19 +148,21 @@ def fit(
     language_column: str = "lang",
     sample_rows: int = 3000,
     clusters: int = 4,
-    least_share: float = 0.25,
+    least_share: float = LEAST_SHARE,
 ) -> Centroids:
     """Learn centroids from texts with a known language.
 
     The fit uses about ``sample_rows`` texts, shared evenly among the languages
     and chosen by a hash of the id; rows without text or language are left out.
-    A long text is rejected if its cosine is below ``least_share`` of the median
-    cosine of the texts learned from, a short one below a smaller part of it.
+    A quarter of them is not learned from but measured, whole and cut short: a
+    text is rejected if its cosine is below ``least_share`` of the median of
+    measured texts with about as many trigrams.
     """
     known = labelled.where(F.col(text_column).isNotNull() & F.col(language_column).isNotNull())
     sizes = {r[0]: r[1] for r in known.groupBy(language_column).count().limit(sample_rows).collect()}
     if not sizes:
-        return Centroids(np.ones(SIZE, np.float32), np.zeros((0, SIZE), np.float32), np.array([], object), 0.0)
+        none = np.zeros(0, np.int64)
+        return Centroids(none, np.ones(1), np.zeros((0, 0), np.float32), np.array([], object), np.zeros(33))
     share = max(1, sample_rows // len(sizes))
     rank = F.pmod(F.xxhash64(F.col(id_column).cast("string"), F.lit("language sample")), F.lit(1 << 30))
     chosen = F.lit(False)
@@ -114,37 +171,60 @@ def fit(
 
     def make():
         def count(batch: pa.RecordBatch):
-            for rows, counts in trigram_counts(batch.column(1)):
-                packed = [c.tobytes() for c in np.minimum(counts, 65535).astype(np.uint16)]
-                yield {"name": batch.column(0)[rows], "counts": packed}
+            names, texts = batch.column(0), batch.column(1)
+            for cut in (0, *_CUTS):
+                for rows, chunk in _parts(pc.utf8_slice_codeunits(texts, 0, cut) if cut else texts):
+                    found = trigrams(chunk)
+                    codes, counts = (
+                        [x[a:b].astype(np.int32).tobytes() for a, b in zip(found.first[:-1], found.first[1:])]
+                        for x in (found.codes, found.counts)
+                    )
+                    part = {"name": names[rows], "measured": batch.column(2)[rows], "codes": codes, "counts": counts}
+                    if cut:
+                        at = np.flatnonzero(part["measured"].to_numpy(zero_copy_only=False))
+                        part = {k: [v[i] if isinstance(v, list) else v[i].as_py() for i in at] for k, v in part.items()}
+                    yield part | {"cut": np.full(len(part["codes"]), cut)}
 
         return count
 
-    sample = known.where(chosen).select(language_column, text_column).limit(4 * sample_rows)
-    rows = tables.map_batches(sample, make, "name string, counts binary").toArrow().to_pydict()
-    order = sorted(range(len(rows["name"])), key=lambda i: (rows["name"][i], rows["counts"][i]))
-    names = np.array([rows["name"][i] for i in order], dtype=object)
-    counts = np.array([np.frombuffer(rows["counts"][i], np.uint16) for i in order]).reshape(-1, SIZE)
-    idf = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 1
-    x = _vectors(counts, idf)
-    parts = {name: _clusters(x[names == name], clusters) for name in sorted(set(names))}
-    vectors = np.concatenate([*parts.values(), np.zeros((0, SIZE), np.float32)]).astype(np.float32)
-    owners = np.array([name for name, part in parts.items() for _ in part], dtype=object)
-    typical = float(np.median((x @ vectors.T).max(axis=1))) if len(x) else 0.0
-    return Centroids(idf, vectors, owners, least_share * typical)
+    measured = F.pmod(F.xxhash64(F.col(id_column).cast("string"), F.lit("measured")), F.lit(_MEASURED)) == 0
+    sample = known.where(chosen).select(language_column, text_column, measured).limit(4 * sample_rows)
+    schema = "name string, measured boolean, codes binary, counts binary, cut int"
+    rows = tables.map_batches(sample, make, schema).toArrow().to_pylist()
+    rows.sort(key=lambda r: (r["name"], r["codes"], r["counts"], r["cut"]))
+    # A language whose few texts would all be measured is learned from them.
+    learnable = {r["name"] for r in rows if not r["measured"]}
+    learned = [r for r in rows if not r["cut"] and not (r["measured"] and r["name"] in learnable)]
+    rest = [r for r in rows if r["measured"]]
+
+    found = _joined([r["codes"] for r in learned], [r["counts"] for r in learned])
+    codes, holders = np.unique(found.codes, return_counts=True)
+    idf = np.log((1 + len(learned)) / (1 + np.append(holders, 0))) + 1
+    x = _vectors(found, codes, idf)
+    names = [r["name"] for r in learned]
+    parts = {n: _clusters([v for v, own in zip(x, names) if own == n], len(codes), clusters) for n in sorted(set(names))}
+    vectors = np.concatenate([np.zeros((len(codes), 0), np.float32), *parts.values()], axis=1)
+    owners = np.array([name for name, part in parts.items() for _ in range(part.shape[1])], dtype=object)
+    least = np.zeros(33)
+    if rest and len(owners):
+        found = _joined([r["codes"] for r in rest], [r["counts"] for r in rest])
+        cosines = _cosines(_vectors(found, codes, idf), vectors).max(axis=1)
+        least = _least_cosines(_digits(found), cosines, least_share)
+    return Centroids(codes, idf, vectors, owners, least)
 
 
 def _recognise(model: Centroids, texts: pa.Array):
     """Yield ``(rows, centroid, cosine, has a letter, is far)`` for a few hundred texts at a time."""
-    for rows, counts in trigram_counts(texts):
-        part = texts[rows]
-        cosine = _vectors(counts, model.idf) @ model.vectors.T if len(model.names) else np.zeros((len(part), 1))
+    for rows, chunk in _parts(texts):
+        found, part = trigrams(chunk), texts[rows]
+        some = len(model.names) > 0
+        cosine = _cosines(_vectors(found, model.codes, model.idf), model.vectors) if some else np.zeros((len(part), 1))
         best, score = cosine.argmax(axis=1), np.clip(cosine.max(axis=1), 0, 1)
-        far = score < model.least * _reach(counts)
-        letter = counts.any(axis=1)
+        far = score < model.least[_digits(found)]
+        letter = np.diff(found.first) > 0
         for i in np.flatnonzero(~letter | far):
             letter[i] = any(c.isalpha() for c in part[i].as_py() or "")
-        yield rows, best, score, letter & (len(model.names) > 0), far
+        yield rows, best, score, letter & some, far
 
 
 def identify(docs: DataFrame, model: Centroids, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

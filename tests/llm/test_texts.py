@@ -114,6 +114,21 @@ def test_language_of_held_out_documents(spark, sf001):
     assert odd[1]["lang_pred"] == odd[2]["lang_pred"] == "und" and all(r["rejected"] for r in odd.values())
 
 
+def test_long_texts_in_unseen_scripts_are_rejected_and_short_known_ones_stay(spark):
+    draw = np.random.default_rng(7)
+
+    # Random letters, made up for the test: the labelled texts have most trigrams of their alphabet.
+    def text(letters, length):
+        return "".join(draw.choice(list(letters + " " * (len(letters) // 6)), length))
+
+    latin, cyrillic, han = "abcdefghijklmnopqrstuvwxyz", "абвгдежзийклмнопрстуфхцчшщъыьэюя", "".join(map(chr, range(0x4E00, 0x9FA0)))
+    labelled = spark.createDataFrame([(i, text(latin, 4000), "xx") for i in range(300)], "doc_id long, text string, lang string")
+    model = languages.fit(labelled)
+    rows = [(0, text(cyrillic, 100_000)), (1, text(han, 100_000)), *((i, text(latin, 40)) for i in range(2, 50))]
+    got = rows_of(languages.identify(texts(spark, rows), model))
+    assert {i for i, r in got.items() if r["rejected"]} == {0, 1}
+
+
 def test_packed_ids_equal_the_tokenizer_and_leave_no_gap(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     rows = [
