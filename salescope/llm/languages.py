@@ -220,11 +220,12 @@ def _recognise(model: Centroids, texts: pa.Array):
         some = len(model.names) > 0
         cosine = _cosines(_vectors(found, model.codes, model.idf), model.vectors) if some else np.zeros((len(part), 1))
         best, score = cosine.argmax(axis=1), np.clip(cosine.max(axis=1), 0, 1)
-        far = score < model.least[_digits(found)]
-        letter = np.diff(found.first) > 0
-        for i in np.flatnonzero(~letter | far):
+        data = _LETTERS[chunk.data]
+        before = np.append(0, np.cumsum((data > 32) & (data < 128)))[chunk.bounds]
+        letter = np.diff(before) > 0
+        for i in np.flatnonzero(~letter):
             letter[i] = any(c.isalpha() for c in part[i].as_py() or "")
-        yield rows, best, score, letter & some, far
+        yield rows, best, score, letter & some, score < model.least[_digits(found)]
 
 
 def identify(docs: DataFrame, model: Centroids, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

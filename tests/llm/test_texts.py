@@ -129,6 +129,14 @@ def test_long_texts_in_unseen_scripts_are_rejected_and_short_known_ones_stay(spa
     assert {i for i, r in got.items() if r["rejected"]} == {0, 1}
 
 
+def test_texts_without_a_letter_have_no_language(spark, sf001):
+    model = languages.fit(spark.read.parquet(os.path.join(sf001, "documents.parquet")))
+    signs = [chr(c) for c in (*range(0xA1, 0xAA), *range(0xAB, 0xB5), *range(0x2010, 0x2028), *range(0x2500, 0x2580))]
+    rows = [(i, f"{sign} {sign}{sign}") for i, sign in enumerate(signs)] + [(-1, "— • € 😀 " * 50)]
+    got = languages.identify(texts(spark, rows), model).collect()
+    assert {(r["lang_pred"], r["score"], r["rejected"]) for r in got} == {("und", 0.0, True)}
+
+
 def test_packed_ids_equal_the_tokenizer_and_leave_no_gap(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     rows = [
