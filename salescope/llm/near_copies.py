@@ -435,9 +435,18 @@ def near_copies(
 
 
 def drop_near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``docs`` with one text of each group of near copies: that with the smallest id. Empty texts all stay."""
-    groups = near_copies(docs, id_column, text_column)
-    return docs.join(groups.where(F.col("component_id") == F.col(id_column)).select(id_column), id_column, "left_semi")
+    """``docs`` with one row of each group of near copies: that with the smallest id. Empty texts all stay.
+
+    Of rows with the same id the first counts, and a missing id comes after all
+    others. The rows are written with their numbers, which thus stay the same
+    however often they are read.
+    """
+    row = "number of the row"
+    numbered = materialize(docs.withColumn(row, F.monotonically_increasing_id()), "numbered")
+    order = F.struct(F.col(id_column).isNull(), F.col(id_column), F.col(row).alias("row"))
+    groups = near_copies(numbered, row, text_column).join(numbered.select(row, id_column), row)
+    kept = groups.groupBy("component_id").agg(F.min(order)["row"].alias(row))
+    return numbered.join(kept.select(row), row, "left_semi").drop(row)
 
 
 def near_copies_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -232,3 +232,12 @@ def test_near_copies_equal_brute_force(spark, monkeypatch, block):
     assert got == brute_groups(rows)
     empty = near_copies.near_copies(texts(spark, rows).limit(0))
     assert empty.count() == 0
+
+
+def test_one_row_of_each_group_stays_with_repeated_and_missing_ids(spark):
+    one, two, three = (" ".join(f"{x}{i}" for i in range(40)) for x in "abc")
+    rows = [(5, one), (5, one), (None, one), (5, two), (None, three), (None, None), (7, None), (7, ""), (4, two + " more")]
+    kept = near_copies.drop_near_copies(texts(spark, rows))
+    assert kept.columns == texts(spark, rows).columns
+    got = collections.Counter((r["doc_id"], r["text"]) for r in kept.collect())
+    assert got == collections.Counter([(5, one), (4, two + " more"), (None, three), (None, None), (7, None), (7, "")])
