@@ -46,8 +46,10 @@ def test_trie_equals_plain_version(spark):
     found = prefix_trie.conversations(turns)
     empty = spark.createDataFrame([(c,) for c, t in talks.items() if not t], "conv_id long")
     found = found.unionByName(empty.withColumn("turns", F.array().cast(found.schema["turns"].dataType)))
-    nodes = {(r[0], r[1]): tuple(r)[2:] for r in prefix_trie.prefix_trie(found).collect()}
-    assert nodes == plain_trie(talks)
+    # One level after the other, some together, and all at once.
+    for at_once in (0, 100, 1 << 20):
+        nodes = {(r[0], r[1]): tuple(r)[2:] for r in prefix_trie.prefix_trie(found, turns_at_once=at_once).collect()}
+        assert nodes == plain_trie(talks)
 
 
 def test_turn_order_and_empty_conversations(spark):
