@@ -46,6 +46,8 @@ _HUB_SLICE = 1000
 #: Texts and sequences in one block; two blocks are compared at a time.
 _BLOCK_TEXTS = 512
 _BLOCK_SEQUENCES = 1 << 21
+#: Bytes of text whose words are found at once.
+_CHUNK_BYTES = 512 << 10
 #: Times that every text is compared with one likely partner before all that is still open is compared.
 HUB_ROUNDS = 1
 
@@ -72,7 +74,7 @@ def node_of(shingles: np.ndarray) -> int:
 
 def _sets(batches) -> Iterator[tuple[pa.RecordBatch, slice, list[np.ndarray]]]:
     for batch in batches:
-        for chunk in textarrays.chunks(batch.column(batch.num_columns - 1)):
+        for chunk in textarrays.chunks(batch.column(batch.num_columns - 1), _CHUNK_BYTES):
             yield batch, chunk.rows, shingle_sets(chunk)
 
 

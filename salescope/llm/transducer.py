@@ -26,13 +26,16 @@ from salescope.llm import tables, textarrays
 SPACE = "▁"
 #: Encoded words, and pairs of pieces, that a task remembers.
 _MOST_KNOWN = 1 << 18
+_CHUNK_BYTES = 512 << 10
 
 
 class Transducer(NamedTuple):
-    """``pieces``: id by text; ``beginnings``: all beginnings of pieces; ``halves``: the two ids that were
-    merged into a piece, or None for a single character; ``byte_ids``: id of each byte; ``output``: bytes of each id."""
+    """``pieces``: place in the order of merging by text; ``ids``: id by place; ``beginnings``: all beginnings of
+    pieces; ``halves``: places of the two parts that were merged into a piece, or None for a single character;
+    ``byte_ids``: id of each byte; ``output``: bytes of each id."""
 
     pieces: dict[str, int]
+    ids: list[int]
     beginnings: frozenset[str]
     halves: dict[int, tuple[int, int] | None]
     byte_ids: list[int]
@@ -40,7 +43,7 @@ class Transducer(NamedTuple):
 
 
 def _last_merge(piece: str, pieces: dict[str, int]) -> tuple[int, int] | None:
-    """The two parts that merging, lowest id first and from the left, joins last to make ``piece``; None if it never does."""
+    """The two parts that merging, earliest piece first and from the left, joins last to make ``piece``; None if it never does."""
     parts = list(piece)
     while len(parts) > 2:
         merged = [pieces.get(a + b, 1 << 30) for a, b in zip(parts, parts[1:])]
@@ -56,14 +59,17 @@ def compile_transducer(model_path: str) -> Transducer:
     model = SentencePieceProcessor(model_file=model_path)
     n = model.get_piece_size()
     special = {i for i in range(n) if model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i)}
-    texts = {model.id_to_piece(i): i for i in range(n) if i not in special}
+    # Pieces with a higher score are merged sooner.
+    ids = sorted((i for i in range(n) if i not in special), key=lambda i: (-model.get_score(i), i))
+    texts = {model.id_to_piece(i): place for place, i in enumerate(ids)}
     halves = {i: _last_merge(t, texts) if len(t) > 1 else None for t, i in texts.items()}
     pieces = {t: i for t, i in texts.items() if len(t) == 1 or halves[i]}
     byte_ids = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
     output = [b"" if i in special else model.id_to_piece(i).replace(SPACE, " ").encode() for i in range(n)]
     for b, i in enumerate(byte_ids):
         output[i] = bytes([b])
-    return Transducer(pieces, frozenset(t[:k] for t in pieces for k in range(1, len(t) + 1)), halves, byte_ids, output)
+    beginnings = frozenset(t[:k] for t in pieces for k in range(1, len(t) + 1))
+    return Transducer(pieces, ids, beginnings, halves, byte_ids, output)
 
 
 class Encoder:
@@ -128,7 +134,7 @@ class Encoder:
                 break
         ids = []
         for start, _, piece in taken:
-            ids += [piece] if piece >= 0 else [self.t.byte_ids[b] for b in text[start].encode()]
+            ids += [self.t.ids[piece]] if piece >= 0 else [self.t.byte_ids[b] for b in text[start].encode()]
         return ids
 
 
@@ -144,9 +150,12 @@ def _units(chunk: textarrays.Chunk) -> textarrays.Words:
 
 
 def encode_texts(
-    docs: DataFrame, transducer: Transducer, id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame, transducer: Transducer, id_column: str = "doc_id", text_column: str = "text", decode: bool = False
 ) -> DataFrame:
-    """``(id, ids)``: the piece ids of every text; none for a null or empty text. Repeated rows stay."""
+    """``(id, ids)``: the piece ids of every text; none for a null or empty text. Repeated rows stay.
+
+    With ``decode`` a third column, ``decoded``, has the text that the ids stand for, found in the same pass.
+    """
     if any(SPACE in t.lstrip(SPACE) or "\n" in t for t in transducer.pieces):
         raise ValueError("pieces that hold a space after a letter, or a line end, are not supported")
     sent = docs.sparkSession.sparkContext.broadcast(tuple(transducer))
@@ -157,7 +166,7 @@ def encode_texts(
         store: list[np.ndarray] = []
 
         def encode(batch: pa.RecordBatch):
-            for chunk in textarrays.chunks(batch.column(1)):
+            for chunk in textarrays.chunks(batch.column(1), _CHUNK_BYTES):
                 found = _units(chunk)
                 hashes = textarrays.span_hashes(textarrays.BYTE_CODES[chunk.data], found.starts, found.ends)
                 leading = np.zeros(len(hashes), bool)
@@ -183,16 +192,33 @@ def encode_texts(
                 after = np.concatenate([[0], np.cumsum(size)])
                 ids = flat[np.repeat(starts[which] - after[:-1], size) + np.arange(after[-1])]
                 bounds = after[found.first].astype(np.int32)
-                yield {id_column: batch.column(0)[chunk.rows], "ids": pa.ListArray.from_arrays(bounds, ids)}
+                lists = pa.ListArray.from_arrays(bounds, ids)
+                yield {
+                    id_column: batch.column(0)[chunk.rows],
+                    "ids": lists,
+                    "decoded": _decoded(lists, encoder.t.output) if decode else None,
+                }
 
         return encode
 
     id_type = docs.schema[id_column].dataType.simpleString()
-    return tables.map_batches(docs.select(id_column, text_column), make, f"`{id_column}` {id_type}, ids array<int>")
+    schema = f"`{id_column}` {id_type}, ids array<int>" + (", decoded string" if decode else "")
+    return tables.map_batches(docs.select(id_column, text_column), make, schema)
+
+
+def _decoded(lists: pa.Array, output: list[bytes]) -> pa.Array:
+    """The text of each list of ids; the space that encoding puts before a text is left out."""
+    flat, bounds = lists.flatten().to_numpy(zero_copy_only=False), np.append(0, np.cumsum(lists.value_lengths().fill_null(0)))
+    joined = (b"".join([output[i] for i in flat[a:b].tolist()]) for a, b in zip(bounds[:-1], bounds[1:]))
+    return pa.array([text[1:].decode("utf-8", "replace") for text in joined], pa.string())
 
 
 def decode_texts(encoded: DataFrame, transducer: Transducer, ids_column: str = "ids") -> DataFrame:
-    """``encoded`` with a column ``decoded``: the text that the ids stand for. Null ids give an empty text."""
+    """``encoded`` with a column ``decoded``: the text that the ids stand for. Null ids give an empty text.
+
+    It takes the place of a column of that name.
+    """
+    encoded = encoded.drop("decoded")
     sent = encoded.sparkSession.sparkContext.broadcast(tuple(transducer))
     place = encoded.columns.index(ids_column)
     schema = encoded.select("*").schema.add("decoded", "string")
@@ -200,11 +226,8 @@ def decode_texts(encoded: DataFrame, transducer: Transducer, ids_column: str = "
     def run(batches):
         output = Transducer(*sent.value).output
         for batch in batches:
-            lists = batch.column(place)
-            flat, bounds = lists.flatten().to_numpy(zero_copy_only=False), np.append(0, np.cumsum(lists.value_lengths().fill_null(0)))
-            joined = (b"".join([output[i] for i in flat[a:b].tolist()]) for a, b in zip(bounds[:-1], bounds[1:]))
-            texts = [text[1:].decode("utf-8", "replace") for text in joined]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=[*batch.schema.names, "decoded"])
+            texts = _decoded(batch.column(place), output)
+            yield pa.RecordBatch.from_arrays([*batch.columns, texts], names=[*batch.schema.names, "decoded"])
 
     return encoded.mapInArrow(run, schema)
 
@@ -212,5 +235,5 @@ def decode_texts(encoded: DataFrame, transducer: Transducer, ids_column: str = "
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Piece ids of every document, and the checksum of the text that they decode to."""
     transducer = compile_transducer(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    encoded = encode_texts(tables.read(spark, data_dir, "documents"), transducer)
-    return decode_texts(encoded, transducer).selectExpr("doc_id", "size(ids) AS n_ids", "ids", "crc32(decoded) AS decoded_crc32")
+    encoded = encode_texts(tables.read(spark, data_dir, "documents"), transducer, decode=True)
+    return encoded.selectExpr("doc_id", "size(ids) AS n_ids", "ids", "crc32(decoded) AS decoded_crc32")

@@ -171,8 +171,14 @@ def test_best_cuts_cost_no_more_than_any_other():
 def test_encoding_equals_sentencepiece_and_decodes_exactly(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     rows = [(1, "  Hello   world\n\n x 语言 ﬁ\tthere's "), (2, None), (3, ""), (4, "ab" * 3000), (5, "naïve façade — 3,14")]
+    # Made-up mixtures of white space, signs and rare characters.
+    draw, marks = np.random.default_rng(5), ["  ", " ", "a", "the", "\t", "\n", "...", "é", "漢", "😀", "0", "\u00a0", "ing", "--"]
+    rows += [(100 + i, "".join(draw.choice(marks, draw.integers(1, 30)))) for i in range(300)]
     compiled = transducer.compile_transducer(path)
-    got = rows_of(transducer.decode_texts(transducer.encode_texts(texts(spark, rows), compiled), compiled))
+    encoded = transducer.encode_texts(texts(spark, rows), compiled, decode=True)
+    both = rows_of(encoded)
+    got = rows_of(transducer.decode_texts(encoded, compiled))
+    assert got == both
     model = SentencePieceProcessor(model_file=path)
     for i, text in rows:
         assert got[i]["ids"] == model.encode(text or "") and got[i]["decoded"] == (text or "")
