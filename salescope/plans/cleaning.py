@@ -13,8 +13,7 @@ from salescope.sources.tables import read_transactions
 def transaction_etl(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Batch ETL: clean and enrich raw sales lines, write the cleaned table,
     the customer summary and the daily sales of the cleaned rows under
-    ``output_dir`` (each as a new current snapshot, so a rerun replaces the
-    earlier outputs), and return the data set summary of the cleaned rows."""
+    ``output_dir`` (a rerun replaces the earlier outputs), and return the data set summary of the cleaned rows."""
     out = output_dir or job_folder(spark, "transaction_etl")
     enriched = cleaning.load_and_clean(read_transactions(spark, data_dir))
     cleaned = write_table(enriched, f"{out}/cleaned_transactions")

@@ -3,16 +3,17 @@ audit deliveries and merge the feed into the sales table."""
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescope.operators import cleaning, feed
 from salescope.plans.sql_common import SALES_LINES_SQL
 from salescope.session import job_folder, materialize, write_table
-from salescope.sources.snapshots import read_current, write_snapshot
-from salescope.sources.tables import SALES_COLUMNS, read_feed, read_transactions
+from salescope.sources import outputs
+from salescope.sources.tables import SALES_COLUMNS, read_feed, read_transactions, table_path
+
+#: Sales ids are given out in order; so many of them share a part of the sales table.
+KEYS_PER_PART = 1_000_000
 
 
 def feed_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -41,34 +42,51 @@ def feed_validation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.validation_audit(read_feed(spark, data_dir))
 
 
-def upsert_into(spark: SparkSession, table_dir: str, updates: DataFrame, key: str = "transaction_id") -> DataFrame:
-    """Merge ``updates`` into the snapshot table at ``table_dir``: matched keys
-    updated, new keys inserted. Writes a new snapshot only when something
-    changes, so merging the same updates again is a no-op."""
-    current = read_current(spark, table_dir)
-    if current is None:
+def upsert_into(
+    spark: SparkSession, table_dir: str, updates: DataFrame, key: str = "transaction_id", keys_per_part: int = KEYS_PER_PART
+) -> DataFrame:
+    """Merge ``updates`` into the table at ``table_dir``: matched keys updated,
+    new keys inserted. Only parts of the table in which a row changes are read
+    and written again; merging the same updates again writes nothing. A merge
+    that was stopped while it put new parts in place is finished first."""
+    if not outputs.exists(spark, table_dir):
         raise ValueError(f"no table at {table_dir}")
-    cols = [c for c in current.columns if c not in (key, "source")]
-    u = updates.select(key, *[F.col(c).alias(f"_u_{c}") for c in cols])
-    same = F.lit(True)
+    outputs.finish_parts(spark, table_dir)
+    part = outputs.PART
+    current = spark.read.parquet(table_dir)
+    cols = [c for c in current.columns if c not in (key, "source", part)]
+    new = updates.select(key, *cols).withColumn(part, outputs.part_of(key, keys_per_part))
+
+    u = new.select(part, key, *[F.col(c).alias(f"_u_{c}") for c in cols])
+    same = F.col("source").eqNullSafe("feed")
     for c in cols:
         same = same & F.col(f"_u_{c}").eqNullSafe(F.col(c))
-    changed = u.join(current, key, "left").where(
-        F.col("source").isNull() | (F.col("source") != "feed") | ~same
-    )
-    if changed.isEmpty():
-        return current
-    merged = feed.upsert(current, updates.select(key, *cols), key)
-    return write_snapshot(merged, table_dir)
+    touched = [r[0] for r in u.join(current, [part, key], "left").where(~same).select(part).distinct().collect()]
+    if not touched:
+        return current.drop(part)
+    inside = F.col(part).isin(touched)
+    merged = feed.upsert(current.where(inside).drop(part), new.where(inside).drop(part), key)
+    outputs.replace_parts(merged.withColumn(part, outputs.part_of(key, keys_per_part)), table_dir)
+    return spark.read.parquet(table_dir).drop(part)
+
+
+def start_table(df: DataFrame, table_dir: str, key: str = "transaction_id", keys_per_part: int = KEYS_PER_PART) -> None:
+    """Write ``df`` as a table that ``upsert_into`` can update."""
+    parts = df.withColumn(outputs.PART, outputs.part_of(key, keys_per_part))
+    outputs.replace(df.sparkSession, table_dir, lambda folder: outputs.write_parts(parts, folder))
 
 
 def feed_upsert(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
-    """Start a sales table from the de-duplicated transactions (unless
-    ``table_dir`` already holds one) and merge the validated feed into it."""
-    table_dir = table_dir or f"{job_folder(spark, 'feed_upsert')}/{uuid.uuid4().hex}"
-    if read_current(spark, table_dir) is None:
+    """Merge the validated feed into the sales table, which is started from the
+    de-duplicated transactions if it does not exist yet. By default each version
+    of the transactions has its own table, so a second run changes nothing."""
+    if table_dir is None:
+        files = spark.read.format("binaryFile").load(table_path(data_dir, "transactions"))
+        version = files.agg(F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first()[0]
+        table_dir = f"{job_folder(spark, 'feed_upsert')}/sales{version}"
+    if not outputs.exists(spark, table_dir):
         base = cleaning.drop_duplicate_rows(read_transactions(spark, data_dir))
-        write_snapshot(base.withColumn("source", F.lit("table")), table_dir)
+        start_table(base.withColumn("source", F.lit("table")), table_dir)
     typed = feed.typed_rows(_validated(spark, data_dir))
     updates = materialize(feed.latest_restatement(typed).select(*SALES_COLUMNS), "feed_updates")
     return upsert_into(spark, table_dir, updates)

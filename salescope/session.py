@@ -47,13 +47,12 @@ def job_folder(spark: SparkSession, name: str) -> str:
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as the next snapshot of the table at ``path`` and return
-    it; later steps read it instead of recomputing. A rerun's snapshot
-    replaces the earlier one as the current table without deleting files
-    of earlier runs (see ``sources.snapshots``)."""
-    from salescope.sources.snapshots import write_snapshot
+    """Write ``df`` as the table at ``path``, in place of what an earlier run
+    wrote there, and return it; later steps read it instead of recomputing
+    (see ``sources.outputs``)."""
+    from salescope.sources.outputs import replace_table
 
-    return write_snapshot(df, path)
+    return replace_table(df, path)
 
 
 def materialize(df: DataFrame, label: str) -> DataFrame:

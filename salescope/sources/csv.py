@@ -1,20 +1,26 @@
-"""CSV exports: read sales lines with a declared schema, write any result.
+"""CSV files in and out.
 
-Every field is read as text first, the usual missing-value tokens become
-null, and the values are then cast; with ANSI mode (Spark's default) a value
-that cannot be cast fails the job instead of silently becoming null.
+Every file is read by its own header, so files whose columns stand in another
+order can lie in one folder. All fields are read as text, exactly as written;
+what stands for a missing value becomes null, and the type of each column then
+follows from its content.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from functools import reduce
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from salescope.sources.outputs import exists, replace
 from salescope.sources.tables import SALES_COLUMNS
 
 # Text read as missing in CSV exports.
-CSV_NULL_TOKENS = ("", "NA", "N/A", "n/a", "NaN", "nan", "null", "NULL", "None", "#N/A")
+CSV_NULL_TOKENS = ("", "NA", "N/A", "n/a", "null", "NULL", "NaN", "None")
 
 SALES_TYPES = {
     "transaction_id": T.LongType(),
@@ -26,38 +32,112 @@ SALES_TYPES = {
     "quantity": T.IntegerType(),
 }
 
+#: Types that a column may turn out to have, the narrowest first.
+INFERRED_TYPES = ("bigint", "double", "timestamp_ntz")
+
+# Quoted quotes are doubled; line breaks and outer spaces belong to the text.
+_FORMAT = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
+def first_existing(spark: SparkSession, candidates: Sequence[str]) -> str:
+    """The first of the paths at which there is something."""
+    for path in candidates:
+        if exists(spark, path):
+            return path
+    raise FileNotFoundError(f"none of these paths exists: {', '.join(candidates) or '(no paths given)'}")
+
+
+def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
+    """The files under ``path``, grouped by their first line."""
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("begin"), "value"
+    )
+    heads = (
+        lines.where("begin = 0")
+        .withColumn("line", F.monotonically_increasing_id())
+        .groupBy("file")
+        .agg(F.min_by("value", "line").alias("header"))
+    )
+    groups = heads.groupBy("header").agg(F.array_sort(F.collect_list("file")).alias("files")).orderBy("header").collect()
+    return [[unquote(f) for f in g["files"]] for g in groups]
+
+
+def read_csv_text(spark: SparkSession, path: str, columns: Sequence[str] | None = None, **options: str) -> DataFrame:
+    """All files under ``path`` as text columns, each file by its own header.
+
+    ``columns`` selects some by name; otherwise all files must have the same
+    columns, in any order. Malformed rows fail the read. ``options`` are options
+    of Spark's CSV reader, such as ``sep`` or ``encoding``.
+    """
+    parts = []
+    for files in _files_by_header(spark, path):
+        part = spark.read.options(**_FORMAT, multiLine="true", mode="FAILFAST", inferSchema="false").options(**options).csv(files)
+        missing = [c for c in columns or parts[0].columns if c not in part.columns] if columns or parts else []
+        if missing:
+            raise ValueError(f"no column {', '.join(missing)} in {files[0]}")
+        parts.append(part.select(*columns) if columns else part)
+    if not parts:
+        raise ValueError(f"no CSV file with a header under {path}")
+    return reduce(DataFrame.unionByName, parts)
+
 
-def read_csv_text(spark: SparkSession, path: str, columns: list[str], **options: str) -> DataFrame:
-    """The named columns of headered CSV files as text, wherever they stand in
-    the file; quoted quotes are doubled; malformed rows and missing columns
-    fail the read."""
-    reader = spark.read.options(header="true", escape='"', mode="FAILFAST", inferSchema="false")
-    return reader.options(**options).csv(path).select(*columns)
-
-
-def read_sales_csv(
-    spark: SparkSession,
-    path: str,
-    date_format: str | None = None,
-    **options: str,
-) -> DataFrame:
-    """Sales lines from CSV, typed like the Parquet table. ``date_format`` is
-    a Spark datetime pattern; by default ISO dates and timestamps parse."""
-    text = read_csv_text(spark, path, SALES_COLUMNS, **options)
-    cols = []
-    for name in SALES_COLUMNS:
-        raw = F.trim(F.col(name))
-        raw = F.when(raw.isin(*CSV_NULL_TOKENS), F.lit(None)).otherwise(raw)
-        kind = SALES_TYPES[name]
-        if isinstance(kind, T.TimestampNTZType):
-            value = F.to_timestamp_ntz(raw, F.lit(date_format)) if date_format else F.to_timestamp_ntz(raw)
-        else:
-            value = raw.cast(kind)
-        cols.append(value.alias(name))
-    return text.select(*cols)
+def missing_as_null(c: str) -> Column:
+    return F.when(~F.col(c).isin(*CSV_NULL_TOKENS), F.col(c))
+
+
+def infer_types(text: DataFrame, text_columns: Sequence[str] = ()) -> DataFrame:
+    """Give every text column the first of ``INFERRED_TYPES`` that all its values have; other columns stay text.
+
+    All columns are judged in one pass over the rows. ``text_columns`` stay text
+    whatever they hold, such as ids with leading zeros.
+    """
+    open_columns = [c for c in text.columns if c not in text_columns]
+    fits = [
+        F.coalesce(F.bool_and(F.col(c).isNull() | F.col(c).try_cast(kind).isNotNull()), F.lit(False)).alias(f"{i} {kind}")
+        for i, c in enumerate(open_columns)
+        for kind in INFERRED_TYPES
+    ]
+    found = text.agg(*fits).first().asDict() if fits else {}
+    types = {c: next((k for k in INFERRED_TYPES if found[f"{i} {k}"]), "string") for i, c in enumerate(open_columns)}
+    return text.select(*[F.col(c).cast(types.get(c, "string")).alias(c) for c in text.columns])
+
+
+def _parsed_date(c: str, date_format: str | None) -> Column:
+    """A date or time; text that is none fails the job and is named in the error."""
+    value = F.try_to_timestamp(F.col(c), F.lit(date_format)).cast("timestamp_ntz") if date_format else F.col(c).try_cast("timestamp_ntz")
+    problem = F.raise_error(F.concat(F.lit(f"column {c} has a value that is no date: "), F.col(c))).cast("timestamp_ntz")
+    return F.when(F.col(c).isNull() | value.isNotNull(), value).otherwise(problem)
+
+
+def read_sales_csv(spark: SparkSession, path: str | Sequence[str], date_format: str | None = None, **options: str) -> DataFrame:
+    """Sales lines from CSV files, typed like the Parquet table.
+
+    ``path`` is a file or folder, or several of which the first that exists is
+    read. ``date_format`` is a Spark datetime pattern; by default ISO dates and
+    times are read. Text comes back exactly as written. A date that cannot be
+    read, a missing column or numbers that are none fail with an error that names
+    them.
+    """
+    place = first_existing(spark, [path] if isinstance(path, str) else path)
+    text = read_csv_text(spark, place, SALES_COLUMNS, **options)
+    text = text.select(*[missing_as_null(c).alias(c) for c in SALES_COLUMNS])
+    as_text = [c for c, kind in SALES_TYPES.items() if isinstance(kind, T.StringType)]
+    typed = infer_types(text, [*as_text, "transaction_date"])
+    numbers = ("transaction_id", "amount", "product_id", "quantity")
+    wrong = [c for c in numbers if not isinstance(typed.schema[c].dataType, T.NumericType)]
+    if wrong:
+        raise ValueError(f"column {', '.join(wrong)} of {place} holds values that are no numbers")
+    return typed.select(
+        *[
+            (_parsed_date(c, date_format) if c == "transaction_date" else F.col(c).cast(SALES_TYPES[c])).alias(c)
+            for c in SALES_COLUMNS
+        ]
+    )
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as headered CSV part files under ``path``, a folder that
-    must not exist yet."""
-    df.write.mode("errorifexists").option("header", "true").option("escape", '"').csv(path)
+    """Write ``df`` as headered CSV files under ``path``, in place of an earlier export.
+
+    All fields are quoted, so any text reads back exactly; null is an empty field.
+    """
+    replace(df.sparkSession, path, df.write.options(**_FORMAT, quoteAll="true").csv)

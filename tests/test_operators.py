@@ -209,23 +209,72 @@ def test_feed_validation_reasons(spark):
     assert (again.lines, again.valid_lines, again.is_redelivery) == (1, 1, True)
 
 
-def test_upsert_then_again_is_noop(spark):
-    from salescope.plans.feed import upsert_into
-    from salescope.sources.snapshots import current_snapshot, write_snapshot
-
-    folder = tempfile.mkdtemp(prefix="upsert-")
-    table_dir = os.path.join(folder, "sales")
-    base = spark.createDataFrame([(1, "a"), (2, "b")], "transaction_id bigint, v string").withColumn("source", F.lit("table"))
-    write_snapshot(base, table_dir)
-    updates = spark.createDataFrame([(2, "B"), (3, "c")], "transaction_id bigint, v string")
-    first = {r.transaction_id: (r.v, r.source) for r in upsert_into(spark, table_dir, updates).collect()}
-    assert first == {1: ("a", "table"), 2: ("B", "feed"), 3: ("c", "feed")}
-    n = current_snapshot(spark, table_dir)
-    second = {r.transaction_id: (r.v, r.source) for r in upsert_into(spark, table_dir, updates).collect()}
-    assert second == first and current_snapshot(spark, table_dir) == n
-    later = spark.createDataFrame([(4, "d")], "transaction_id bigint, v string")
-    third = {r.transaction_id: (r.v, r.source) for r in upsert_into(spark, table_dir, later).collect()}
-    assert third == first | {4: ("d", "feed")}
+def files_of(folder):
+    """Every visible data file below a folder with its time of change."""
+    found = {}
+    for place, folders, names in os.walk(folder):
+        folders[:] = [f for f in folders if not f.startswith("_")]
+        found |= {os.path.join(place, n): os.stat(os.path.join(place, n)).st_mtime_ns for n in names if n.endswith(".parquet")}
+    return found
+
+
+def test_upsert_rewrites_only_touched_parts(spark, tmp_path):
+    from salescope.plans.feed import start_table, upsert_into
+
+    table = str(tmp_path / "sales")
+    base = spark.createDataFrame([(1, "a"), (2, "b"), (11, "c"), (21, None)], "transaction_id bigint, v string")
+    start_table(base.withColumn("source", F.lit("table")), table, keys_per_part=10)
+
+    def merge(*rows):
+        updates = spark.createDataFrame(rows, "transaction_id bigint, v string")
+        merged = upsert_into(spark, table, updates, keys_per_part=10).collect()
+        assert len(merged) == spark.read.parquet(table).count()
+        return {r.transaction_id: (r.v, r.source) for r in merged}, files_of(table)
+
+    before = files_of(table)
+    first, files = merge((2, "B"), (35, "c"))
+    assert first == {1: ("a", "table"), 2: ("B", "feed"), 11: ("c", "table"), 21: (None, "table"), 35: ("c", "feed")}
+    assert {f for f in before if "part=1/" in f or "part=2/" in f} == set(before) & set(files) and len(files) == 4
+    assert merge((2, "B"), (35, "c")) == (first, files)
+    later, _ = merge((21, None))
+    assert later == first | {21: (None, "feed")}
+
+
+def test_upsert_finishes_a_stopped_merge(spark, tmp_path, monkeypatch):
+    from salescope.plans.feed import start_table, upsert_into
+    from salescope.sources import outputs
+
+    table = str(tmp_path / "sales")
+    base = spark.createDataFrame([(i, "a") for i in range(40)], "transaction_id bigint, v string")
+    start_table(base.withColumn("source", F.lit("table")), table, keys_per_part=10)
+    updates = spark.createDataFrame([(i, "b") for i in range(0, 60, 5)], "transaction_id bigint, v string")
+    move, moves = outputs._move, []
+
+    def stop_in_the_middle(*args):
+        moves.append(args)
+        if len(moves) == 4:
+            raise KeyboardInterrupt
+        move(*args)
+
+    monkeypatch.setattr(outputs, "_move", stop_in_the_middle)
+    with pytest.raises(KeyboardInterrupt):
+        upsert_into(spark, table, updates, keys_per_part=10)
+    monkeypatch.setattr(outputs, "_move", move)
+    got = {r.transaction_id: r.v for r in upsert_into(spark, table, updates, keys_per_part=10).collect()}
+    assert got == {i: "b" if i % 5 == 0 else "a" for i in range(40)} | {i: "b" for i in range(40, 60, 5)}
+
+
+def test_a_rerun_replaces_the_outputs(spark, tmp_path):
+    from salescope.plans.cleaning import transaction_etl
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    for _ in range(2):
+        summary = transaction_etl(spark, folder, str(tmp_path)).first()
+        for table in ("cleaned_transactions", "customer_summary", "daily_sales"):
+            rows = spark.read.parquet(str(tmp_path / table))
+            assert "snapshot" not in rows.columns
+            sizes = {"cleaned_transactions": summary.total_transactions, "customer_summary": summary.unique_customers}
+            assert rows.count() == sizes.get(table, rows.distinct().count())
 
 
 def test_sample_customers(spark, sf001):
@@ -266,14 +315,47 @@ def test_synthetic_is_deterministic_and_shaped(spark):
     assert share["Clothing"] == pytest.approx(0.30, abs=0.02) and share["Books"] == pytest.approx(0.03, abs=0.01)
 
 
-def test_csv_columns_are_found_by_name(spark, tmp_path):
-    # Made-up sale with its columns in another order.
-    (tmp_path / "sales.csv").write_text(
-        "category,transaction_id,customer_id,transaction_date,amount,quantity,product_id\n"
-        "Home,1,CUST1,2024-01-02,9.50,2,1000\n"
-    )
-    row = csv_io.read_sales_csv(spark, str(tmp_path / "sales.csv")).first()
-    assert (row.customer_id, row.category, row.product_id, row.quantity) == ("CUST1", "Home", 1000, 2)
+# Made-up sales for files with their columns in any order.
+SALE = {"transaction_id": "1", "customer_id": " 007", "transaction_date": "2024-01-02", "amount": "9", "category": "Home, \\ ""x""",
+        "product_id": "1000", "quantity": "2"}
+
+
+def sales_file(path, columns, **values):
+    sale = SALE | values
+    quoted = ['"' + sale[c].replace('"', '""') + '"' for c in columns]
+    path.write_text(",".join(columns) + "\n" + ",".join(quoted) + "\n")
+
+
+def test_every_csv_file_is_read_by_its_own_header(spark, tmp_path):
+    names = list(SALE)
+    (tmp_path / "in put").mkdir()
+    sales_file(tmp_path / "in put" / "a.csv", names)
+    sales_file(tmp_path / "in put" / "b.csv", names[::-1], transaction_id="2", category="x\r\ny\rz \n")
+    sales_file(tmp_path / "in put" / "c.csv", [*names[3:], *names[:3]], transaction_id="3", amount="NaN", category="N/A", quantity="")
+    found = csv_io.read_sales_csv(spark, [str(tmp_path / "none"), str(tmp_path / "in put")])
+    assert [t for _, t in found.dtypes] == ["bigint", "string", "timestamp_ntz", "double", "string", "bigint", "int"]
+    day = dt.datetime(2024, 1, 2)
+    assert sorted(map(tuple, found.collect())) == [
+        (1, " 007", day, 9.0, SALE["category"], 1000, 2),
+        (2, " 007", day, 9.0, "x\r\ny\rz \n", 1000, 2),
+        (3, " 007", day, None, None, 1000, None),
+    ]
+
+
+def test_csv_errors_say_what_is_wrong(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="missing.csv"):
+        csv_io.read_sales_csv(spark, [str(tmp_path / "missing.csv")])
+    sales_file(tmp_path / "date.csv", list(SALE), transaction_date="2024-02-30")
+    with pytest.raises(Exception, match="no date: 2024-02-30"):
+        csv_io.read_sales_csv(spark, str(tmp_path / "date.csv")).collect()
+    sales_file(tmp_path / "number.csv", list(SALE), quantity="two")
+    with pytest.raises(ValueError, match="quantity"):
+        csv_io.read_sales_csv(spark, str(tmp_path / "number.csv"))
+    sales_file(tmp_path / "column.csv", list(SALE)[1:])
+    with pytest.raises(ValueError, match="transaction_id"):
+        csv_io.read_sales_csv(spark, str(tmp_path / "column.csv"))
+    sales_file(tmp_path / "day.csv", list(SALE), transaction_date="31/12/2024")
+    assert csv_io.read_sales_csv(spark, str(tmp_path / "day.csv"), "dd/MM/yyyy").first().transaction_date == dt.datetime(2024, 12, 31)
 
 
 def test_an_empty_series_has_no_future_dates(spark):

@@ -7,7 +7,7 @@ import os
 import pytest
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
-MODULES = ["cleaning", "reports", "rfm", "series", "demand_plans", "feed"]
+MODULES = ["cleaning", "reports", "rfm", "series", "demand_plans", "feed", "stock", "customers"]
 
 
 def _jobs():
