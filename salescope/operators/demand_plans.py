@@ -96,6 +96,7 @@ def plan_actual_pairs(plans: DataFrame, actuals: DataFrame) -> DataFrame:
         "category",
         "ds",
         "issued_at",
+        "plan_id",
         F.datediff(F.col("ds"), F.to_date("issued_at")).cast(T.IntegerType()).alias("horizon"),
         *PLAN_VALUES,
         "y",

@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from salescope.session import materialize
+
 
 def forecast_accuracy(
     pairs: DataFrame,
@@ -73,6 +75,73 @@ def _as_of(
     )
 
 
+#: Ranges of error values in which the pairs of a window are counted before its median is looked up.
+_RANGES = 32
+
+
+def _trailing_medians(errors: DataFrame, windows: DataFrame, keys: list[str], latest: list[Column]) -> DataFrame:
+    """``(*keys, _h, mdape)``: the median of ``_mape`` in each window.
+
+    A window ``(_h, _j, _t)`` holds all pairs of the horizons after ``_j`` up to
+    ``_h`` and the first ``_t`` pairs of ``_j`` in the order ``latest``.
+
+    Windows overlap, so their pairs are not copied but counted by ranges of
+    values: what whole horizons hold follows from running counts. That tells in
+    which range the median lies, and only the pairs of that range are sorted.
+    """
+    first = Window.partitionBy(*keys, "_h").orderBy(*latest, "_mape")
+    pairs = errors.select(*keys, F.col("_h").alias("_g"), "_mape", F.row_number().over(first).alias("_q"))
+    pairs = pairs.where(F.col("_mape").isNotNull())
+    probs = [i / _RANGES for i in range(1, _RANGES)]
+    bounds = pairs.groupBy(*keys).agg(F.percentile_approx("_mape", probs, 4 * _RANGES).alias("_bounds"))
+    pairs = pairs.join(bounds, keys) if keys else pairs.crossJoin(F.broadcast(bounds))
+    in_range = F.size(F.filter("_bounds", lambda b: b < F.col("_mape")))
+    pairs = materialize(pairs.withColumn("_b", in_range).drop("_bounds"), "backtest_errors")
+
+    counts = [F.count_if(F.col("_b") == i).alias(f"_n{i}") for i in range(_RANGES)]
+    running = Window.partitionBy(*keys).orderBy("_g").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    horizons = windows.select(*keys, F.col("_h").alias("_g")).union(windows.select(*keys, "_j")).distinct()
+    so_far = pairs.groupBy(*keys, "_g").agg(*counts).join(horizons, [*keys, "_g"], "full")
+    so_far = so_far.select(*keys, "_g", *[F.coalesce(F.sum(f"_n{i}").over(running), F.lit(0)).alias(f"_n{i}") for i in range(_RANGES)])
+
+    partial = (
+        windows.join(pairs.withColumnRenamed("_g", "_j"), [*keys, "_j"])
+        .where(F.col("_q") <= F.col("_t"))
+        .groupBy(*keys, "_h")
+        .agg(*[c.alias(f"_p{i}") for i, c in enumerate(counts)])
+    )
+    upper = so_far.select(*keys, F.col("_g").alias("_h"), *[F.col(f"_n{i}").alias(f"_u{i}") for i in range(_RANGES)])
+    lower = so_far.withColumnRenamed("_g", "_j")
+    both = windows.join(upper, [*keys, "_h"]).join(lower, [*keys, "_j"]).join(partial, [*keys, "_h"], "left")
+    inside = [F.col(f"_u{i}") - F.col(f"_n{i}") + F.coalesce(f"_p{i}", F.lit(0)) for i in range(_RANGES)]
+    both = both.select(*keys, "_h", "_j", "_t", F.array(*inside).alias("_inside")).withColumn(
+        "_n", F.aggregate("_inside", F.lit(0).cast("long"), lambda total, n: total + n)
+    )
+
+    # The two middle places (the same one twice for an odd number), each with the range that it falls in.
+    places = both.where("_n > 0").select(
+        "*", F.posexplode(F.array(F.floor((F.col("_n") - 1) / 2), F.floor(F.col("_n") / 2))).alias("_side", "_place")
+    )
+    start = F.struct(F.lit(0).alias("_b"), F.col("_place").alias("_left"), F.lit(False).alias("_found"))
+    found = F.aggregate(
+        "_inside",
+        start,
+        lambda at, n: F.when(at["_found"] | (at["_left"] < n), F.struct(at["_b"].alias("_b"), at["_left"].alias("_left"), F.lit(True).alias("_found")))
+        .otherwise(F.struct((at["_b"] + 1).alias("_b"), (at["_left"] - n).alias("_left"), F.lit(False).alias("_found"))),
+    )
+    places = places.withColumn("_at", found).select(*keys, "_h", "_j", "_t", "_side", F.col("_at._b").alias("_b"), F.col("_at._left").alias("_left"))
+    own = (F.col("_g") > F.col("_j")) & (F.col("_g") <= F.col("_h")) | (F.col("_g") == F.col("_j")) & (F.col("_q") <= F.col("_t"))
+    by_value = Window.partitionBy(*keys, "_h", "_side").orderBy("_mape")
+    return (
+        places.join(pairs, [*keys, "_b"])
+        .where(own)
+        .withColumn("_r", F.row_number().over(by_value))
+        .where(F.col("_r") == F.col("_left") + 1)
+        .groupBy(*keys, "_h")
+        .agg(F.avg("_mape").alias("mdape"))
+    )
+
+
 def horizon_metrics(
     pairs: DataFrame,
     keys: Sequence[str] = (),
@@ -82,6 +151,7 @@ def horizon_metrics(
     lower: str = "yhat_lower",
     upper: str = "yhat_upper",
     window_frac: float = 0.1,
+    latest: Sequence[str] = (),
 ) -> DataFrame:
     """Error metrics by forecast horizon, smoothed over the trailing
     ``w = max(1, floor(window_frac * pairs))`` pairs of each series.
@@ -90,10 +160,9 @@ def horizon_metrics(
     each while fewer than w are taken; the horizon that would exceed w adds
     its mean error once per remaining slot; the total is divided by w.
     Horizons with fewer than w pairs up to them are absent. ``mdape`` is the
-    median absolute percentage error over the pairs of h and, while fewer
-    than w, all pairs of the next earlier horizons. Everything runs as
-    windows and equi-joins partitioned by series; no pairs of horizons are
-    formed.
+    median absolute percentage error over all pairs of h and, while fewer
+    than w, single pairs of the next earlier horizons until there are w. Of a
+    horizon the pairs that are greatest by the columns ``latest`` come first.
 
     Output: ``*keys, horizon, mse, rmse, mae, mape, mdape, smape, coverage``.
     """
@@ -101,7 +170,7 @@ def horizon_metrics(
     a, p = F.col(actual), F.col(predicted)
     errs = _pair_errors(a, p, F.col(lower), F.col(upper))
     base = pairs.where(a.isNotNull() & p.isNotNull()).select(
-        *keys, F.col(horizon).cast(T.IntegerType()).alias("_h"), *[e.alias(f"_{m}") for m, e in errs.items()]
+        *keys, F.col(horizon).cast(T.IntegerType()).alias("_h"), *latest, *[e.alias(f"_{m}") for m, e in errs.items()]
     )
     per_h = base.groupBy(*keys, "_h").agg(
         F.count(F.lit(1)).alias("_cnt"), *[F.sum(f"_{m}").alias(f"_s_{m}") for m in METRIC_ERRORS]
@@ -146,24 +215,10 @@ def horizon_metrics(
         ],
     )
 
-    # mdape: pairs of horizons j*(h)..h. A pair at horizon q serves every h
-    # from q up to the last h whose j* <= q (j* never decreases with h).
-    valid_h = smoothed.select(*keys, "_h", "_j")
-    hmax = _as_of(
-        cum.select(*keys, F.col("_h").alias("_val"), F.col("_h").alias("_pid")),
-        valid_h.select(*keys, F.col("_j").alias("_val"), F.col("_h").alias("_pay")),
-        keys,
-        "_hmax",
-    ).withColumnRenamed("_pid", "_q")
-    spread = hmax.where(F.col("_hmax") >= F.col("_q")).select(
-        *keys, "_q", F.explode(F.sequence(F.col("_q"), F.col("_hmax"))).alias("_h")
-    ).join(valid_h.select(*keys, "_h"), keys + ["_h"])
-    mdape = (
-        base.select(*keys, F.col("_h").alias("_q"), "_mape")
-        .join(spread, keys + ["_q"])
-        .groupBy(*keys, "_h")
-        .agg(F.median("_mape").alias("mdape"))
+    windows = joined.select(
+        *keys, "_h", "_j", F.when(F.col("_j") == F.col("_h"), F.col("_cnt")).otherwise(slots).alias("_t")
     )
+    mdape = _trailing_medians(base, windows, keys, [F.desc(c) for c in latest])
     return smoothed.join(mdape, keys + ["_h"], "left").select(
         *keys,
         F.col("_h").alias("horizon"),

@@ -61,7 +61,7 @@ def plan_forecast_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def plan_backtest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Error of every plan version by horizon, each issue acting as a cutoff."""
     pairs = dp.plan_actual_pairs(read_demand_plans(spark, data_dir), _actuals(spark, data_dir))
-    return evaluation.horizon_metrics(pairs, keys=["category"])
+    return evaluation.horizon_metrics(pairs, keys=["category"], latest=["issued_at", "plan_id"])
 
 
 # ---- reference SQL -------------------------------------------------------
@@ -138,16 +138,17 @@ def _smoothed(m: str) -> str:
 
 PLAN_BACKTEST_METRICS_SQL = f"""
 WITH a AS ({CATEGORY_DAILY_SERIES_SQL}),
-pl AS (SELECT category, ds, issued_at,
+pl AS (SELECT category, ds, issued_at, plan_id,
               CASE WHEN isnan(yhat) THEN NULL ELSE yhat END AS yhat,
               CASE WHEN isnan(yhat_lower) THEN NULL ELSE yhat_lower END AS yhat_lower,
               CASE WHEN isnan(yhat_upper) THEN NULL ELSE yhat_upper END AS yhat_upper FROM demand_plans),
-p AS (SELECT pl.category, (pl.ds - pl.issued_at::DATE)::INTEGER AS horizon,
+p AS (SELECT pl.category, (pl.ds - pl.issued_at::DATE)::INTEGER AS horizon, issued_at, plan_id,
              (a.y - pl.yhat) * (a.y - pl.yhat) AS mse, abs(a.y - pl.yhat) AS mae,
              abs(a.y - pl.yhat) / abs(a.y) AS mape,
              2.0::DOUBLE * abs(a.y - pl.yhat) / (abs(a.y) + abs(pl.yhat)) AS smape,
              CASE WHEN pl.yhat_lower <= a.y AND a.y <= pl.yhat_upper THEN 1.0 ELSE 0.0 END::DOUBLE AS coverage
       FROM pl JOIN a ON pl.category = a.category AND pl.ds = a.ds WHERE pl.yhat IS NOT NULL),
+o AS (SELECT *, row_number() OVER (PARTITION BY category ORDER BY horizon, issued_at, plan_id) AS place FROM p),
 h AS (SELECT category, horizon, count(*) AS cnt, {', '.join(f'sum({m}) AS s_{m}' for m in _ERRS)}
       FROM p GROUP BY category, horizon),
 c AS (SELECT *, sum(cnt) OVER w AS c, sum(cnt) OVER w - cnt AS c_prev,
@@ -162,8 +163,8 @@ SELECT hj.category, hj.horizon,
        sqrt({_smoothed('mse')}) AS rmse,
        {_smoothed('mae')} AS mae,
        {_smoothed('mape')} AS mape,
-       (SELECT median(p.mape) FROM p WHERE p.category = hj.category
-          AND p.horizon BETWEEN hj.jstar AND hj.horizon) AS mdape,
+       (SELECT median(o.mape) FROM o WHERE o.category = hj.category AND o.place <= hj.c
+          AND o.place > hj.c - greatest(hj.w, hj.cnt)) AS mdape,
        {_smoothed('smape')} AS smape,
        {_smoothed('coverage')} AS coverage
 FROM hj JOIN c j ON j.category = hj.category AND j.horizon = hj.jstar

@@ -132,4 +132,4 @@ def forecast_backtest(
     tests = series.backtest_folds(daily, horizon, period, initial).select("cutoff", "ds", "y")
     pred = forecast.predict(models, tests.select("cutoff", "ds"), keys=["cutoff"])
     pairs = pred.join(tests, ["cutoff", "ds"]).withColumn("horizon", F.datediff("ds", "cutoff"))
-    return evaluation.horizon_metrics(pairs)
+    return evaluation.horizon_metrics(pairs, latest=["cutoff"])

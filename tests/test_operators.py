@@ -122,8 +122,9 @@ def _brute_horizon_metrics(pairs):
         apes = []
         for j in range(i, -1, -1):
             errs = [err(*t) for t in by_h[hs[j]]]
-            if len(apes) < w:
-                apes += [e["mape"] for e in errs]
+            # The pairs issued last come last in the list of a horizon.
+            missing = len(errs) if j == i else max(0, w - len(apes))
+            apes += [e["mape"] for e in errs[::-1]][:missing]
             if taken + len(errs) <= w:
                 for e in errs:
                     for m in total:
@@ -147,16 +148,16 @@ def test_horizon_metrics_match_brute_force(spark):
     rng = random.Random(11)
     rows = []
     for key in ("A", "B"):
-        for _ in range(rng.randint(40, 90)):
-            h = rng.choice([0, 1, 2, 3, 5, 8, 13, 21])
+        for issue in range({"A": 45, "B": 900}[key]):
+            h = rng.choice([0, 1, 2, 3, 5, 8, 13, 21] + list(range(30, 60)) * (key == "B"))
             a = rng.uniform(50, 150)
             p = a + rng.gauss(0, 20)
             lo, hi = (p - 30, p + 30) if rng.random() > 0.1 else (None, None)
-            rows.append((key, h, a, p, lo, hi))
-    df = spark.createDataFrame(rows, "k string, horizon int, y double, yhat double, yhat_lower double, yhat_upper double")
-    got = {(r.k, r.horizon): r for r in evaluation.horizon_metrics(df, keys=["k"]).collect()}
+            rows.append((key, h, a, p, lo, hi, issue))
+    df = spark.createDataFrame(rows, "k string, horizon int, y double, yhat double, yhat_lower double, yhat_upper double, issue int")
+    got = {(r.k, r.horizon): r for r in evaluation.horizon_metrics(df.repartition(5), keys=["k"], latest=["issue"]).collect()}
     for key in ("A", "B"):
-        want = _brute_horizon_metrics([(h, a, p, lo, hi) for k, h, a, p, lo, hi in rows if k == key])
+        want = _brute_horizon_metrics([(h, a, p, lo, hi) for k, h, a, p, lo, hi, _ in rows if k == key])
         assert {h for k, h in got if k == key} == set(want)
         for h, res in want.items():
             for m, v in res.items():
