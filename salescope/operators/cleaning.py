@@ -132,20 +132,16 @@ def cleaning_audit(
     complete = F.lit(True)
     for c in required:
         complete = complete & F.col(c).isNotNull()
-    inputs = df.agg(F.count(F.lit(1)).alias("input_rows"))
-    dedup = drop_duplicate_rows(df).agg(
-        F.count(F.lit(1)).alias("_distinct_rows"),
-        F.sum(F.when(~complete, _null_cells(cols)).otherwise(0)).alias("_cells_removed"),
-    )
-    final = clean_transactions(df, required, amount, factor).agg(
-        F.count(F.lit(1)).alias("final_rows")
-    )
-    return inputs.crossJoin(dedup).crossJoin(final).select(
-        "input_rows",
-        (F.col("input_rows") - F.col("_distinct_rows")).alias("duplicates_removed"),
-        F.coalesce(F.col("_cells_removed"), F.lit(0)).cast(T.LongType()).alias("missing_cells_removed"),
-        "final_rows",
+    # Distinct rows with their number of copies tell all four figures.
+    distinct = materialize(df.groupBy(*cols).agg(F.count("*").alias("_copies")), "distinct_rows")
+    rows = distinct.agg(
+        F.coalesce(F.sum("_copies"), F.lit(0)).alias("input_rows"),
+        F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).alias("duplicates_removed"),
+        F.coalesce(F.sum(F.when(~complete, _null_cells(cols))), F.lit(0)).alias("missing_cells_removed"),
     )
+    kept = positive_amounts(drop_missing_required(distinct.drop("_copies"), required), amount)
+    final = iqr_outlier_filter(kept, amount, factor).agg(F.count("*").alias("final_rows"))
+    return rows.crossJoin(final)
 
 
 def temporal_features(df: DataFrame, date_col: str = "transaction_date") -> DataFrame:

@@ -5,13 +5,12 @@ in a single task. Here exact ranks are computed as a distributed job instead:
 
 1. count rows per distinct value (map-side combined, so a value holding a
    third of all rows is still one row after the first stage);
-2. cut the distinct values into ``buckets`` ranges at approximate quantiles
-   of the distinct values (a small sketch, used only to balance the work);
+2. deal the distinct values into buckets by ranges;
 3. a running count inside each bucket plus the counts of all lower buckets
    gives, for every distinct value, how many rows lie below it.
 
-The sketch never affects the result: ranks and quantiles are exact whatever
-the bucket bounds are, and the plan is the same for every size of input.
+Ranks and quantiles are exact wherever the ranges begin, and the plan is the
+same for every size of input.
 """
 
 from __future__ import annotations
@@ -26,13 +25,6 @@ from pyspark.sql import types as T
 from salescope.session import materialize
 
 
-def _by_join(left: DataFrame, right_one_per_group: DataFrame, by: list[str]) -> DataFrame:
-    if by:
-        return left.join(right_one_per_group, by)
-    # A single group: the right side is exactly one row.
-    return left.crossJoin(F.broadcast(right_one_per_group))
-
-
 def value_counts(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
     """``(*by, _v, _cnt)``: rows per group and distinct non-null value,
     combined map-side."""
@@ -41,19 +33,31 @@ def value_counts(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame
     return vals.groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("_cnt"))
 
 
-def ranks_from_counts(counts: DataFrame, value: str, by: Sequence[str], buckets: int) -> DataFrame:
-    """``value_ranks`` from a ``value_counts`` table."""
+def value_ranks(
+    df: DataFrame,
+    value: str,
+    by: Sequence[str] = (),
+    buckets: int | None = None,
+) -> DataFrame:
+    """One row per group and distinct non-null value.
+
+    Columns: ``*by``, ``value`` (as stored), ``cnt`` (rows with this value),
+    ``below`` (rows of the group with a smaller value) and ``n`` (non-null
+    rows of the group).
+
+    The distinct-value counts are written once to the shared folder (one
+    pass over the input), dealt by ranges into as many ``buckets`` as there are
+    shuffle partitions unless a number is given.
+    """
     by = list(by)
-    running = Window.unboundedPreceding, Window.currentRow
-    buckets = max(buckets, 2)
-    probs = [i / buckets for i in range(1, buckets)]
-    bounds = counts.groupBy(*by).agg(F.percentile_approx("_v", probs, 4 * buckets).alias("_bounds"))
-    bucket = F.coalesce(F.size(F.filter("_bounds", lambda b: b < F.col("_v"))), F.lit(0))
-    bucketed = _by_join(counts, bounds, by).select(*by, "_v", "_cnt", bucket.alias("_bucket"))
-
-    in_bucket = Window.partitionBy(*by, "_bucket").orderBy("_v").rowsBetween(*running)
-    within = bucketed.withColumn("_run", F.sum("_cnt").over(in_bucket))
-    totals = bucketed.groupBy(*by, "_bucket").agg(F.sum("_cnt").alias("_btot"))
+    order = [*by, "_v"]
+    counts = value_counts(df, value, by)
+    ranged = counts.repartitionByRange(buckets, *order) if buckets else counts.repartitionByRange(*order)
+    counts = materialize(ranged.withColumn("_bucket", F.spark_partition_id()), "value_counts")
+
+    in_bucket = Window.partitionBy(*by, "_bucket").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    within = counts.withColumn("_run", F.sum("_cnt").over(in_bucket))
+    totals = counts.groupBy(*by, "_bucket").agg(F.sum("_cnt").alias("_btot"))
     lower = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         *by,
@@ -70,28 +74,6 @@ def ranks_from_counts(counts: DataFrame, value: str, by: Sequence[str], buckets:
     )
 
 
-def value_ranks(
-    df: DataFrame,
-    value: str,
-    by: Sequence[str] = (),
-    buckets: int | None = None,
-) -> DataFrame:
-    """One row per group and distinct non-null value.
-
-    Columns: ``*by``, ``value`` (as stored), ``cnt`` (rows with this value),
-    ``below`` (rows of the group with a smaller value) and ``n`` (non-null
-    rows of the group).
-
-    The distinct-value counts are written once to the shared folder (one
-    pass over the input). There are as many ``buckets`` as shuffle partitions
-    unless a number is given.
-    """
-    counts = materialize(value_counts(df, value, by), "value_counts")
-    if buckets is None:
-        buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return ranks_from_counts(counts, value, by, buckets)
-
-
 def average_rank_pct() -> Column:
     """Average rank over ``n`` of a ``value_ranks`` row: ties share the mean rank,
     so values 1, 2, 2, 3 give 0.25, 0.625, 0.625, 1.0."""

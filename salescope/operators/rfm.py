@@ -29,6 +29,7 @@ from salescope.operators.quantiles import (
     exact_quantiles,
     value_ranks,
 )
+from salescope.session import materialize
 
 # Accepted input column names, first match wins (exact, case-sensitive).
 CUSTOMER_COLUMNS = ("customer_id", "CustomerID")
@@ -104,13 +105,14 @@ def rfm_metrics(df: DataFrame) -> DataFrame:
         if "transaction_id" in r.columns
         else F.count(F.lit(1))
     )
-    # One aggregation serves both the customers and the table's latest date:
-    # the null-customer group carries the dates of rows without a customer.
+    # One pass serves both the customers and the table's latest date: the
+    # null-customer group carries the dates of rows without a customer.
     per_group = r.groupBy("customer_id").agg(
         F.max("transaction_date").alias("_last"),
         frequency.alias("frequency"),
         F.coalesce(money_sum("amount"), F.lit(0.0)).alias("monetary"),
     )
+    per_group = materialize(per_group, "customers")
     latest = per_group.agg(F.max("_last").alias("_latest"))
     return (
         per_group.where(F.col("customer_id").isNotNull())
@@ -222,19 +224,20 @@ def rfm_rank_scores(rfm: DataFrame) -> DataFrame:
 
     Output: ``customer_id, r_score, f_score, m_score, rfm_score, rfm_segment``.
     """
-    long = _long_metrics(rfm)
-    ranks = value_ranks(long, "value", by=["metric"]).select(
-        "metric", "value", average_rank_pct().alias("p")
-    )
-    p = long.join(ranks, ["metric", "value"], "left").groupBy("customer_id").agg(
-        *[F.max(F.when(F.col("metric") == m, F.col("p"))).alias(f"{m[0]}_p") for m in METRICS]
-    )
-    cut = [F.lit(x) for x in QUINTILE_PROBS]
-    scored = p.select(
+    ranks = value_ranks(_long_metrics(rfm), "value", by=["metric"]).withColumn("p", average_rank_pct())
+    # A greater value has a greater rank, so every bound of p is a bound of the value.
+    low = [F.max(F.when((F.col("metric") == "recency") & (F.col("p") <= p), F.col("value"))) for p in QUINTILE_PROBS]
+    high = [
+        F.min(F.when((F.col("metric") == m) & (F.col("p") >= p), F.col("value")))
+        for m in ("frequency", "monetary")
+        for p in QUINTILE_PROBS
+    ]
+    cuts = [F.lit(v).cast(T.DoubleType()) for v in ranks.agg(*low, *high).first()]
+    scored = rfm.select(
         "customer_id",
-        _score_low_is_better(F.col("r_p"), cut).cast(T.IntegerType()).alias("r_score"),
-        _score_high_is_better(F.col("f_p"), cut).cast(T.IntegerType()).alias("f_score"),
-        _score_high_is_better(F.col("m_p"), cut).cast(T.IntegerType()).alias("m_score"),
+        _score_low_is_better(F.col("recency"), cuts[:4]).cast(T.IntegerType()).alias("r_score"),
+        _score_high_is_better(F.col("frequency"), cuts[4:8]).cast(T.IntegerType()).alias("f_score"),
+        _score_high_is_better(F.col("monetary"), cuts[8:]).cast(T.IntegerType()).alias("m_score"),
     )
     return _with_codes(scored)
 

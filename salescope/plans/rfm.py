@@ -8,18 +8,11 @@ from salescope.operators import cleaning, reports, rfm
 from salescope.plans.cleaning import CLEANED_LINES_SQL
 from salescope.plans.reports import CUSTOMER_SUMMARY_SQL
 from salescope.plans.sql_common import SALES_LINES_SQL, money_total
-from salescope.session import materialize
 from salescope.sources.tables import read_invoice_lines, read_transactions
 
 
-def _metrics(tx: DataFrame) -> DataFrame:
-    # The per-customer table is read several times by the cut computation;
-    # materializing computes it once and cuts the lineage.
-    return materialize(rfm.rfm_metrics(tx), "rfm_metrics")
-
-
 def _segment(tx: DataFrame) -> DataFrame:
-    return rfm.segment_customers(rfm.rfm_scores(_metrics(tx)))
+    return rfm.segment_customers(rfm.rfm_scores(rfm.rfm_metrics(tx)))
 
 
 def _segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,18 +32,18 @@ def rfm_metrics_rowcount(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quintile scores, total score and R-F code per customer."""
-    return rfm.rfm_scores(_metrics(read_transactions(spark, data_dir)))
+    return rfm.rfm_scores(rfm.rfm_metrics(read_transactions(spark, data_dir)))
 
 
 def approx_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quintile scores from sketched cuts (rank error at most 0.1% of
     customers), for customer counts too large for exact cuts."""
-    return rfm.rfm_scores(_metrics(read_transactions(spark, data_dir)), method="approx")
+    return rfm.rfm_scores(rfm.rfm_metrics(read_transactions(spark, data_dir)), method="approx")
 
 
 def rfm_rank_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores from each metric's average percentile rank."""
-    return rfm.rfm_rank_scores(_metrics(read_transactions(spark, data_dir)))
+    return rfm.rfm_rank_scores(rfm.rfm_metrics(read_transactions(spark, data_dir)))
 
 
 def rfm_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:

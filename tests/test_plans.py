@@ -44,3 +44,22 @@ def test_series_windows_are_on_reduced_rows(spark):
     window_part = plan[plan.index("Window"):]
     # the window's input is the per-category daily aggregate, partitioned by category
     assert "HashAggregate" in window_part and "category" in plan.split("Window", 1)[1].split("\n", 1)[0]
+
+
+@pytest.mark.parametrize("name", ["cleaning.cleaning_audit", "rfm.rfm_metrics", "rfm.rfm_metrics_rowcount"])
+def test_sales_are_read_once(spark, monkeypatch, name):
+    """All plans that a job runs, those of tables written on the way included, scan the sales lines once."""
+    from pyspark.sql import DataFrameWriter
+
+    module, job = name.split(".")
+    plans, write = [], DataFrameWriter.parquet
+
+    def parquet(self, *args, **kwargs):
+        plans.append(self._df._jdf.queryExecution().executedPlan().toString())
+        return write(self, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", parquet)
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    df = getattr(importlib.import_module(f"salescope.plans.{module}"), job)(spark, folder)
+    plans.append(df._jdf.queryExecution().executedPlan().toString())
+    assert sum(line.count("transactions.parquet") for plan in plans for line in plan.splitlines() if "FileScan" in line) == 1
