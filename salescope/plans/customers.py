@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salescope.operators import baskets, refunds, retention
+from salescope.operators import baskets, refunds, repeat_purchase, retention
 from salescope.plans.sql_common import SALES_LINES_SQL
+from salescope.session import job_folder, write_table
+from salescope.sources import outputs
 from salescope.sources.tables import read_invoice_lines, read_transactions
 
 
@@ -24,6 +26,18 @@ def customer_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.retention_cohorts(read_transactions(spark, data_dir))
 
 
+def repeat_purchase_prediction(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """How likely each customer is to buy again within 90 days. Keeps the scored
+    customers, the fitted ``model`` and its ``log_loss`` under ``output_dir``."""
+    out = output_dir or job_folder(spark, "repeat_purchase_prediction")
+    scored, model = repeat_purchase.repeat_purchases(read_transactions(spark, data_dir))
+    if model is not None:
+        outputs.replace(spark, f"{out}/model", model.save)
+    scored = write_table(scored, f"{out}/customers")
+    write_table(repeat_purchase.log_loss(scored), f"{out}/log_loss")
+    return scored
+
+
 REFUND_MATCHING_SQL = f"""
 WITH lines AS (SELECT DISTINCT * FROM ({SALES_LINES_SQL})),
 refunds AS (SELECT row_number() OVER () AS n, * FROM lines WHERE amount < 0),

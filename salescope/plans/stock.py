@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salescope.operators import inventory
+from salescope.operators import inventory, replay
 from salescope.plans.sql_common import SALES_LINES_SQL
 from salescope.session import job_folder, write_table
 from salescope.sources.tables import read_table, read_transactions
@@ -33,6 +33,11 @@ def replenishment_orders(spark: SparkSession, data_dir: str, output_dir: str | N
     return write_table(orders, output_dir or job_folder(spark, "replenishment_orders"))
 
 
+def reorder_policy_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Would the inventory advice have prevented stockouts? Past sales, replayed day by day."""
+    return replay.reorder_policy_replay(read_transactions(spark, data_dir))
+
+
 STOCKOUT_RATE_SQL = """
 WITH daily AS (
   SELECT warehouse_id, product_id, counted_at::DATE AS day,

@@ -9,7 +9,7 @@ import pytest
 
 from oracle import assert_same
 
-MODULES = ["cleaning", "reports", "rfm", "series", "demand_plans", "feed", "stock", "customers"]
+MODULES = ["cleaning", "reports", "rfm", "series", "demand_plans", "feed", "stock", "customers", "ledger", "impact"]
 
 
 def _cases():
