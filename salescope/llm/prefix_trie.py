@@ -179,7 +179,7 @@ def _some_levels(rows: DataFrame, top: int) -> DataFrame:
     return rows.groupBy(F.element_at("path", top + 1)).applyInArrow(peel, _NODE)
 
 
-def prefix_trie(talks: DataFrame, id_column: str = "conv_id", turns_at_once: int = 1 << 13) -> DataFrame:
+def prefix_trie(talks: DataFrame, id_column: str = "conv_id", turns_at_once: int = 1 << 10) -> DataFrame:
     """Every node of the trie of ``talks`` (as ``conversations`` gives them).
 
     Columns: the id, the smallest of the conversations that begin with the node;
