@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescope.llm import tables, textarrays
+from salescope.session import materialize
 
 UNKNOWN = "und"
 _TEXTS_AT_ONCE = 512
@@ -169,48 +170,54 @@ def fit(
     for name, size in sizes.items():
         chosen |= (F.col(language_column) == name) & (rank < int(min(1.0, share / size) * (1 << 30)))
 
+    measured = F.pmod(F.xxhash64(F.col(id_column).cast("string"), F.lit("measured")), F.lit(_MEASURED)) == 0
+    sample = known.where(chosen).select(F.col(language_column).alias("name"), F.col(text_column).alias("text"), measured.alias("measured"))
+    sample = materialize(sample.limit(4 * sample_rows), "language_sample")
+    # A language whose few texts would all be measured is learned from them.
+    learnable = [r[0] for r in sample.where("NOT measured").select("name").distinct().collect()]
+
     def make():
         def count(batch: pa.RecordBatch):
-            names, texts = batch.column(0), batch.column(1)
-            for cut in (0, *_CUTS):
-                for rows, chunk in _parts(pc.utf8_slice_codeunits(texts, 0, cut) if cut else texts):
-                    found = trigrams(chunk)
-                    codes, counts = (
-                        [x[a:b].astype(np.int32).tobytes() for a, b in zip(found.first[:-1], found.first[1:])]
-                        for x in (found.codes, found.counts)
-                    )
-                    part = {"name": names[rows], "measured": batch.column(2)[rows], "codes": codes, "counts": counts}
-                    if cut:
-                        at = np.flatnonzero(part["measured"].to_numpy(zero_copy_only=False))
-                        part = {k: [v[i] if isinstance(v, list) else v[i].as_py() for i in at] for k, v in part.items()}
-                    yield part | {"cut": np.full(len(part["codes"]), cut)}
+            for rows, chunk in _parts(batch.column(1)):
+                found = trigrams(chunk)
+                codes, counts = (
+                    [x[a:b].astype(np.int32).tobytes() for a, b in zip(found.first[:-1], found.first[1:])]
+                    for x in (found.codes, found.counts)
+                )
+                yield {"name": batch.column(0)[rows], "codes": codes, "counts": counts}
 
         return count
 
-    measured = F.pmod(F.xxhash64(F.col(id_column).cast("string"), F.lit("measured")), F.lit(_MEASURED)) == 0
-    sample = known.where(chosen).select(language_column, text_column, measured).limit(4 * sample_rows)
-    schema = "name string, measured boolean, codes binary, counts binary, cut int"
-    rows = tables.map_batches(sample, make, schema).toArrow().to_pylist()
-    rows.sort(key=lambda r: (r["name"], r["codes"], r["counts"], r["cut"]))
-    # A language whose few texts would all be measured is learned from them.
-    learnable = {r["name"] for r in rows if not r["measured"]}
-    learned = [r for r in rows if not r["cut"] and not (r["measured"] and r["name"] in learnable)]
-    rest = [r for r in rows if r["measured"]]
-
-    found = _joined([r["codes"] for r in learned], [r["counts"] for r in learned])
+    learned = sample.where(~F.col("measured") | ~F.col("name").isin(learnable)).select("name", "text")
+    rows = tables.map_batches(learned, make, "name string, codes binary, counts binary").toArrow().to_pylist()
+    rows.sort(key=lambda r: (r["name"], r["codes"], r["counts"]))
+    found = _joined([r["codes"] for r in rows], [r["counts"] for r in rows])
+    names = [r["name"] for r in rows]
+    del rows
     codes, holders = np.unique(found.codes, return_counts=True)
-    idf = np.log((1 + len(learned)) / (1 + np.append(holders, 0))) + 1
+    idf = np.log((1 + len(names)) / (1 + np.append(holders, 0))) + 1
     x = _vectors(found, codes, idf)
-    names = [r["name"] for r in learned]
+    del found
     parts = {n: _clusters([v for v, own in zip(x, names) if own == n], len(codes), clusters) for n in sorted(set(names))}
     vectors = np.concatenate([np.zeros((len(codes), 0), np.float32), *parts.values()], axis=1)
     owners = np.array([name for name, part in parts.items() for _ in range(part.shape[1])], dtype=object)
-    least = np.zeros(33)
-    if rest and len(owners):
-        found = _joined([r["codes"] for r in rest], [r["counts"] for r in rest])
-        cosines = _cosines(_vectors(found, codes, idf), vectors).max(axis=1)
-        least = _least_cosines(_digits(found), cosines, least_share)
-    return Centroids(codes, idf, vectors, owners, least)
+    model = Centroids(codes, idf, vectors, owners, np.zeros(33))
+
+    def compare():
+        def measure(batch: pa.RecordBatch):
+            for cut in (0, *_CUTS):
+                for _, chunk in _parts(pc.utf8_slice_codeunits(batch.column(0), 0, cut) if cut else batch.column(0)):
+                    found = trigrams(chunk)
+                    cosines = _cosines(_vectors(found, model.codes, model.idf), model.vectors).max(axis=1)
+                    yield {"digits": _digits(found), "cosine": cosines.astype(np.float64)}
+
+        return measure
+
+    if not len(owners):
+        return model
+    reached = tables.map_batches(sample.where("measured").select("text"), compare, "digits int, cosine double").toArrow()
+    digits, cosines = (reached[c].to_numpy() for c in ("digits", "cosine"))
+    return model._replace(least=_least_cosines(digits, cosines, least_share))
 
 
 def _recognise(model: Centroids, texts: pa.Array):

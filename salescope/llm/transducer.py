@@ -14,6 +14,7 @@ length 0 remains, and it is what merging pair by pair gives.
 from __future__ import annotations
 
 import os
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -31,12 +32,12 @@ _CHUNK_BYTES = 512 << 10
 
 class Transducer(NamedTuple):
     """``pieces``: place in the order of merging by text; ``ids``: id by place; ``beginnings``: all beginnings of
-    pieces; ``halves``: places of the two parts that were merged into a piece, or None for a single character;
+    pieces, each with the place of the piece that it is itself, or -1; ``halves``: places of the two parts that were merged into a piece, or None for a single character;
     ``byte_ids``: id of each byte; ``output``: bytes of each id."""
 
     pieces: dict[str, int]
     ids: list[int]
-    beginnings: frozenset[str]
+    beginnings: dict[str, int]
     halves: dict[int, tuple[int, int] | None]
     byte_ids: list[int]
     output: list[bytes]
@@ -68,7 +69,7 @@ def compile_transducer(model_path: str) -> Transducer:
     output = [b"" if i in special else model.id_to_piece(i).replace(SPACE, " ").encode() for i in range(n)]
     for b, i in enumerate(byte_ids):
         output[i] = bytes([b])
-    beginnings = frozenset(t[:k] for t in pieces for k in range(1, len(t) + 1))
+    beginnings = {t[:k]: -1 for t in pieces for k in range(1, len(t))} | pieces
     return Transducer(pieces, ids, beginnings, halves, byte_ids, output)
 
 
@@ -102,39 +103,49 @@ class Encoder:
 
     def path(self, text: str) -> list[int]:
         """Ids of the shortest path through ``text``, which is normalised."""
-        pieces, beginnings, fits = self.t.pieces, self.t.beginnings, self.fits
+        place_of, fits = self.t.beginnings.get, self.fits
         end, dead = len(text), set()
         # Arcs still to try from each state on the path, longest last.
         at, before, taken, waiting = 0, -1, [], []
         while at < end:
             arcs, to = [], at + 1
-            while to <= end and (part := text[at:to]) in beginnings:
-                if part in pieces:
-                    arcs.append((to, pieces[part]))
+            place = place_of(text[at])
+            if place is None or place < 0:
+                arcs.append((to, -1))  # byte pieces never merge
+            while place is not None:
+                if place >= 0:
+                    arcs.append((to, place))
                 to += 1
-            if text[at] not in pieces:
-                arcs.append((at + 1, -1))  # byte pieces never merge
+                if to > end:
+                    break
+                place = place_of(text[at:to])
             waiting.append(arcs)
             while True:
-                while not waiting[-1]:
+                while not arcs:
                     waiting.pop()
+                    arcs = waiting[-1]
                     at, before = taken.pop()[:2]
                     dead.add((at, before))
-                to, piece = waiting[-1].pop()
-                if (to, piece) in dead:
+                arc = arcs.pop()
+                if dead and arc in dead:
                     continue
+                piece = arc[1]
                 if before >= 0 and piece >= 0:
                     pair = (before, piece)
-                    if pair not in fits:
-                        fits[pair] = self.may_follow(before, piece)
-                    if not fits[pair]:
+                    fit = fits.get(pair)
+                    if fit is None:
+                        fit = fits[pair] = self.may_follow(before, piece)
+                    if not fit:
                         continue
                 taken.append((at, before, piece))
-                at, before = to, piece
+                at, before = arc
                 break
-        ids = []
+        of_place, ids = self.t.ids, []
         for start, _, piece in taken:
-            ids += [self.t.ids[piece]] if piece >= 0 else [self.t.byte_ids[b] for b in text[start].encode()]
+            if piece >= 0:
+                ids.append(of_place[piece])
+            else:
+                ids += [self.t.byte_ids[b] for b in text[start].encode()]
         return ids
 
 
@@ -163,7 +174,7 @@ def encode_texts(
     def make():
         encoder = Encoder(Transducer(*sent.value))
         known: dict[int, int] = {}
-        store: list[np.ndarray] = []
+        store: list[list[int]] = []
 
         def encode(batch: pa.RecordBatch):
             for chunk in textarrays.chunks(batch.column(1), _CHUNK_BYTES):
@@ -183,11 +194,11 @@ def encode_texts(
                     if h not in known:
                         text = raw[found.starts[i] : found.ends[i]].decode("utf-8", "replace").replace(" ", SPACE)
                         known[h] = len(store)
-                        store.append(np.array(encoder.path(SPACE + text if leading[i] else text), np.int32))
+                        store.append(encoder.path(SPACE + text if leading[i] else text))
                     parts.append(store[known[h]])
                 sizes = np.fromiter(map(len, parts), np.int64, len(parts))
                 starts = np.cumsum(sizes) - sizes
-                flat = np.concatenate([*parts, np.zeros(0, np.int32)])
+                flat = np.fromiter(chain.from_iterable(parts), np.int32, int(sizes.sum()))
                 size = sizes[which]
                 after = np.concatenate([[0], np.cumsum(size)])
                 ids = flat[np.repeat(starts[which] - after[:-1], size) + np.arange(after[-1])]
