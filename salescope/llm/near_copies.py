@@ -447,8 +447,10 @@ def drop_near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: st
     numbered = materialize(docs.withColumn(row, F.monotonically_increasing_id()), "numbered")
     order = F.struct(F.col(id_column).isNull(), F.col(id_column), F.col(row).alias("row"))
     groups = near_copies(numbered, row, text_column).join(numbered.select(row, id_column), row)
-    kept = groups.groupBy("component_id").agg(F.min(order)["row"].alias(row))
-    return numbered.join(kept.select(row), row, "left_semi").drop(row)
+    kept = groups.groupBy("component_id").agg(F.min(order)["row"].alias(row)).select(row)
+    # Only row numbers are compared here. What goes is mostly little, and then no text is shuffled to remove it.
+    repeated = materialize(numbered.select(row).join(kept, row, "left_anti"), "repeated")
+    return numbered.join(repeated, row, "left_anti").drop(row)
 
 
 def near_copies_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
