@@ -243,7 +243,7 @@ def mask_secrets(docs: DataFrame, text_column: str = "text", mask: str = "[secre
         for batch in batches:
             texts = batch.column(place)
             out = texts.to_pylist()
-            for chunk in textarrays.chunks(texts):
+            for chunk in textarrays.chunks(texts, 512 << 10):
                 for i, spans in enumerate(scanner.search(chunk)[1], chunk.rows.start):
                     at = len(out[i]) if spans else 0
                     for s in sorted(spans, key=lambda s: (s.end, s.start), reverse=True):

@@ -248,7 +248,7 @@ def pack(
                 sizes[0] -= done - bounds[t]
 
         for batch in batches:
-            for chunk in textarrays.chunks(batch.column(1)):
+            for chunk in textarrays.chunks(batch.column(1), 1 << 20):
                 new, per_piece, found = encoder(chunk)
                 after = np.concatenate([[0], np.cumsum(per_piece)])
                 text_ends = after[found.first[1:]]
