@@ -172,6 +172,7 @@ def horizon_metrics(
     base = pairs.where(a.isNotNull() & p.isNotNull()).select(
         *keys, F.col(horizon).cast(T.IntegerType()).alias("_h"), *latest, *[e.alias(f"_{m}") for m, e in errs.items()]
     )
+    base = materialize(base, "backtest_pairs")
     per_h = base.groupBy(*keys, "_h").agg(
         F.count(F.lit(1)).alias("_cnt"), *[F.sum(f"_{m}").alias(f"_s_{m}") for m in METRIC_ERRORS]
     )
@@ -218,7 +219,7 @@ def horizon_metrics(
     windows = joined.select(
         *keys, "_h", "_j", F.when(F.col("_j") == F.col("_h"), F.col("_cnt")).otherwise(slots).alias("_t")
     )
-    mdape = _trailing_medians(base, windows, keys, [F.desc(c) for c in latest])
+    mdape = _trailing_medians(base, materialize(windows, "backtest_windows"), keys, [F.desc(c) for c in latest])
     return smoothed.join(mdape, keys + ["_h"], "left").select(
         *keys,
         F.col("_h").alias("horizon"),
