@@ -3,12 +3,13 @@
 The probability of a word is that of its class in its context, times that of the
 word in its class. Words with the same ending share a class. The class
 probabilities are a softmax over weights for three hashed context features: the
-word before, the two words before, and the word two places back. The words of a
-class have one bias each, whose best value follows from counts.
+word before, the two words before, and the word two places back. Within a class, a
+word has a bias and a weight for every word that it was seen after (see
+``word_pairs``), so the model grows with the corpus.
 
-The weights are learned in rounds: all tasks add up what they observe and what
-the model expects of their texts, and one step moves every weight. Each text is
-used in one round. Word counts are exact. The most frequent words reach the
+The weights of classes are learned in rounds: all tasks add up what they observe
+and what the model expects of all texts, and one step moves every weight, until
+a step gains little. Word counts are exact. The most frequent words reach the
 tasks as one small array, the others are joined.
 """
 
@@ -23,15 +24,19 @@ from pyspark.sql import functions as F
 
 from salescope.llm import tables, textarrays
 from salescope.llm.frequent import look_up, most_frequent
+from salescope.llm.word_pairs import pair_scores
 from salescope.session import materialize
 
-CLASSES = 64
+CLASSES = 32
 FEATURES = 3
 _BITS = 12
 #: Observations that agree with the model, added to every context: they hold back what is seen rarely.
 PSEUDO_COUNT = 50
+#: Mean gain of a token, in natural logarithms, below which training ends.
+LEAST_GAIN = 0.1
 _SHAPE = (FEATURES, 1 << _BITS, CLASSES)
 _TOKENS_AT_ONCE = 1 << 14
+_CHUNK_BYTES = 512 << 10
 _BLOCK = 1 << 8  # context buckets in one row of sums
 #: The closing token of every text, in class 0, and what stands before the first word.
 END, BEGIN = np.uint64(0x656E64), np.uint64(0x626567696E)
@@ -62,13 +67,19 @@ def tokens(chunk: textarrays.Chunk) -> Tokens:
     )
 
 
-def contexts(t: Tokens) -> np.ndarray:
-    """Feature x token: the hash bucket of each context feature; texts do not see each other."""
+def words_before(t: Tokens) -> tuple[np.ndarray, np.ndarray]:
+    """The token before each one and that two places back; texts do not see each other."""
     one, two = np.full(len(t.hashes), BEGIN), np.full(len(t.hashes), BEGIN)
     one[1:], two[2:] = t.hashes[:-1], t.hashes[:-2]
     starts = t.first[:-1]
     one[starts] = two[starts] = BEGIN
     two[starts[np.diff(t.first) > 1] + 1] = BEGIN
+    return one, two
+
+
+def contexts(t: Tokens) -> np.ndarray:
+    """Feature x token: the hash bucket of each context feature."""
+    one, two = words_before(t)
     shift = np.uint64(64 - _BITS)
     mixed = [textarrays.mix(x) >> shift for x in (one, one * np.uint64(3) + two, two + np.uint64(1))]
     return np.stack(mixed).astype(np.int64)
@@ -92,7 +103,7 @@ def count_words(docs: DataFrame, text_column: str = "text") -> DataFrame:
     def run(batches):
         keys, classes, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
         for batch in batches:
-            for chunk in textarrays.chunks(batch.column(0)):
+            for chunk in textarrays.chunks(batch.column(0), _CHUNK_BYTES):
                 t = tokens(chunk)
                 new, first, n = np.unique(t.hashes, return_index=True, return_counts=True)
                 both = np.concatenate([keys, new])
@@ -116,14 +127,15 @@ def _count_rows(keys: np.ndarray, classes: np.ndarray, counts: np.ndarray) -> pa
     )
 
 
-def _sums(docs: DataFrame, bias: np.ndarray, weights, text_column: str) -> np.ndarray:
-    """Observed and expected class counts for every bucket of every feature, over all texts."""
+def _sums(docs: DataFrame, bias: np.ndarray, weights, text_column: str) -> tuple[np.ndarray, float]:
+    """Observed and expected class counts for every bucket of every feature, and the log probability of all classes."""
 
     def observe(batches):
         w = weights.value
         seen, expected = np.zeros(_SHAPE, np.float32), np.zeros(_SHAPE, np.float32)
+        likelihood = 0.0
         for batch in batches:
-            for chunk in textarrays.chunks(batch.column(0)):
+            for chunk in textarrays.chunks(batch.column(0), _CHUNK_BYTES):
                 t = tokens(chunk)
                 context = contexts(t)
                 for f in range(FEATURES):
@@ -132,6 +144,8 @@ def _sums(docs: DataFrame, bias: np.ndarray, weights, text_column: str) -> np.nd
                 for at in range(0, len(t.hashes), _TOKENS_AT_ONCE):
                     part = context[:, at : at + _TOKENS_AT_ONCE]
                     p = class_probabilities(bias, w, part)
+                    own = p[np.arange(len(p)), t.classes[at : at + _TOKENS_AT_ONCE]]
+                    likelihood += float(np.log(np.maximum(own, 1e-30)).sum(dtype=np.float64))
                     for f in range(FEATURES):
                         order = np.argsort(part[f].astype(np.int16), kind="stable")
                         bucket = part[f][order]
@@ -139,7 +153,10 @@ def _sums(docs: DataFrame, bias: np.ndarray, weights, text_column: str) -> np.nd
                         expected[f][bucket[begin]] += np.add.reduceat(p[order], begin, axis=0)
         both = np.stack([seen, expected], axis=2).reshape(-1, _BLOCK, 2, CLASSES)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(range(len(both)), pa.int32()), pa.array([b.tobytes() for b in both], pa.binary())],
+            [
+                pa.array(range(-1, len(both)), pa.int32()),
+                pa.array([np.float32(likelihood).tobytes(), *(b.tobytes() for b in both)], pa.binary()),
+            ],
             names=["block", "sums"],
         )
 
@@ -156,30 +173,36 @@ def _sums(docs: DataFrame, bias: np.ndarray, weights, text_column: str) -> np.nd
 
     schema = "block int, sums binary"
     rows = docs.select(text_column).mapInArrow(observe, schema).repartition("block").mapInArrow(add, schema).collect()
+    sums = {r["block"]: np.frombuffer(r["sums"]) for r in rows}
+    likelihood = float(sums.pop(-1, np.zeros(1))[0])
     total = np.zeros((FEATURES << _BITS >> 8, _BLOCK, 2, CLASSES))
-    for r in rows:
-        total[r["block"]] = np.frombuffer(r["sums"]).reshape(total.shape[1:])
-    return total.reshape(FEATURES, 1 << _BITS, 2, CLASSES)
+    for block, part in sums.items():
+        total[block] = part.reshape(total.shape[1:])
+    return total.reshape(FEATURES, 1 << _BITS, 2, CLASSES), likelihood
 
 
 def train_contexts(
-    docs: DataFrame, bias: np.ndarray, rounds: int = 2, id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame, bias: np.ndarray, n_tokens: int, text_column: str = "text", least_gain: float = LEAST_GAIN
 ) -> np.ndarray:
-    """Weights of the context features, by one gradient step a round; each text belongs to one round.
+    """Weights of the context features, by gradient steps that each take in all texts.
 
     The gradient of a weight is what was observed less what was expected. The
     step is scaled as in generalised iterative scaling, which needs no learning
-    rate: the logarithm of their ratio, shared among the features.
+    rate: the logarithm of their ratio, shared among the features. Steps end
+    once the last one raised the mean log probability of a token's class by
+    less than ``least_gain``.
     """
     weights = np.zeros(_SHAPE, np.float32)
-    fold = F.pmod(F.xxhash64(F.col(id_column).cast("string")), F.lit(rounds))
-    for i in range(rounds):
+    prior = PSEUDO_COUNT * np.exp(bias)
+    before = -np.inf
+    while True:
         sent = docs.sparkSession.sparkContext.broadcast(weights)
-        total = _sums(docs.where(F.coalesce(fold, F.lit(0)) == i), bias, sent, text_column)
+        total, likelihood = _sums(docs, bias, sent, text_column)
         sent.unpersist()
-        prior = PSEUDO_COUNT * np.exp(bias)
-        weights += (np.log((total[:, :, 0] + prior) / (total[:, :, 1] + prior)) / (FEATURES - 1)).astype(np.float32)
-    return weights
+        if likelihood - before < least_gain * max(n_tokens, 1):
+            return weights
+        before = likelihood
+        weights = weights + (np.log((total[:, :, 0] + prior) / (total[:, :, 1] + prior)) / (FEATURES - 1)).astype(np.float32)
 
 
 def score_texts(
@@ -188,15 +211,17 @@ def score_texts(
     id_column: str = "doc_id",
     text_column: str = "text",
     frequent_words: int = 1 << 19,
-    rounds: int = 2,
 ) -> DataFrame:
     """The base-10 log probability of every text under a model of the ``training`` rows.
 
     Columns: the id; ``n_tokens`` with the end of the text; ``n_known``, those
     seen in training; ``train_tokens``; ``base_score`` by single word counts
     with half an occurrence added to each word and to one unknown word; and
-    ``score`` by the context model. A null or empty text is one end. Repeated
-    rows are scored each. Without training rows all words are equally unknown.
+    ``score`` by the context model, in which all but the ``frequent_words`` most
+    frequent words have no weights for the word before. A null or empty text is
+    one end. Repeated rows are scored each. Without training rows all words are
+    equally unknown. ``docs`` is read several times and must give its rows in
+    the same order each time, as a table does.
     """
     spark = docs.sparkSession
     learned = docs.where(training)
@@ -207,13 +232,13 @@ def score_texts(
     total, size = int(mass.sum()), int(sizes.sum())
     class_mass = mass + 0.5 * (sizes + 1)
     bias = np.log(class_mass / class_mass.sum()).astype(np.float32)
-    weights = spark.sparkContext.broadcast(train_contexts(learned, bias, rounds, id_column, text_column))
+    weights = spark.sparkContext.broadcast(train_contexts(learned, bias, total, text_column))
     frequent = spark.sparkContext.broadcast(most_frequent(counts, frequent_words))
 
     def run(batches):
         w, (keys, n) = weights.value, frequent.value
         for batch in batches:
-            for chunk in textarrays.chunks(batch.column(1)):
+            for chunk in textarrays.chunks(batch.column(1), _CHUNK_BYTES):
                 t = tokens(chunk)
                 context, starts = contexts(t), t.first[:-1]
                 row = batch.column(0)[chunk.rows].to_numpy()
@@ -245,8 +270,15 @@ def score_texts(
                     row[text[begin]], word[begin], np.diff(np.append(begin, len(word))), none, none, none * 0.0, none * 0.0
                 )
 
-    numbered = docs.select(id_column, text_column).withColumn("row", F.monotonically_increasing_id())
-    parts = numbered.select("row", text_column).mapInArrow(
+    def with_shares(chunk):
+        t = tokens(chunk)
+        c = look_up(*frequent.value, t.hashes)
+        return words_before(t)[0], t.hashes, t.classes, np.where(c > 0, (c + 0.5) / class_mass[t.classes], 0), t.first
+
+    numbered = docs.select(
+        F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.coalesce(training, F.lit(False)).alias("learn")
+    ).withColumn("row", F.monotonically_increasing_id())
+    parts = numbered.select("row", "text").mapInArrow(
         run, "row long, key long, times long, n_tokens long, n_known long, known double, in_class double"
     )
     rare_counts = counts.select("key", F.col("n").alias("c"))
@@ -261,14 +293,15 @@ def score_texts(
             F.sum("in_class").alias("in_class"),
         )
     )
+    pairs = pair_scores(numbered, with_shares, total).groupBy("row").agg(F.sum("pairs").alias("pairs"))
     base = F.col("words") - F.col("n_tokens") * F.log10(F.lit(total + 0.5 * (size + 1)))
-    return numbered.select("row", id_column).join(summed, "row").select(
-        id_column,
+    return numbered.select("row", "id").join(summed, "row").join(pairs, "row").select(
+        F.col("id").alias(id_column),
         "n_tokens",
         "n_known",
         F.lit(total).cast("long").alias("train_tokens"),
         base.alias("base_score"),
-        (F.col("words") + F.col("in_class")).alias("score"),
+        (F.col("words") + F.col("in_class") + F.col("pairs")).alias("score"),
     )
 
 
