@@ -33,7 +33,7 @@ _BITS = 12
 #: Observations that agree with the model, added to every context: they hold back what is seen rarely.
 PSEUDO_COUNT = 50
 #: Mean gain of a token, in natural logarithms, below which training ends.
-LEAST_GAIN = 0.1
+LEAST_GAIN = 0.2
 _SHAPE = (FEATURES, 1 << _BITS, CLASSES)
 _TOKENS_AT_ONCE = 1 << 14
 _CHUNK_BYTES = 512 << 10
@@ -127,13 +127,12 @@ def _count_rows(keys: np.ndarray, classes: np.ndarray, counts: np.ndarray) -> pa
     )
 
 
-def _sums(docs: DataFrame, bias: np.ndarray, weights, text_column: str) -> tuple[np.ndarray, float]:
-    """Observed and expected class counts for every bucket of every feature, and the log probability of all classes."""
+def _sums(docs: DataFrame, bias: np.ndarray, weights, text_column: str) -> np.ndarray:
+    """Observed and expected class counts for every bucket of every feature, over all texts."""
 
     def observe(batches):
         w = weights.value
         seen, expected = np.zeros(_SHAPE, np.float32), np.zeros(_SHAPE, np.float32)
-        likelihood = 0.0
         for batch in batches:
             for chunk in textarrays.chunks(batch.column(0), _CHUNK_BYTES):
                 t = tokens(chunk)
@@ -144,8 +143,6 @@ def _sums(docs: DataFrame, bias: np.ndarray, weights, text_column: str) -> tuple
                 for at in range(0, len(t.hashes), _TOKENS_AT_ONCE):
                     part = context[:, at : at + _TOKENS_AT_ONCE]
                     p = class_probabilities(bias, w, part)
-                    own = p[np.arange(len(p)), t.classes[at : at + _TOKENS_AT_ONCE]]
-                    likelihood += float(np.log(np.maximum(own, 1e-30)).sum(dtype=np.float64))
                     for f in range(FEATURES):
                         order = np.argsort(part[f].astype(np.int16), kind="stable")
                         bucket = part[f][order]
@@ -153,10 +150,7 @@ def _sums(docs: DataFrame, bias: np.ndarray, weights, text_column: str) -> tuple
                         expected[f][bucket[begin]] += np.add.reduceat(p[order], begin, axis=0)
         both = np.stack([seen, expected], axis=2).reshape(-1, _BLOCK, 2, CLASSES)
         yield pa.RecordBatch.from_arrays(
-            [
-                pa.array(range(-1, len(both)), pa.int32()),
-                pa.array([np.float32(likelihood).tobytes(), *(b.tobytes() for b in both)], pa.binary()),
-            ],
+            [pa.array(range(len(both)), pa.int32()), pa.array([b.tobytes() for b in both], pa.binary())],
             names=["block", "sums"],
         )
 
@@ -173,36 +167,35 @@ def _sums(docs: DataFrame, bias: np.ndarray, weights, text_column: str) -> tuple
 
     schema = "block int, sums binary"
     rows = docs.select(text_column).mapInArrow(observe, schema).repartition("block").mapInArrow(add, schema).collect()
-    sums = {r["block"]: np.frombuffer(r["sums"]) for r in rows}
-    likelihood = float(sums.pop(-1, np.zeros(1))[0])
     total = np.zeros((FEATURES << _BITS >> 8, _BLOCK, 2, CLASSES))
-    for block, part in sums.items():
-        total[block] = part.reshape(total.shape[1:])
-    return total.reshape(FEATURES, 1 << _BITS, 2, CLASSES), likelihood
+    for r in rows:
+        total[r["block"]] = np.frombuffer(r["sums"]).reshape(total.shape[1:])
+    return total.reshape(FEATURES, 1 << _BITS, 2, CLASSES)
 
 
 def train_contexts(
-    docs: DataFrame, bias: np.ndarray, n_tokens: int, text_column: str = "text", least_gain: float = LEAST_GAIN
+    docs: DataFrame, bias: np.ndarray, text_column: str = "text", least_gain: float = LEAST_GAIN
 ) -> np.ndarray:
     """Weights of the context features, by gradient steps that each take in all texts.
 
     The gradient of a weight is what was observed less what was expected. The
     step is scaled as in generalised iterative scaling, which needs no learning
-    rate: the logarithm of their ratio, shared among the features. Steps end
-    once the last one raised the mean log probability of a token's class by
-    less than ``least_gain``.
+    rate: the logarithm of their ratio, shared among the features. The gradient
+    also tells how much a step raises the mean log probability of a token's
+    class; the first step that promises less than ``least_gain`` is the last.
     """
     weights = np.zeros(_SHAPE, np.float32)
     prior = PSEUDO_COUNT * np.exp(bias)
-    before = -np.inf
-    while True:
+    gain = np.inf
+    while gain >= least_gain:
         sent = docs.sparkSession.sparkContext.broadcast(weights)
-        total, likelihood = _sums(docs, bias, sent, text_column)
+        total = _sums(docs, bias, sent, text_column)
         sent.unpersist()
-        if likelihood - before < least_gain * max(n_tokens, 1):
-            return weights
-        before = likelihood
-        weights = weights + (np.log((total[:, :, 0] + prior) / (total[:, :, 1] + prior)) / (FEATURES - 1)).astype(np.float32)
+        seen, expected = total[:, :, 0], total[:, :, 1]
+        step = np.log((seen + prior) / (expected + prior)) / (FEATURES - 1)
+        weights = weights + step.astype(np.float32)
+        gain = float(((seen - expected) * step).sum()) / max(seen[0].sum(), 1)
+    return weights
 
 
 def score_texts(
@@ -232,7 +225,7 @@ def score_texts(
     total, size = int(mass.sum()), int(sizes.sum())
     class_mass = mass + 0.5 * (sizes + 1)
     bias = np.log(class_mass / class_mass.sum()).astype(np.float32)
-    weights = spark.sparkContext.broadcast(train_contexts(learned, bias, total, text_column))
+    weights = spark.sparkContext.broadcast(train_contexts(learned, bias, text_column))
     frequent = spark.sparkContext.broadcast(most_frequent(counts, frequent_words))
 
     def run(batches):

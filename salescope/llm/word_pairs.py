@@ -21,30 +21,44 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from salescope.llm import textarrays
-from salescope.llm.frequent import look_up
 
 PRIOR = 30
 #: Words of the corpus for one part.
-_PART_WORDS = 1 << 20
-_HELD = 1 << 20  # pairs and classes that a task counts before it sends them
-_CLASS = np.float16(1)  # in place of the logarithm of a share, which is never above 0
+_PART_WORDS = 1 << 21
+_HELD = 1 << 21  # pairs that a task counts before it sends them
+#: A key has 48 bits: 28 for the word before and the class, then 20 for the word, 0 if it has no weights.
+_WORD_BITS = np.uint64(20)
 _SCHEMA = "part long, keys binary, n binary, shares binary, rows binary"
 
 
-def events(before: np.ndarray, words: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of (word before, word) and of (word before, class)."""
-    pairs = textarrays.mix(before * np.uint64(5) + words)
-    return pairs, textarrays.mix(before * np.uint64(7) + classes.astype(np.uint64))
+def pair_keys(
+    before: np.ndarray, words: np.ndarray, classes: np.ndarray, weighted: np.ndarray, parts: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The part and the key of every word after another; all that follow a word in one class are neighbours."""
+    context = textarrays.mix(before * np.uint64(7) + classes.astype(np.uint64))
+    word = np.where(weighted, 1 + textarrays.mix(words) % np.uint64((1 << 20) - 1), 0).astype(np.uint64)
+    part = (context >> np.uint64(28)) % np.uint64(parts)
+    return part.astype(np.int64), (context & np.uint64((1 << 28) - 1)) << _WORD_BITS | word
 
 
-def _by_part(keys: np.ndarray, parts: int, **columns: np.ndarray) -> pa.RecordBatch:
-    """One row for each part, with the arrays of its keys; a part tells its keys apart by 32 bits."""
-    part = (keys >> np.uint64(32)) % np.uint64(parts)
-    order = np.argsort(part, kind="stable")
+def _packed(keys: np.ndarray) -> np.ndarray:
+    return np.ascontiguousarray(keys.view(np.uint16).reshape(-1, 4)[:, :3])
+
+
+def _unpacked(cell: pa.Buffer) -> np.ndarray:
+    parts = np.frombuffer(cell, np.uint16).reshape(-1, 3)
+    keys = np.zeros((len(parts), 4), np.uint16)
+    keys[:, :3] = parts
+    return keys.reshape(-1).view(np.uint64)
+
+
+def _by_part(part: np.ndarray, keys: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+    """One row for each part, with the arrays of its keys."""
+    order = np.argsort(part.astype(np.uint16) if len(part) and part.max() < 1 << 16 else part, kind="stable")
     part = part[order]
     cuts = np.append(np.flatnonzero(np.append(True, part[1:] != part[:-1])[: len(part)]), len(part))
-    columns["keys"] = keys.astype(np.uint32)
-    rows = {"part": pa.array(part[cuts[:-1]].astype(np.int64))}
+    columns["keys"] = _packed(keys)
+    rows = {"part": pa.array(part[cuts[:-1]])}
     for name in ("keys", "n", "shares", "rows"):
         values = columns[name][order] if name in columns else None
         cells = [None if values is None else values[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])]
@@ -52,21 +66,43 @@ def _by_part(keys: np.ndarray, parts: int, **columns: np.ndarray) -> pa.RecordBa
     return pa.RecordBatch.from_pydict(rows)
 
 
-def _counted(keys: list[np.ndarray], shares: list[np.ndarray], parts: int) -> pa.RecordBatch:
-    different, first, n = np.unique(np.concatenate(keys), return_index=True, return_counts=True)
-    return _by_part(different, parts, n=n.astype(np.uint32), shares=np.concatenate(shares)[first])
-
-
-def weights(keys: np.ndarray, n: np.ndarray, shares: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Different keys, rising, and the base-10 logarithm by which each changes a probability."""
-    order = np.argsort(keys, kind="stable")
-    keys, shares = keys[order], shares[order]
-    begin = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
-    n = np.add.reduceat(n[order].astype(np.float64), begin) if len(begin) else np.zeros(0)
-    keys, shares = keys[begin], shares[begin].astype(np.float64)
-    of_class = shares == _CLASS
-    more = np.log10(1 + n / (PRIOR * np.exp(np.where(of_class, 0, shares))))
-    return keys, np.where(of_class, -more, more)
+def _counted(part: list[np.ndarray], keys: list[np.ndarray], shares: list[np.ndarray]) -> pa.RecordBatch:
+    part, keys, shares = map(np.concatenate, (part, keys, shares))
+    order = np.lexsort((part, keys))
+    part, keys = part[order], keys[order]
+    begin = np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]) | (part[1:] != part[:-1])))
+    n = np.diff(np.append(begin, len(keys))).astype(np.uint32)
+    return _by_part(part[begin], keys[begin], n=n, shares=shares[order[begin]])
+
+
+class Weights:
+    """The weights of one part, from its keys, their counts, and the logarithms of the words' shares."""
+
+    def __init__(self, keys: np.ndarray, n: np.ndarray, shares: np.ndarray):
+        order = np.argsort(keys, kind="stable")
+        keys = keys[order]
+        begin = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
+        self.keys = keys[begin]
+        if not len(keys):
+            return
+        n = np.add.reduceat(n[order].astype(np.float64), begin)
+        context = self.keys >> _WORD_BITS
+        first = np.append(True, context[1:] != context[:-1])
+        followed = np.add.reduceat(n, np.flatnonzero(first))[np.cumsum(first) - 1]
+        self.context = -np.log10(1 + followed / PRIOR)
+        self.pair = np.log10(1 + n / (PRIOR * np.exp(shares[order[begin]].astype(np.float64))))
+
+    def __call__(self, wanted: np.ndarray) -> np.ndarray:
+        """The base-10 logarithm by which each word before changes a probability."""
+        out = np.zeros(len(wanted))
+        if len(self.keys):
+            after = np.searchsorted(self.keys, wanted)
+            for at in (np.maximum(after - 1, 0), np.minimum(after, len(self.keys) - 1)):
+                same = self.keys[at] >> _WORD_BITS == wanted >> _WORD_BITS
+                out[same] = self.context[at[same]]
+            same = self.keys[at] == wanted
+            out[same] += self.pair[at[same]]
+        return out
 
 
 def _answers(batches):
@@ -77,17 +113,17 @@ def _answers(batches):
         for own, keys, n, shares, texts in zip(*batch.columns):
             if own.as_py() != part:
                 part, counts, known = own.as_py(), [], None
-            keys = np.frombuffer(keys.as_buffer(), np.uint32)
+            keys = _unpacked(keys.as_buffer())
             if not texts.is_valid:
                 counts.append((keys, np.frombuffer(n.as_buffer(), np.uint32), np.frombuffer(shares.as_buffer(), np.float16)))
                 continue
             if known is None:
-                none = (np.zeros(0, np.uint32), np.zeros(0, np.uint32), np.zeros(0, np.float16))
-                known, counts = weights(*map(np.concatenate, zip(none, *counts))), []
+                none = (np.zeros(0, np.uint64), np.zeros(0, np.uint32), np.zeros(0, np.float16))
+                known, counts = Weights(*map(np.concatenate, zip(none, *counts))), []
             texts = np.frombuffer(texts.as_buffer(), np.int64)
             begin = np.flatnonzero(np.append(True, texts[1:] != texts[:-1]))
             rows.append(texts[begin])
-            sums.append(np.add.reduceat(look_up(*known, keys), begin))
+            sums.append(np.add.reduceat(known(keys), begin))
         yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(rows)), pa.array(np.concatenate(sums))], names=["row", "pairs"])
 
 
@@ -102,29 +138,25 @@ def pair_scores(texts: DataFrame, tokens_of: Callable, corpus_words: int) -> Dat
     parts = -(-corpus_words // _PART_WORDS) or 1
 
     def run(batches):
-        keys, shares, held = [], [], 0
+        held, size = ([], [], []), 0
         for batch in batches:
             for chunk in textarrays.chunks(batch.column(2), 512 << 10):
                 before, words, classes, share, first = tokens_of(chunk)
-                pairs, followed = events(before, words, classes)
-                lengths, has = np.diff(first), share > 0
-                row = np.repeat(batch.column(0)[chunk.rows].to_numpy(), lengths)
-                # Texts stay together within a part, so that it returns one sum for each.
-                both, rows = np.stack([pairs, followed], axis=1), np.stack([row, row], axis=1)
-                asked = np.stack([has, np.ones(len(has), bool)], axis=1)
-                yield _by_part(both[asked], parts, rows=rows[asked])
+                lengths = np.diff(first)
+                part, keys = pair_keys(before, words, classes, share > 0, parts)
+                yield _by_part(part, keys, rows=np.repeat(batch.column(0)[chunk.rows].to_numpy(), lengths))
                 learn = batch.column(1)[chunk.rows].to_numpy(zero_copy_only=False)
-                at = np.flatnonzero(np.repeat(learn, lengths) & has)
+                at = np.flatnonzero(np.repeat(learn, lengths) & (share > 0))
                 # Rounded up, so that the probabilities of a class never exceed 1 in sum.
                 log_share = np.nextafter(np.log(share[at]).astype(np.float16), np.float16(0))
-                keys += [pairs[at], followed[at]]
-                shares += [log_share, np.full(len(at), _CLASS)]
-                held += 2 * len(at)
-                if held > _HELD:
-                    yield _counted(keys, shares, parts)
-                    keys, shares, held = [], [], 0
-        if held:
-            yield _counted(keys, shares, parts)
+                for whole, new in zip(held, (part[at], keys[at], log_share)):
+                    whole.append(new)
+                size += len(at)
+                if size > _HELD:
+                    yield _counted(*held)
+                    held, size = ([], [], []), 0
+        if size:
+            yield _counted(*held)
 
     dealt = texts.select("row", "learn", "text").mapInArrow(run, _SCHEMA).repartition("part")
     return dealt.sortWithinPartitions("part", dealt["rows"].isNotNull()).mapInArrow(_answers, "row long, pairs double")

@@ -42,7 +42,7 @@ def test_score_equals_a_plain_softmax_with_word_pairs(spark):
     for w, n in seen.items():
         mass[classes[w]] += n + 0.5
     bias = np.log(mass / mass.sum()).astype(np.float32)
-    weights = language_model.train_contexts(docs.where(F.col("doc_id") < learned), bias, seen.total())
+    weights = language_model.train_contexts(docs.where(F.col("doc_id") < learned), bias)
     pairs, followed = collections.Counter(), collections.Counter()
     for ws in texts:
         for before, w in zip(["<begin>", *ws], ws):
@@ -70,12 +70,12 @@ def test_few_frequent_words_and_no_training_rows(spark):
     assert language_model.score_texts(docs.limit(0), F.lit(True)).collect() == []
 
 
-def test_steps_raise_the_probability_of_the_training_texts(spark):
+def test_more_steps_bring_expected_counts_closer_to_those_observed(spark):
     docs, _ = documents(spark)
     bias = np.full(language_model.CLASSES, -math.log(language_model.CLASSES), np.float32)
-    one = language_model.train_contexts(docs, bias, 200, least_gain=1e9)
-    more = language_model.train_contexts(docs, bias, 200, least_gain=0.01)
-    likelihood = [
-        language_model._sums(docs, bias, spark.sparkContext.broadcast(w), "text")[1] for w in (one, more)
-    ]
-    assert likelihood[0] < likelihood[1]
+    apart = []
+    for least_gain in (1e9, 0.001):
+        weights = language_model.train_contexts(docs, bias, least_gain=least_gain)
+        sums = language_model._sums(docs, bias, spark.sparkContext.broadcast(weights), "text")
+        apart.append(np.abs(sums[:, :, 0] - sums[:, :, 1]).sum())
+    assert apart[1] < apart[0]
