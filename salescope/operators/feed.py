@@ -20,7 +20,7 @@ latest ``received_at``, then the greater ``file_name``, then ``line_no``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -126,25 +126,30 @@ def first_deliveries(feed: DataFrame) -> DataFrame:
     )
 
 
+INGEST_COLUMNS = SALES_COLUMNS + ["file_name", "line_no", "received_at"]
+
+#: The columns of validated lines that hold the typed row, in the order of ``INGEST_COLUMNS``.
+TYPED_FROM = [
+    "_v_transaction_id",
+    "_c_customer_id",
+    "_v_transaction_date",
+    "_v_amount",
+    "_c_category",
+    "_v_product_id",
+    "_v_quantity",
+    "file_name",
+    "line_no",
+    "received_at",
+]
+
+
 def typed_rows(validated: DataFrame) -> DataFrame:
     """Valid lines as typed sales rows plus their delivery fields."""
     return validated.where(F.col("reason").isNull()).select(
-        F.col("_v_transaction_id").alias("transaction_id"),
-        F.col("_c_customer_id").alias("customer_id"),
-        F.col("_v_transaction_date").alias("transaction_date"),
-        F.col("_v_amount").alias("amount"),
-        F.col("_c_category").alias("category"),
-        F.col("_v_product_id").alias("product_id"),
-        F.col("_v_quantity").alias("quantity"),
-        "file_name",
-        "line_no",
-        "received_at",
+        *[F.col(c).alias(name) for c, name in zip(TYPED_FROM, INGEST_COLUMNS, strict=True)]
     )
 
 
-INGEST_COLUMNS = SALES_COLUMNS + ["file_name", "line_no", "received_at"]
-
-
 def latest_restatement(rows: DataFrame) -> DataFrame:
     """One row per ``transaction_id``: latest ``received_at``, then greater
     ``file_name``, then greater ``line_no``. A struct ``max`` combines
@@ -191,15 +196,21 @@ def upsert(table: DataFrame, updates: DataFrame, key: str = "transaction_id") ->
     """Rows of ``updates`` replace the rows of ``table`` with the same key and
     are inserted when the key is new; ``source`` tells which side supplied
     the row, and rows without an update keep the ``source`` that the table has
-    for them. Both sides must be unique on ``key``."""
+    for them. Both sides must be unique on ``key``.
+
+    The table is shuffled once: rows are dealt by ranges of the key, so the
+    result can be written to a table whose parts are ranges too."""
     cols = [c for c in table.columns if c not in (key, "source")]
     kept_source = F.col("source") if "source" in table.columns else F.lit("table")
-    t = table.select(key, kept_source.alias("_t_source"), *[F.col(c).alias(f"_t_{c}") for c in cols])
-    u = updates.select(key, F.lit(True).alias("_hit"), *[F.col(c).alias(f"_u_{c}") for c in cols])
-    merged = t.join(u, key, "full_outer")
-    hit = F.coalesce(F.col("_hit"), F.lit(False))
-    return merged.select(
-        key,
-        *[F.when(hit, F.col(f"_u_{c}")).otherwise(F.col(f"_t_{c}")).alias(c) for c in cols],
-        F.when(hit, "feed").otherwise(F.col("_t_source")).alias("source"),
+    t = table.select(key, *cols, kept_source.alias("source"), F.lit(False).alias("_new"))
+    u = updates.select(key, *cols, F.lit("feed").alias("source"), F.lit(True).alias("_new"))
+
+    same_key = Window.partitionBy(key)
+    keyed = F.col(key).isNotNull()
+    update = F.max(F.when(F.col("_new") & keyed, F.struct(*cols, "source"))).over(same_key)
+    in_table = F.max(~F.col("_new") & keyed).over(same_key)
+    rows = t.union(u).repartitionByRange(key).select("*", update.alias("_update"), in_table.alias("_in_table"))
+    hit = F.col("_update").isNotNull()
+    return rows.where(~F.col("_new") | ~F.col("_in_table")).select(
+        key, *[F.when(hit, F.col(f"_update.{c}")).otherwise(F.col(c)).alias(c) for c in [*cols, "source"]]
     )

@@ -26,10 +26,10 @@ def feed_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     return write_table(feed.latest_restatement(feed.typed_rows(validated)), f"{out}/sales")
 
 
-def _validated(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validated lines of the earliest deliveries, written once."""
+def _validated(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Validated lines of the earliest deliveries, written once, with all columns or those named."""
     validated = feed.validate_lines(feed.first_deliveries(read_feed(spark, data_dir)))
-    return materialize(validated, "validated_feed")
+    return materialize(validated.select(*columns or "*"), "validated_feed")
 
 
 def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,11 +57,13 @@ def upsert_into(
     cols = [c for c in current.columns if c not in (key, "source", part)]
     new = updates.select(key, *cols).withColumn(part, outputs.part_of(key, keys_per_part))
 
+    # An update is already in the table only as a row that an earlier feed supplied.
     u = new.select(part, key, *[F.col(c).alias(f"_u_{c}") for c in cols])
-    same = F.col("source").eqNullSafe("feed")
+    supplied = current.where(F.col("source") == "feed")
+    same = F.col("source").isNotNull()
     for c in cols:
         same = same & F.col(f"_u_{c}").eqNullSafe(F.col(c))
-    touched = [r[0] for r in u.join(current, [part, key], "left").where(~same).select(part).distinct().collect()]
+    touched = [r[0] for r in u.join(supplied, [part, key], "left").where(~same).select(part).distinct().collect()]
     if not touched:
         return current.drop(part)
     inside = F.col(part).isin(touched)
@@ -71,8 +73,12 @@ def upsert_into(
 
 
 def start_table(df: DataFrame, table_dir: str, key: str = "transaction_id", keys_per_part: int = KEYS_PER_PART) -> None:
-    """Write ``df`` as a table that ``upsert_into`` can update."""
-    parts = df.withColumn(outputs.PART, outputs.part_of(key, keys_per_part))
+    """Write the distinct rows of ``df`` as a table that ``upsert_into`` can update.
+
+    Equal rows have equal keys, so dealing the rows by ranges of the key serves
+    both the de-duplication and the layout: one shuffle."""
+    rows = cleaning.drop_duplicate_rows(df.repartitionByRange(key))
+    parts = rows.withColumn(outputs.PART, outputs.part_of(key, keys_per_part))
     outputs.replace(df.sparkSession, table_dir, lambda folder: outputs.write_parts(parts, folder))
 
 
@@ -85,9 +91,8 @@ def feed_upsert(spark: SparkSession, data_dir: str, table_dir: str | None = None
         version = files.agg(F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first()[0]
         table_dir = f"{job_folder(spark, 'feed_upsert')}/sales{version}"
     if not outputs.exists(spark, table_dir):
-        base = cleaning.drop_duplicate_rows(read_transactions(spark, data_dir))
-        start_table(base.withColumn("source", F.lit("table")), table_dir)
-    typed = feed.typed_rows(_validated(spark, data_dir))
+        start_table(read_transactions(spark, data_dir).withColumn("source", F.lit("table")), table_dir)
+    typed = feed.typed_rows(_validated(spark, data_dir, *feed.TYPED_FROM, "reason"))
     updates = materialize(feed.latest_restatement(typed).select(*SALES_COLUMNS), "feed_updates")
     return upsert_into(spark, table_dir, updates)
 

@@ -61,7 +61,7 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     the inputs) and lets several later steps read one result. Cheaper than
     ``DataFrame.checkpoint``, which computes an unpersisted plan twice."""
     path = f"{shared_root(df.sparkSession)}/salescope/materialized/{label}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.parquet(path, compression="zstd")
     return df.sparkSession.read.parquet(path)
 
 

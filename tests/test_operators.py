@@ -363,3 +363,11 @@ def test_an_empty_series_has_no_future_dates(spark):
     from salescope.operators.series import future_dates
 
     assert future_dates(spark.createDataFrame([], "ds date, y double")).count() == 0
+
+
+def test_upsert_shuffles_the_table_once(spark):
+    table = spark.createDataFrame([(1, "a", "table"), (2, "b", "feed"), (None, "c", "table")], "k bigint, v string, source string")
+    updates = spark.createDataFrame([(1, None), (3, "d")], "k bigint, v string")
+    merged = feed.upsert(table, updates, "k")
+    assert merged._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    assert {tuple(r) for r in merged.collect()} == {(1, None, "feed"), (2, "b", "feed"), (3, "d", "feed"), (None, "c", "table")}
