@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salescope.operators.cleaning import drop_duplicate_rows
+from salescope.session import materialize
 
 
 def _filled(text: Column) -> Column:
@@ -53,8 +54,10 @@ def sales_ledger(shop_lines: DataFrame, web_lines: DataFrame) -> DataFrame:
         "Quantity",
         "TotalPrice",
     )
+    # Once written, the size of this small table is known and the sales need no shuffle for the join.
+    categories = materialize(product_categories(shop_lines), "product_categories")
     return (
         shop.union(web)
-        .join(product_categories(shop_lines), "product_id", "left")
+        .join(categories, "product_id", "left")
         .select("channel", "sale_ref", "customer_id", "sold_at", "product_id", "category", "quantity", "amount")
     )

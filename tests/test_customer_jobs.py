@@ -91,6 +91,20 @@ def test_ledger_takes_the_category_of_the_product(spark):
     }
 
 
+def test_ledger_does_not_shuffle_the_sales_by_product(spark):
+    shop = spark.createDataFrame(
+        [(1, "A", None, 1, 1, 2.0, "Home")],
+        "transaction_id bigint, customer_id string, transaction_date timestamp_ntz, product_id bigint, quantity int, amount double, category string",
+    )
+    web = spark.createDataFrame(
+        [("7", "SKU-00001", 1, 2.0, 2.0, "B", None)],
+        "InvoiceNo string, StockCode string, Quantity int, UnitPrice double, TotalPrice double, CustomerID string, transaction_date timestamp_ntz",
+    )
+    merged = sales_ledger(shop, web)
+    assert "hashpartitioning(product_id" not in merged._jdf.queryExecution().executedPlan().toString()
+    assert [r.category for r in merged.collect()] == ["Home", "Home"]
+
+
 def test_dashboard_tables_equal_their_jobs(spark, tmp_path):
     from salescope.plans import dashboard, reports, rfm
 
