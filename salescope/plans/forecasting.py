@@ -26,16 +26,20 @@ def demand_forecast(
     output_dir: str | None = None,
     periods: int = FORECAST_PERIODS,
     anomaly_threshold: float = 2.5,
+    cleaned: DataFrame | None = None,
 ) -> DataFrame:
     """Forecast job over cleaned sales: daily series, anomalous days removed,
     fit, forecast ``periods`` days, in-sample accuracy and inventory advice.
 
     Writes ``model``, ``forecast``, ``inventory_recommendations`` and
     ``accuracy`` (in-sample: measured on the training days) under
-    ``output_dir`` and returns the inventory recommendations.
+    ``output_dir`` and returns the inventory recommendations. A job that has the
+    cleaned sales already passes them as ``cleaned``.
     """
     out = output_dir or job_folder(spark, "demand_forecast")
-    daily = series.resample(cleaning.clean_transactions(read_transactions(spark, data_dir)), "D")
+    if cleaned is None:
+        cleaned = cleaning.clean_transactions(read_transactions(spark, data_dir))
+    daily = series.resample(cleaned, "D")
     training = write_table(
         series.remove_anomalies(series.detect_anomalies(daily, threshold=anomaly_threshold)),
         f"{out}/training_series",

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -65,6 +67,13 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def run_together(jobs: Iterable[Callable[[], DataFrame]], at_once: int = 4) -> list[DataFrame]:
+    """Run independent jobs a few at a time, so that one uses the cores that the
+    last tasks of another leave idle; returns their results in order."""
+    with ThreadPoolExecutor(at_once) as pool:
+        return [done.result() for done in [pool.submit(job) for job in jobs]]
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Deal the rows evenly over all shuffle partitions before CPU-heavy
     per-row work (parsing, validation)."""

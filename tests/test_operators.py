@@ -371,3 +371,27 @@ def test_upsert_shuffles_the_table_once(spark):
     merged = feed.upsert(table, updates, "k")
     assert merged._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
     assert {tuple(r) for r in merged.collect()} == {(1, None, "feed"), (2, "b", "feed"), (3, "d", "feed"), (None, "c", "table")}
+
+
+def test_jobs_run_together_and_answer_in_order(spark):
+    import threading
+
+    from salescope.session import run_together
+
+    both = threading.Barrier(2, timeout=60)
+
+    def job(n):
+        both.wait()
+        return spark.range(n)
+
+    assert [df.count() for df in run_together([lambda: job(3), lambda: job(5)])] == [3, 5]
+
+
+def test_csv_export_cleans_the_sales_once(spark, tmp_path, monkeypatch):
+    from salescope.operators import cleaning
+    from salescope.plans.exports import processed_csv_export
+
+    clean, calls = cleaning.clean_transactions, []
+    monkeypatch.setattr(cleaning, "clean_transactions", lambda *args: calls.append(args) or clean(*args))
+    processed_csv_export(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), str(tmp_path))
+    assert len(calls) == 1
