@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescope.operators import reports, rfm, series
 from salescope.plans.forecasting import forecast_at_frequency
-from salescope.session import job_folder, materialize, write_table
+from salescope.session import job_folder, materialize, run_together, write_table
 from salescope.sources.tables import read_transactions
 
 #: The first of these columns that a table has is summed up as its control total.
@@ -53,12 +53,13 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, output_dir: str | None
             "category_monthly_sales": reports.category_monthly_sales(sales),
         },
     }
-    written = []
-    for page, tables in pages.items():
-        for name, table in tables.items():
-            back = write_table(table, f"{out}/{name}")
-            total = next((c for c in TOTALS if c in back.columns and name != "sample_customers"), None)
-            amount = F.sum(total).cast("double") if total else F.lit(None).cast("double")
-            row = back.agg(F.count("*").alias("row_count"), amount.alias("total"))
-            written.append(row.select(F.lit(page).alias("page"), F.lit(name).alias("dataset"), "row_count", "total"))
+
+    def refresh(page: str, name: str) -> DataFrame:
+        back = write_table(pages[page][name], f"{out}/{name}")
+        total = next((c for c in TOTALS if c in back.columns and name != "sample_customers"), None)
+        amount = F.sum(total).cast("double") if total else F.lit(None).cast("double")
+        row = back.agg(F.count("*").alias("row_count"), amount.alias("total"))
+        return row.select(F.lit(page).alias("page"), F.lit(name).alias("dataset"), "row_count", "total")
+
+    written = run_together([partial(refresh, page, name) for page, tables in pages.items() for name in tables])
     return materialize(reduce(DataFrame.union, written), "dashboard_tables")
