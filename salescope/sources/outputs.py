@@ -48,7 +48,8 @@ def list_folders(spark: SparkSession, folder: str, prefix: str) -> list[tuple[st
     return out
 
 
-def _move(spark: SparkSession, source: str, target: str) -> None:
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder; the folders above ``target`` are made if missing."""
     fs, place = _open(spark, source)
     _, to = _open(spark, target)
     fs.mkdirs(to.getParent())
@@ -60,8 +61,8 @@ def _take_place(spark: SparkSession, new: str, path: str) -> None:
     """Set aside what stands at ``path`` and move ``new`` there."""
     parent, name = path.rsplit("/", 1)
     if exists(spark, path):
-        _move(spark, path, f"{parent}/_replaced/{name}-{uuid.uuid4().hex}")
-    _move(spark, new, path)
+        move(spark, path, f"{parent}/_replaced/{name}-{uuid.uuid4().hex}")
+    move(spark, new, path)
 
 
 def replace(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
@@ -102,4 +103,4 @@ def finish_parts(spark: SparkSession, table: str) -> None:
         if complete:
             for name, _ in list_folders(spark, f"{table}/{merge}", f"{PART}="):
                 _take_place(spark, f"{table}/{merge}/{name}", f"{table}/{name}")
-            _move(spark, f"{table}/{merge}", f"{table}/_replaced/{merge}")
+            move(spark, f"{table}/{merge}", f"{table}/_replaced/{merge}")
