@@ -22,6 +22,8 @@ from salescope.sources.outputs import list_folders
 
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Counting the state's rows costs one more look-up for every row written.
+COUNT_STATE_ROWS = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
 
 
 @contextmanager
@@ -29,12 +31,13 @@ def stream_settings(spark: SparkSession, state_partitions: int | None = None, ro
     """Session settings a stateful query takes when it first starts: the
     number of state partitions (recorded in the checkpoint; restarts keep
     it) and the RocksDB state store, which keeps large state off the JVM
-    heap. The session's own values are restored once the query is started."""
+    heap and does not count its rows. The session's own values are restored once the query is started."""
     wanted = {}
     if state_partitions:
         wanted["spark.sql.shuffle.partitions"] = str(state_partitions)
     if rocksdb and not spark.conf.get("spark.sql.streaming.stateStore.providerClass", None):
         wanted["spark.sql.streaming.stateStore.providerClass"] = ROCKSDB_PROVIDER
+        wanted[COUNT_STATE_ROWS] = "false"
     before = {k: spark.conf.get(k, None) for k in wanted}
     for k, v in wanted.items():
         spark.conf.set(k, v)
