@@ -286,7 +286,7 @@ def score_texts(
             F.sum("in_class").alias("in_class"),
         )
     )
-    pairs = pair_scores(numbered, with_shares, total).groupBy("row").agg(F.sum("pairs").alias("pairs"))
+    pairs = pair_scores(numbered, with_shares, total)
     base = F.col("words") - F.col("n_tokens") * F.log10(F.lit(total + 0.5 * (size + 1)))
     return numbered.select("row", "id").join(summed, "row").join(pairs, "row").select(
         F.col("id").alias(id_column),

@@ -9,7 +9,9 @@ word followed ``m`` times by the class.
 
 There are as many weights as the corpus has different pairs, so no task holds
 them all. They are cut into parts by the hash of the pair. Texts are sent to
-the parts as arrays of hashes, and each part adds up its weights for every text.
+the parts as arrays of hashes, many texts at once. Each part adds up its weights
+for every text and answers with arrays too, which are then summed: a text has
+pairs in nearly every part, so a row for each would be as many as texts times parts.
 """
 
 from __future__ import annotations
@@ -26,9 +28,11 @@ PRIOR = 30
 #: Words of the corpus for one part.
 _PART_WORDS = 1 << 21
 _HELD = 1 << 21  # pairs that a task counts before it sends them
+_GROUP_WORDS = 1 << 19  # words of the texts that are sent together
 #: A key has 48 bits: 28 for the word before and the class, then 20 for the word, 0 if it has no weights.
 _WORD_BITS = np.uint64(20)
-_SCHEMA = "part long, keys binary, n binary, shares binary, rows binary"
+_SCHEMA = "part long, keys binary, n binary, shares binary, rows binary, group long"
+_ANSWERS = "group long, rows binary, sums binary"
 
 
 def pair_keys(
@@ -52,8 +56,8 @@ def _unpacked(cell: pa.Buffer) -> np.ndarray:
     return keys.reshape(-1).view(np.uint64)
 
 
-def _by_part(part: np.ndarray, keys: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
-    """One row for each part, with the arrays of its keys."""
+def _by_part(part: np.ndarray, keys: np.ndarray, group: int | None = None, **columns: np.ndarray) -> pa.RecordBatch:
+    """One row for each part, with the arrays of its keys; ``group`` names the texts that they are from."""
     order = np.argsort(part.astype(np.uint16) if len(part) and part.max() < 1 << 16 else part, kind="stable")
     part = part[order]
     cuts = np.append(np.flatnonzero(np.append(True, part[1:] != part[:-1])[: len(part)]), len(part))
@@ -63,6 +67,7 @@ def _by_part(part: np.ndarray, keys: np.ndarray, **columns: np.ndarray) -> pa.Re
         values = columns[name][order] if name in columns else None
         cells = [None if values is None else values[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])]
         rows[name] = pa.array(cells, pa.binary())
+    rows["group"] = pa.array([group] * len(rows["part"]), pa.int64())
     return pa.RecordBatch.from_pydict(rows)
 
 
@@ -105,12 +110,17 @@ class Weights:
         return out
 
 
+def _grouped(part: list[np.ndarray], keys: list[np.ndarray], rows: list[np.ndarray]) -> pa.RecordBatch:
+    """The words of a group of texts for every part; the first text's row names the group."""
+    return _by_part(np.concatenate(part), np.concatenate(keys), int(rows[0][0]), rows=np.concatenate(rows))
+
+
 def _answers(batches):
-    """``(row, pairs)`` from rows sorted by part, counts before texts."""
+    """What a part adds to the texts of each group, from rows sorted by part, counts before texts."""
     part, counts, known = None, [], None
     for batch in batches:
-        rows, sums = [np.zeros(0, np.int64)], [np.zeros(0)]
-        for own, keys, n, shares, texts in zip(*batch.columns):
+        groups, rows, sums = [], [], []
+        for own, keys, n, shares, texts, group in zip(*batch.columns):
             if own.as_py() != part:
                 part, counts, known = own.as_py(), [], None
             keys = _unpacked(keys.as_buffer())
@@ -122,15 +132,40 @@ def _answers(batches):
                 known, counts = Weights(*map(np.concatenate, zip(none, *counts))), []
             texts = np.frombuffer(texts.as_buffer(), np.int64)
             begin = np.flatnonzero(np.append(True, texts[1:] != texts[:-1]))
-            rows.append(texts[begin])
-            sums.append(np.add.reduceat(known(keys), begin))
-        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(rows)), pa.array(np.concatenate(sums))], names=["row", "pairs"])
+            groups.append(group.as_py())
+            rows.append(texts[begin].tobytes())
+            sums.append(np.add.reduceat(known(keys), begin).tobytes())
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(groups, pa.int64()), pa.array(rows, pa.binary()), pa.array(sums, pa.binary())],
+            names=["group", "rows", "sums"],
+        )
+
+
+def _summed(batches):
+    """``(row, pairs)`` of every text, from the answers of all parts sorted by group."""
+    group, rows, sums = None, [], []
+
+    def total():
+        texts, place = np.unique(np.concatenate(rows), return_inverse=True)
+        pairs = np.bincount(place, np.concatenate(sums))
+        return pa.RecordBatch.from_arrays([pa.array(texts), pa.array(pairs)], names=["row", "pairs"])
+
+    for batch in batches:
+        for own, texts, added in zip(*batch.columns):
+            if rows and own.as_py() != group:
+                yield total()
+                rows, sums = [], []
+            group = own.as_py()
+            rows.append(np.frombuffer(texts.as_buffer(), np.int64))
+            sums.append(np.frombuffer(added.as_buffer()))
+    if rows:
+        yield total()
 
 
 def pair_scores(texts: DataFrame, tokens_of: Callable, corpus_words: int) -> DataFrame:
-    """``(row, pairs)``: what the pairs of a text add to its base-10 log probability, in several rows to be summed.
+    """``(row, pairs)``: what the pairs of each text add to its base-10 log probability.
 
-    ``texts`` has the columns row, learn (whether its pairs count) and text.
+    ``texts`` has the columns row (different for every text), learn (whether its pairs count) and text.
     ``tokens_of`` gives for a chunk of texts: the word before each word, the
     words, their classes, their shares of the class, and the first word's number
     for every text. A share of 0 marks words without weights of their own.
@@ -139,12 +174,18 @@ def pair_scores(texts: DataFrame, tokens_of: Callable, corpus_words: int) -> Dat
 
     def run(batches):
         held, size = ([], [], []), 0
+        group, words_in_group = ([], [], []), 0
         for batch in batches:
             for chunk in textarrays.chunks(batch.column(2), 512 << 10):
                 before, words, classes, share, first = tokens_of(chunk)
                 lengths = np.diff(first)
                 part, keys = pair_keys(before, words, classes, share > 0, parts)
-                yield _by_part(part, keys, rows=np.repeat(batch.column(0)[chunk.rows].to_numpy(), lengths))
+                for whole, new in zip(group, (part, keys, np.repeat(batch.column(0)[chunk.rows].to_numpy(), lengths))):
+                    whole.append(new)
+                words_in_group += len(keys)
+                if words_in_group > _GROUP_WORDS:
+                    yield _grouped(*group)
+                    group, words_in_group = ([], [], []), 0
                 learn = batch.column(1)[chunk.rows].to_numpy(zero_copy_only=False)
                 at = np.flatnonzero(np.repeat(learn, lengths) & (share > 0))
                 # Rounded up, so that the probabilities of a class never exceed 1 in sum.
@@ -155,8 +196,11 @@ def pair_scores(texts: DataFrame, tokens_of: Callable, corpus_words: int) -> Dat
                 if size > _HELD:
                     yield _counted(*held)
                     held, size = ([], [], []), 0
+        if words_in_group:
+            yield _grouped(*group)
         if size:
             yield _counted(*held)
 
     dealt = texts.select("row", "learn", "text").mapInArrow(run, _SCHEMA).repartition("part")
-    return dealt.sortWithinPartitions("part", dealt["rows"].isNotNull()).mapInArrow(_answers, "row long, pairs double")
+    answers = dealt.sortWithinPartitions("part", dealt["rows"].isNotNull()).mapInArrow(_answers, _ANSWERS)
+    return answers.repartition("group").sortWithinPartitions("group").mapInArrow(_summed, "row long, pairs double")

@@ -79,3 +79,25 @@ def test_more_steps_bring_expected_counts_closer_to_those_observed(spark):
         sums = language_model._sums(docs, bias, spark.sparkContext.broadcast(weights), "text")
         apart.append(np.abs(sums[:, :, 0] - sums[:, :, 1]).sum())
     assert apart[1] < apart[0]
+
+
+def test_parts_answer_for_many_texts_at_once():
+    texts, parts = 40, 8
+    rng = np.random.default_rng(1)
+    keys = rng.integers(0, 1 << 40, texts * 50, np.uint64)
+    rows = np.repeat(np.arange(texts), 50)
+    part = rng.integers(0, parts, len(keys))
+    sent = word_pairs._grouped([part], [keys], [rows])
+    answers = list(word_pairs._answers([sent]))
+    assert sum(a.num_rows for a in answers) == parts
+    summed = pa.Table.from_batches(word_pairs._summed(answers))
+    assert summed["row"].to_pylist() == list(range(texts)) and set(summed["pairs"].to_pylist()) == {0.0}
+
+
+def test_pairs_of_many_small_groups_and_parts_sum_to_the_same_scores(spark, monkeypatch):
+    docs, learned = documents(spark)
+    score = lambda: {r["doc_id"]: r["score"] for r in language_model.score_texts(docs, F.col("doc_id") < learned).collect()}
+    whole = score()
+    monkeypatch.setattr(word_pairs, "_GROUP_WORDS", 1)
+    monkeypatch.setattr(word_pairs, "_PART_WORDS", 20)
+    assert score() == pytest.approx(whole, abs=0.01)
