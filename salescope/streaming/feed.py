@@ -40,11 +40,9 @@ def first_delivery_lines(batch: DataFrame, registry: DataFrame | None) -> tuple[
         firsts = known.select("file_name", first.alias("_first"), F.col("first_received_at").isNull().alias("_new"))
     else:
         firsts = in_batch.select("file_name", F.col("_batch_first").alias("_first"), F.lit(True).alias("_new"))
-    kept = (
-        batch.join(firsts, "file_name")
-        .where(F.col("received_at") == F.col("_first"))
-        .select(*FEED_COLUMNS)
-    )
+    # A semi-join leaves the lines in the tasks that read them; an inner join may gather them all in one task.
+    delivery = firsts.select("file_name", F.col("_first").alias("received_at"))
+    kept = batch.join(delivery, ["file_name", "received_at"], "left_semi").select(*FEED_COLUMNS)
     new_files = firsts.where("_new").select("file_name", F.col("_first").alias("first_received_at"))
     return kept, new_files
 

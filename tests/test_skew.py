@@ -7,9 +7,12 @@ import random
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from oracle import assert_same
 from salescope.plans import cleaning, reports, rfm
+from salescope.sources.tables import FEED_COLUMNS
+from salescope.streaming.feed import first_delivery_lines
 
 
 @pytest.fixture(scope="module")
@@ -46,3 +49,19 @@ def hot_folder(spark):
 )
 def test_hot_keys_match_sql(spark, hot_folder, job, sql):
     assert_same(job(spark, hot_folder), sql, hot_folder)
+
+
+def test_lines_of_a_delivery_stay_in_their_tasks(spark):
+    """Files known from earlier deliveries are looked up without gathering the lines in one task."""
+    lines = spark.range(0, 4000, 1, 4).selectExpr(
+        "concat('file', id % 5) AS file_name", "id AS line_no", "TIMESTAMP_NTZ'2024-01-02 00:00:00' AS received_at",
+        *[f"CAST(NULL AS string) AS {c}" for c in FEED_COLUMNS[3:]],
+    )
+    folder = tempfile.mkdtemp(prefix="lines-")
+    lines.write.parquet(f"{folder}/lines")
+    known = spark.sql("SELECT 'file1' AS file_name, TIMESTAMP_NTZ'2024-01-01 00:00:00' AS first_received_at")
+    known.write.parquet(f"{folder}/known")
+    kept, new_files = first_delivery_lines(spark.read.parquet(f"{folder}/lines"), spark.read.parquet(f"{folder}/known"))
+    in_task = [r["count"] for r in kept.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(in_task) == 3200 and max(in_task) <= 1600
+    assert {r["file_name"] for r in new_files.collect()} == {"file0", "file2", "file3", "file4"}
