@@ -9,11 +9,14 @@ The join is exact. It works in these steps:
    rare sequence, or in two frequent ones of the same class. So rare sequences
    are keys by themselves, and frequent ones only in pairs; the prefix is
    extended until this is sure.
-3. Of the nodes that meet under a key, each is first compared with a few single
-   partners. This links most of every group of near copies.
-4. What meets under a key and is still in different components is compared in
-   blocks: keys that were drawn the same node belong together, so texts with
-   many common keys are compared a few times, not once for every key.
+3. Every key draws one of the nodes that meet under it. What is kept are the
+   meetings with drawn nodes, one row for two nodes however many keys they share.
+4. Each node is first compared with one of the drawn nodes that it meets. This
+   links most of every group of near copies.
+5. Nodes that meet the same drawn node and are still in different components are
+   compared in blocks, first by *sketches*: a few bits for every set, from which
+   follows how many elements two sets differ in at least. Only the texts of
+   nodes that can still be similar are sent.
 
 Which sequences count as frequent decides how much is compared, never what is
 found.
@@ -48,8 +51,6 @@ _BLOCK_TEXTS = 512
 _BLOCK_SEQUENCES = 1 << 21
 #: Bytes of text whose words are found at once.
 _CHUNK_BYTES = 512 << 10
-#: Times that every text is compared with one likely partner before all that is still open is compared.
-HUB_ROUNDS = 1
 
 
 def shingle_sets(chunk: textarrays.Chunk, words: int = WORDS) -> list[np.ndarray]:
@@ -72,6 +73,35 @@ def node_of(shingles: np.ndarray) -> int:
     return int(textarrays.span_hashes(both, np.array([0]), np.array([2])).view(np.int64)[0])
 
 
+def sketch(shingles: np.ndarray) -> bytes:
+    """One bit for each of one to two times as many classes as the set has elements: is their number in the class odd?"""
+    classes = max(16, 1 << len(shingles).bit_length())
+    held = np.bincount((shingles % np.uint64(classes)).astype(np.int64), minlength=classes)
+    return np.packbits((held & 1).astype(bool)).tobytes()
+
+
+def least_differences(sketches: list[bytes]) -> np.ndarray:
+    """How many elements are at least in only one of two sets, for every two, as a square matrix.
+
+    Common elements change the same bits of both sketches, so every bit that
+    differs stands for another element. A sketch twice as long as the other is
+    folded first; for still longer ones nothing is known, which is 0.
+    """
+    sizes = np.array([len(s) for s in sketches])
+    out = np.zeros((len(sketches), len(sketches)), np.int64)
+    for size in np.unique(sizes):
+        own, longer = np.flatnonzero(sizes == size), np.flatnonzero(sizes == 2 * size)
+        held = np.frombuffer(b"".join(sketches[i] for i in own), np.uint8).reshape(-1, size)
+        halves = np.frombuffer(b"".join(sketches[i] for i in longer), np.uint8).reshape(-1, 2, size)
+        bits = np.unpackbits(np.concatenate([held, halves[:, 0] ^ halves[:, 1]]), axis=1).astype(np.float32)
+        ones = bits.sum(axis=1)
+        differ = ones[: len(own), None] + ones - 2 * (bits[: len(own)] @ bits.T)
+        both = np.concatenate([own, longer])
+        out[np.ix_(own, both)] = differ
+        out[np.ix_(both, own)] = differ.T
+    return out
+
+
 def _sets(batches) -> Iterator[tuple[pa.RecordBatch, slice, list[np.ndarray]]]:
     for batch in batches:
         for chunk in textarrays.chunks(batch.column(batch.num_columns - 1), _CHUNK_BYTES):
@@ -79,17 +109,16 @@ def _sets(batches) -> Iterator[tuple[pa.RecordBatch, slice, list[np.ndarray]]]:
 
 
 def _members(docs: DataFrame) -> DataFrame:
-    """``(id, n, node)`` of every text; the node of an empty text is null."""
+    """``(id, n, node, sketch)`` of every text; node and sketch of an empty text are null."""
 
     def run(batches):
         for batch, rows, sets in _sets(batches):
             nodes = [node_of(s) if len(s) else None for s in sets]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0)[rows], pa.array(map(len, sets), pa.int64()), pa.array(nodes, pa.int64())],
-                names=["id", "n", "node"],
-            )
+            sketches = [sketch(s) if len(s) else None for s in sets]
+            columns = [pa.array(map(len, sets), pa.int64()), pa.array(nodes, pa.int64()), pa.array(sketches, pa.binary())]
+            yield pa.RecordBatch.from_arrays([batch.column(0)[rows], *columns], names=["id", "n", "node", "sketch"])
 
-    return docs.mapInArrow(run, "id long, n long, node long")
+    return docs.mapInArrow(run, "id long, n long, node long, sketch binary")
 
 
 def _shared_sequences(docs: DataFrame) -> DataFrame:
@@ -193,23 +222,35 @@ def _keyed(docs: DataFrame, frequent, similar: int) -> DataFrame:
     return docs.mapInArrow(run, "key long, node long, n int, before int")
 
 
-def _may_be_similar(met: DataFrame, similar: int) -> DataFrame:
-    """Those pairs ``(a, b)`` of two nodes' meetings (one row for each common key) that can be similar enough.
+def _meetings(keyed: DataFrame) -> DataFrame:
+    """``(a, b)`` for every node ``b`` that meets ``a``, the node drawn for a key, with their number ``s`` of such keys.
+
+    The rows are dealt out before the window, which would otherwise shuffle what it compares as a further column.
+    """
+    drawn = F.min(F.struct(F.xxhash64("node"), "node", "n", "before")).over(Window.partitionBy("key"))
+    met = keyed.repartition("key").withColumn("hub", drawn).where("node <> hub.node")
+    pairs = met.selectExpr(
+        "hub.node AS a", "node AS b", "hub.n AS n_a", "n AS n_b", "hub.before AS before_a", "before AS before_b"
+    )
+    return pairs.groupBy("a", "b").agg(
+        F.count("*").alias("s"), *[F.max(c).alias(c) for c in ("n_a", "n_b", "before_a", "before_b")]
+    )
+
+
+def _best_partners(meetings: DataFrame, similar: int) -> DataFrame:
+    """One partner ``a`` for every node ``b`` that meets one which can be similar enough: that with most common keys.
 
     Of two prefixes in the same order, the one that ends first shows all its
     elements that the other set lacks. Up to the last common one this also
     holds for the other prefix. What is lacking bounds what can be common.
     """
-    pairs = met.groupBy("a", "b").agg(
-        F.count("*").alias("s"), *[F.max(c).alias(c) for c in ("n_a", "n_b", "before_a", "before_b")]
-    )
     ends_first = [F.expr(f"ceil({similar} * {n} / 100) - 1 + s") for n in ("n_a", "n_b")]
     ends_later = [F.expr("n_a - before_a - 1 + s"), F.expr("n_b - before_b - 1 + s")]
     common = F.greatest(F.least(ends_first[0], ends_later[1]), F.least(ends_later[0], ends_first[1]))
     unsure = F.least("before_a", "before_b") < 0
     enough = (100 + similar) * common >= similar * (F.col("n_a") + F.col("n_b"))
     sizes = 100 * F.least("n_a", "n_b") >= similar * F.greatest("n_a", "n_b")
-    return pairs.where(sizes & (unsure | enough)).select("a", "b", "s")
+    return meetings.where(sizes & (unsure | enough)).groupBy("b").agg(F.max_by("a", F.struct("s", "a")).alias("a"))
 
 
 _FILTER_BITS = 26
@@ -221,7 +262,7 @@ def _texts_of(docs: DataFrame, one_each: DataFrame, nodes: DataFrame) -> DataFra
     A bitmap of fixed size drops most other texts before the join. At worst it
     drops none.
     """
-    needed = materialize(one_each.join(nodes, "node"), "needed")
+    needed = materialize(one_each.select("node", "id").join(nodes, "node"), "needed")
     place = F.shiftrightunsigned(F.xxhash64("id"), 64 - _FILTER_BITS)
     bits = F.expr("bit_or(shiftleft(1L, CAST(place % 64 AS INT)))")
     words = needed.select(place.alias("place")).groupBy(F.expr("place DIV 64").alias("word")).agg(bits.alias("bits"))
@@ -275,19 +316,6 @@ def _verified(pairs: DataFrame, docs: DataFrame, one_each: DataFrame, similar: i
     return dealt.mapInArrow(run, "a long, b long")
 
 
-def _best_partners(known: DataFrame, seed: int, similar: int) -> DataFrame:
-    """One partner ``a`` for every node ``b`` that meets a node of another component: that with most common keys.
-
-    Under each key one node, drawn anew with every ``seed``, is the partner of all others.
-    """
-    drawn = F.min(F.struct(F.xxhash64("node", F.lit(seed)), "node", "n", "before", "c")).over(Window.partitionBy("key"))
-    meetings = known.withColumn("hub", drawn).where("c <> hub.c")
-    pairs = meetings.selectExpr(
-        "hub.node AS a", "node AS b", "hub.n AS n_a", "n AS n_b", "hub.before AS before_a", "before AS before_b"
-    )
-    return _may_be_similar(pairs, similar).groupBy("b").agg(F.max_by("a", F.struct("s", "a")).alias("a"))
-
-
 def common_counts(sets: list[np.ndarray]) -> np.ndarray:
     """How many elements every two of the sets have in common, as a square matrix."""
     owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
@@ -318,45 +346,35 @@ def _parts(found) -> Iterator[tuple]:
         yield tuple(zip(*part))
 
 
-def _in_blocks(open_keys: DataFrame) -> DataFrame:
-    """``(part, node)``: any two nodes that meet under a key are in at least one common part.
+def _in_blocks(meetings: DataFrame, components: DataFrame) -> DataFrame:
+    """``(part, node, n, c)``: any two nodes of different components that meet under a key are in at least one common part.
 
-    All nodes under the keys of one ``home`` are cut into blocks of limited
-    size, and a part is two such blocks.
+    All nodes that meet the same drawn node, the ``home``, are cut into blocks
+    of limited size, and a part is two such blocks.
     """
-    meeting = open_keys.select("home", "node", "n").distinct()
+    homes = meetings.groupBy("a").agg(F.max("n_a").alias("n")).selectExpr("a AS home", "a AS node", "n")
+    meeting = meetings.selectExpr("a AS home", "b AS node", "n_b AS n").union(homes).join(components, "node", "left")
+    meeting = materialize(meeting.withColumn("c", F.coalesce("component", "node")).drop("component"), "meeting")
     blocks = F.greatest(F.ceil(F.count("*") / _BLOCK_TEXTS), F.ceil(F.sum("n") / _BLOCK_SEQUENCES))
-    sized = meeting.join(meeting.groupBy("home").agg(blocks.alias("blocks")), "home")
+    mixed = meeting.groupBy("home").agg(blocks.alias("blocks"), F.min("c").alias("x"), F.max("c").alias("y"))
+    sized = meeting.join(mixed.where("x <> y").select("home", "blocks"), "home")
     own = sized.withColumn("own", F.expr("pmod(xxhash64(node), blocks)"))
     others = "explode(filter(sequence(0L, blocks - 1), other -> other <> own OR blocks = 1)) AS other"
-    dealt = own.selectExpr("home", "node", "own", others)
-    return dealt.selectExpr("xxhash64(home, least(own, other), greatest(own, other)) AS part", "node")
+    dealt = own.selectExpr("home", "node", "n", "c", "own", others)
+    return dealt.selectExpr("xxhash64(home, least(own, other), greatest(own, other)) AS part", "node", "n", "c")
 
 
-def _with_likely_partner(open_keys: DataFrame, similar: int) -> DataFrame:
-    """``(part, node, c)`` of the nodes that have enough keys in common with one of another component.
-
-    If all keys of two sets are rare sequences, these are the beginnings of
-    both, and what the one that ends first lacks bounds what can be common.
-    """
-    keys = F.collect_list("key").alias("keys")
-    nodes = open_keys.groupBy("node", "n", "c").agg((F.min("before") < 0).alias("unsure"), keys)
-    rows = _in_blocks(open_keys).join(nodes, "node").select("part", "node", "n", "c", "unsure", "keys")
-
-    def sets(batches):
-        for batch in batches:
-            keys = batch.column(batch.num_columns - 1)
-            yield batch, slice(None), [k.values.to_numpy() for k in keys]
+def _with_likely_partner(parts: DataFrame, one_each: DataFrame, similar: int) -> DataFrame:
+    """``(part, node, c)`` of the nodes whose sketch allows that they are similar to one of another component."""
+    rows = parts.join(one_each.select("node", "sketch"), "node").select("part", "node", "n", "c", "sketch")
 
     def run(batches):
-        for parts, nodes, n, c, unsure, keys in _parts(sets(batches)):
-            n, c, unsure = map(np.array, (n, c, unsure))
-            met = common_counts(keys)
-            common = np.maximum.outer(-(-similar * n // 100), -(-similar * n // 100)) - 1 + met
-            enough = (100 + similar) * common >= similar * np.add.outer(n, n)
+        found = ((batch, slice(None), batch.column(batch.num_columns - 1).to_pylist()) for batch in batches)
+        for parts, nodes, n, c, sketches in _parts(found):
+            n, c = np.array(n), np.array(c)
+            few = (100 + similar) * least_differences(sketches) <= (100 - similar) * np.add.outer(n, n)
             sizes = 100 * np.minimum.outer(n, n) >= similar * np.maximum.outer(n, n)
-            likely = (met > 0) & sizes & (enough | np.logical_or.outer(unsure, unsure)) & np.not_equal.outer(c, c)
-            at = np.flatnonzero(likely.any(axis=1))
+            at = np.flatnonzero((few & sizes & np.not_equal.outer(c, c)).any(axis=1))
             columns = [pa.array(np.array(x, np.int64)[at]) for x in (parts, nodes, c)]
             yield pa.RecordBatch.from_arrays(columns, names=["part", "node", "c"])
 
@@ -377,9 +395,9 @@ def _linked(nodes, components, sets: list[np.ndarray], similar: int) -> list[tup
     return links
 
 
-def _links_in_blocks(open_keys: DataFrame, docs: DataFrame, one_each: DataFrame, similar: int) -> DataFrame:
-    """Links ``(a, b)`` that join all components with similar texts among those that meet under a key."""
-    likely = materialize(_with_likely_partner(open_keys, similar), "likely")
+def _links_in_blocks(parts: DataFrame, docs: DataFrame, one_each: DataFrame, similar: int) -> DataFrame:
+    """Links ``(a, b)`` that join all components with similar texts among those of a part."""
+    likely = materialize(_with_likely_partner(parts, one_each, similar), "likely")
     texts = _texts_of(docs, one_each, likely.select("node").distinct())
     rows = likely.join(texts, "node").select("part", "node", "c", "text")
 
@@ -407,24 +425,12 @@ def near_copies(
     members = materialize(_members(docs), "members")
     frequent = spark.sparkContext.broadcast(most_frequent(materialize(_shared_sequences(docs), "shared"), 1 << 20)[0])
 
-    one_each = members.where("node is not null").groupBy("node").agg(F.min("id").alias("id"))
-
-    # Keys under which at least two different sets meet.
-    same_key = Window.partitionBy("key")
-    met = _keyed(docs, frequent, similar).withColumn("x", F.min("node").over(same_key))
-    met = met.withColumn("y", F.max("node").over(same_key)).where("x <> y").drop("x", "y")
-    known = met = materialize(met.withColumn("c", F.col("node")), "met")
-    links = None
-    for i in range(HUB_ROUNDS):
-        found = _verified(_best_partners(known, i, similar), docs, one_each, similar)
-        links = materialize(found if links is None else links.union(found), "links")
-        known = met.drop("c").join(connected_components(links), "node", "left")
-        known = materialize(known.withColumn("c", F.coalesce("component", "node")).drop("component").distinct(), "known")
-
-    home = F.min(F.struct(F.xxhash64("node"), "node"))["node"].alias("home")
-    mixed = known.groupBy("key").agg(F.min("c").alias("x"), F.max("c").alias("y"), home).where("x <> y")
-    open_keys = materialize(known.join(mixed.select("key", "home"), "key"), "open_keys")
-    links = materialize(links.union(_links_in_blocks(open_keys, docs, one_each, similar)), "links")
+    one_each = members.where("node is not null").groupBy("node").agg(F.min("id").alias("id"), F.first("sketch").alias("sketch"))
+
+    meetings = materialize(_meetings(_keyed(docs, frequent, similar)), "meetings")
+    links = materialize(_verified(_best_partners(meetings, similar), docs, one_each, similar), "links")
+    parts = _in_blocks(meetings, connected_components(links))
+    links = materialize(links.union(_links_in_blocks(parts, docs, one_each, similar)), "links")
 
     groups = connected_components(links)
     named = members.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))

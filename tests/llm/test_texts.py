@@ -205,6 +205,34 @@ def test_common_counts_and_links_equal_set_operations():
     assert joined(links) == joined(wanted)
 
 
+def test_sketches_never_overstate_how_much_two_sets_differ():
+    draw = np.random.default_rng(9)
+    pool = draw.integers(0, 1 << 63, 3000, dtype=np.uint64)
+    sets = [np.unique(draw.choice(pool[: 2 * n], n)) for n in draw.integers(1, 1500, 60)]
+    sets += [np.delete(sets[0], slice(0, len(sets[0]) // 20)), sets[0]]
+    least = near_copies.least_differences([near_copies.sketch(s) for s in sets])
+    true = np.array([[len(np.setxor1d(a, b)) for b in sets] for a in sets])
+    assert (least <= true).all() and (least == least.T).all() and least[0, -1] == 0
+    alike = (true > 0) & (true * 10 < np.add.outer(*[[len(s) for s in sets]] * 2))
+    assert (least[alike] * 10 >= true[alike] * 7).all() and alike.any()
+
+
+def test_texts_that_share_much_but_are_not_near_copies_are_not_sent(spark, monkeypatch):
+    sent, write = {}, near_copies.materialize
+
+    def counted(df, label):
+        out = write(df, label)
+        sent[label] = out.count()
+        return out
+
+    monkeypatch.setattr(near_copies, "materialize", counted)
+    shared = " ".join(f"s{i}" for i in range(200))
+    rows = [(i, shared + "".join(f" t{i}x{k}" for k in range(100))) for i in range(6)]
+    groups = near_copies.near_copies(texts(spark, rows)).collect()
+    assert {r["doc_id"]: r["component_id"] for r in groups} == {i: i for i in range(6)}
+    assert sent["likely"] == 0
+
+
 def brute_groups(rows):
     sets = {}
     for i, text in rows:
