@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salescope.functions.columns import nan_as_null, whole_days_between
-from salescope.streaming.sinks import read_latest, start_update_query
+from salescope.streaming.sinks import read_changes, read_latest, start_update_query
 
 
 def _cents(amount: str = "amount") -> F.Column:
@@ -94,13 +94,16 @@ def run_rfm_metrics(lines: DataFrame, state_dir: str, state_partitions: int | No
 
 
 def read_rfm_metrics(spark: SparkSession, state_dir: str) -> DataFrame:
-    state = read_latest(spark, state_dir, ["customer_id", "transaction_id"])
+    changes = read_changes(spark, state_dir)
+    state = read_latest(spark, state_dir, ["customer_id", "transaction_id"], changes)
     per = state.groupBy("customer_id").agg(
         F.max("last_date").alias("_last"),
         F.count("transaction_id").alias("frequency"),
         (F.coalesce(F.sum("cents"), F.lit(0)) / F.lit(100.0)).alias("monetary"),
     )
-    latest = per.agg(F.max("_last").alias("_latest"))
+    # The latest date of a sale never goes back, so superseded rows do no harm here
+    # and one column of the stored rows is enough: no second grouping by sale and customer.
+    latest = changes.agg(F.max("last_date").alias("_latest"))
     return (
         per.where(F.col("customer_id").isNotNull())
         .crossJoin(F.broadcast(latest))

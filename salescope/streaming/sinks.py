@@ -107,11 +107,20 @@ def start_update_query(
         return writer.start()
 
 
-def read_latest(spark: SparkSession, state_dir: str, keys: Sequence[str]) -> DataFrame:
-    """Latest row per key across the sink's batches (highest batch id wins)."""
+def read_changes(spark: SparkSession, state_dir: str) -> DataFrame:
+    """All rows of the sink: a key has one for every batch that changed it."""
     rows = read_batches(spark, f"{state_dir.rstrip('/')}/sink")
     if rows is None:
         raise ValueError(f"no committed batches under {state_dir}")
+    return rows
+
+
+def read_latest(
+    spark: SparkSession, state_dir: str, keys: Sequence[str], changes: DataFrame | None = None
+) -> DataFrame:
+    """Latest row per key across the sink's batches (highest batch id wins).
+    ``changes`` are the sink's rows, if the caller has read them already."""
+    rows = read_changes(spark, state_dir) if changes is None else changes
     keys = list(keys)
     value_cols = [c for c in rows.columns if c not in keys and c != "batch"]
     latest = rows.groupBy(*keys).agg(F.max(F.struct("batch", *value_cols)).alias("_r"))

@@ -373,6 +373,23 @@ def test_upsert_shuffles_the_table_once(spark):
     assert {tuple(r) for r in merged.collect()} == {(1, None, "feed"), (2, "b", "feed"), (3, "d", "feed"), (None, "c", "table")}
 
 
+def test_stored_rfm_state_is_grouped_once(spark, tmp_path):
+    """One sale is restated in a later batch, customers may be missing, and the latest date has no customer."""
+    from salescope.streaming.rollups import read_rfm_metrics
+    from salescope.streaming.sinks import write_batch
+
+    def day(n):
+        return dt.datetime(2024, 1, n)
+
+    schema = "customer_id string, transaction_id bigint, last_date timestamp_ntz, cents bigint"
+    first = [("a", 1, day(1), 100), ("a", 2, None, None), ("b", 3, None, 5), (None, 4, day(9), 7)]
+    for batch_id, rows in enumerate([first, [("a", 1, day(3), 250), ("", 5, day(2), -50)]]):
+        write_batch(spark.createDataFrame(rows, schema), f"{tmp_path}/sink", batch_id)
+    found = read_rfm_metrics(spark, str(tmp_path))
+    assert found._jdf.queryExecution().executedPlan().toString().count("hashpartitioning(customer_id#") == 2
+    assert {tuple(r) for r in found.collect()} == {("a", 6, 2, 2.5), ("b", None, 1, 0.05), ("", 7, 1, -0.5)}
+
+
 def test_jobs_run_together_and_answer_in_order(spark):
     import threading
 
