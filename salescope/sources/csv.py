@@ -9,7 +9,8 @@ follows from its content.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial, reduce
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -35,6 +36,9 @@ SALES_TYPES = {
 #: Types that a column may turn out to have, the narrowest first.
 INFERRED_TYPES = ("bigint", "double", "timestamp_ntz")
 
+#: Headers are read by the driver, so many at a time, since a remote store takes a while to open a file.
+FILES_OPENED_AT_ONCE = 16
+
 # Quoted quotes are doubled; line breaks and outer spaces belong to the text.
 _FORMAT = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
@@ -47,19 +51,32 @@ def first_existing(spark: SparkSession, candidates: Sequence[str]) -> str:
     raise FileNotFoundError(f"none of these paths exists: {', '.join(candidates) or '(no paths given)'}")
 
 
+def _first_line(spark: SparkSession, file: str) -> bytes | None:
+    """The first line of a text file, plain or compressed; None if the file is empty.
+
+    Hadoop's line reader, which Spark's text source uses too, stops after the line.
+    """
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    hosts = spark.sparkContext._gateway.new_array(jvm.java.lang.String, 0)
+    beginning = jvm.org.apache.hadoop.mapred.FileSplit(jvm.org.apache.hadoop.fs.Path(file), 0, 1, hosts)
+    reader = jvm.org.apache.hadoop.mapred.LineRecordReader(conf, beginning)
+    try:
+        line = jvm.org.apache.hadoop.io.Text()
+        return bytes(line.copyBytes()) if reader.next(reader.createKey(), line) else None
+    finally:
+        reader.close()
+
+
 def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
-    """The files under ``path``, grouped by their first line."""
-    lines = spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("begin"), "value"
-    )
-    heads = (
-        lines.where("begin = 0")
-        .withColumn("line", F.monotonically_increasing_id())
-        .groupBy("file")
-        .agg(F.min_by("value", "line").alias("header"))
-    )
-    groups = heads.groupBy("header").agg(F.array_sort(F.collect_list("file")).alias("files")).orderBy("header").collect()
-    return [[unquote(f) for f in g["files"]] for g in groups]
+    """The files under ``path``, grouped by their first line. Nothing else of them is read."""
+    files = sorted(unquote(f) for f in spark.read.text(path).inputFiles())
+    with ThreadPoolExecutor(FILES_OPENED_AT_ONCE) as pool:
+        headers = list(pool.map(partial(_first_line, spark), files))
+    groups: dict[bytes, list[str]] = {}
+    for header, file in zip(headers, files, strict=True):
+        if header is not None:
+            groups.setdefault(header, []).append(file)
+    return [groups[header] for header in sorted(groups)]
 
 
 def read_csv_text(spark: SparkSession, path: str, columns: Sequence[str] | None = None, **options: str) -> DataFrame:

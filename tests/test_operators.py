@@ -2,6 +2,7 @@
 round trips or their stated error bounds, on small rows built here."""
 
 import datetime as dt
+import gzip
 import math
 import os
 import random
@@ -343,6 +344,25 @@ def test_every_csv_file_is_read_by_its_own_header(spark, tmp_path):
     ]
 
 
+def test_headers_are_found_without_reading_the_rows(spark, tmp_path):
+    names = ",".join(SALE)
+    (tmp_path / "a b%.csv").write_text(f"{names}\r\n1\n")
+    (tmp_path / "b.csv").write_bytes(b"\xef\xbb\xbf" + f"{names}\n2\n".encode())
+    (tmp_path / "c.csv.gz").write_bytes(gzip.compress(f"{names}\n3\n".encode()))
+    (tmp_path / "d.csv").write_text("other\r4\r")
+    (tmp_path / "empty.csv").write_text("")
+    (tmp_path / "_hidden.csv").write_text("hidden\n")
+    (tmp_path / "blank.csv").write_text("\n5\n")
+    spark.sparkContext.setJobGroup("headers", "first lines only")
+    try:
+        groups = csv_io._files_by_header(spark, str(tmp_path))
+        jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("headers")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert [[os.path.basename(f) for f in g] for g in groups] == [["blank.csv"], ["d.csv"], ["a b%.csv", "b.csv", "c.csv.gz"]]
+    assert not list(jobs)
+
+
 def test_csv_errors_say_what_is_wrong(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="missing.csv"):
         csv_io.read_sales_csv(spark, [str(tmp_path / "missing.csv")])
