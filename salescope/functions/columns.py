sales_ledger: merge the feed while the sales table is started

Symptom: the first run wrote the sales table from the transactions, then read, shuffled and wrote all of it again to merge the feed; feed_upsert, which the ledger calls, did the same.
Evidence: on 6 million sales lines the job read 50.5 million rows; two stages of 20 and 17 CPU seconds each sorted and wrote the whole sales table, after shuffles of 204 and 246 MB.
Fix: a table that does not exist yet is written once, already merged; repeated rows are dropped in the sort that the merge needs anyway. Later merges work as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1817 -> 1293 s, shuffle 6.96 -> 4.69 GB, spill 0.00 -> 0.00 GB, read 5.83 -> 4.35 GB, longest task 19 -> 15 s, peak JVM execution memory of a task 906 -> 604 MB; at 6 GB of input CPU 7505 -> 5981 s, shuffle 41.84 -> 28.24 GB, spill 0.03 -> 0.00 GB, read 35.18 -> 26.31 GB, longest task 32 -> 22 s, peak JVM execution memory of a task 906 -> 772 MB; with hot keys, at 1 GB of input CPU 1542 -> 1456 s, shuffle 6.94 -> 4.67 GB, spill 0.00 -> 0.00 GB, read 5.68 -> 4.25 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 906 -> 570 MB.

@@ -31,6 +31,12 @@ def normalize_nan(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
+def normalize_zero(df: DataFrame) -> DataFrame:
+    """Replace -0.0 by 0.0 in every floating-point column, as grouping by it does."""
+    floats = [f.name for f in df.schema.fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))]
+    return df.withColumns({c: F.col(c) + F.lit(0.0).cast(df.schema[c].dataType) for c in floats})
+
+
 def money_sum(c: str | Column, scale: int = MONEY_SCALE) -> Column:
     """Exact sum of a money column, summed as whole units of ``10**-scale``.
 

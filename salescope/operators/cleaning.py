@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,13 +24,19 @@ REQUIRED_COLUMNS = ("customer_id", "transaction_date", "amount")
 IQR_FACTOR = 3.0
 
 
-def drop_duplicate_rows(df: DataFrame) -> DataFrame:
+def drop_duplicate_rows(df: DataFrame, sorted_by: str | None = None) -> DataFrame:
     """Each distinct row once; null equals null and NaN is read as null.
 
     Runs as one aggregation over all columns, combined map-side, so a row
-    repeated many times collapses before the shuffle.
+    repeated many times collapses before the shuffle. For a job that goes on to
+    sort the rows by a column, name it as ``sorted_by``: repeats are then found
+    in that sort, without a hash table of all rows.
     """
-    return normalize_nan(df).dropDuplicates()
+    df = normalize_nan(df)
+    if sorted_by is None:
+        return df.dropDuplicates()
+    equal_rows = Window.partitionBy(sorted_by, *[c for c in df.columns if c != sorted_by]).orderBy(sorted_by)
+    return df.withColumn("_copy", F.row_number().over(equal_rows)).where("_copy = 1").drop("_copy")
 
 
 def drop_missing_required(

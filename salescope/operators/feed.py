@@ -24,6 +24,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from salescope.functions.columns import normalize_zero
+from salescope.operators.cleaning import drop_duplicate_rows
 from salescope.session import spread
 from salescope.sources.tables import FEED_COLUMNS, SALES_COLUMNS
 
@@ -192,7 +194,7 @@ def validation_audit(feed: DataFrame) -> DataFrame:
     )
 
 
-def upsert(table: DataFrame, updates: DataFrame, key: str = "transaction_id") -> DataFrame:
+def upsert(table: DataFrame, updates: DataFrame, key: str = "transaction_id", repeats: bool = False) -> DataFrame:
     """Rows of ``updates`` replace the rows of ``table`` with the same key and
     are inserted when the key is new; ``source`` tells which side supplied
     the row, and rows without an update keep the ``source`` that the table has
@@ -200,6 +202,8 @@ def upsert(table: DataFrame, updates: DataFrame, key: str = "transaction_id") ->
 
     The table is shuffled once: rows are dealt by ranges of the key, so the
     result can be written to a table whose parts are ranges too."""
+    if repeats:
+        table = normalize_zero(table)
     cols = [c for c in table.columns if c not in (key, "source")]
     kept_source = F.col("source") if "source" in table.columns else F.lit("table")
     t = table.select(key, *cols, kept_source.alias("source"), F.lit(False).alias("_new"))
@@ -209,7 +213,9 @@ def upsert(table: DataFrame, updates: DataFrame, key: str = "transaction_id") ->
     keyed = F.col(key).isNotNull()
     update = F.max(F.when(F.col("_new") & keyed, F.struct(*cols, "source"))).over(same_key)
     in_table = F.max(~F.col("_new") & keyed).over(same_key)
-    rows = t.union(u).repartitionByRange(key).select("*", update.alias("_update"), in_table.alias("_in_table"))
+    dealt = t.union(u).repartitionByRange(key)
+    rows = drop_duplicate_rows(dealt, sorted_by=key) if repeats else dealt
+    rows = rows.select("*", update.alias("_update"), in_table.alias("_in_table"))
     hit = F.col("_update").isNotNull()
     return rows.where(~F.col("_new") | ~F.col("_in_table")).select(
         key, *[F.when(hit, F.col(f"_update.{c}")).otherwise(F.col(c)).alias(c) for c in [*cols, "source"]]

@@ -43,14 +43,23 @@ def feed_validation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_into(
-    spark: SparkSession, table_dir: str, updates: DataFrame, key: str = "transaction_id", keys_per_part: int = KEYS_PER_PART
+    spark: SparkSession,
+    table_dir: str,
+    updates: DataFrame,
+    key: str = "transaction_id",
+    keys_per_part: int = KEYS_PER_PART,
+    start: DataFrame | None = None,
 ) -> DataFrame:
     """Merge ``updates`` into the table at ``table_dir``: matched keys updated,
     new keys inserted. Only parts of the table in which a row changes are read
     and written again; merging the same updates again writes nothing. A merge
-    that was stopped while it put new parts in place is finished first."""
+    that was stopped while it put new parts in place is finished first. If there
+    is no table yet, it is started from the rows of ``start``, already merged."""
     if not outputs.exists(spark, table_dir):
-        raise ValueError(f"no table at {table_dir}")
+        if start is None:
+            raise ValueError(f"no table at {table_dir}")
+        start_table(start, table_dir, key, keys_per_part, updates)
+        return spark.read.parquet(table_dir).drop(outputs.PART)
     outputs.finish_parts(spark, table_dir)
     part = outputs.PART
     current = spark.read.parquet(table_dir)
@@ -72,12 +81,22 @@ def upsert_into(
     return spark.read.parquet(table_dir).drop(part)
 
 
-def start_table(df: DataFrame, table_dir: str, key: str = "transaction_id", keys_per_part: int = KEYS_PER_PART) -> None:
-    """Write the distinct rows of ``df`` as a table that ``upsert_into`` can update.
+def start_table(
+    df: DataFrame,
+    table_dir: str,
+    key: str = "transaction_id",
+    keys_per_part: int = KEYS_PER_PART,
+    updates: DataFrame | None = None,
+) -> None:
+    """Write the distinct rows of ``df``, merged with ``updates`` if there are any,
+    as a table that ``upsert_into`` can update.
 
     Equal rows have equal keys, so dealing the rows by ranges of the key serves
-    both the de-duplication and the layout: one shuffle."""
-    rows = cleaning.drop_duplicate_rows(df.repartitionByRange(key))
+    the de-duplication, the merge and the layout: one shuffle."""
+    if updates is None:
+        rows = cleaning.drop_duplicate_rows(df.repartitionByRange(key))
+    else:
+        rows = feed.upsert(df, updates, key, repeats=True)
     parts = rows.withColumn(outputs.PART, outputs.part_of(key, keys_per_part))
     outputs.replace(df.sparkSession, table_dir, lambda folder: outputs.write_parts(parts, folder))
 
@@ -90,11 +109,10 @@ def feed_upsert(spark: SparkSession, data_dir: str, table_dir: str | None = None
         files = spark.read.format("binaryFile").load(table_path(data_dir, "transactions"))
         version = files.agg(F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first()[0]
         table_dir = f"{job_folder(spark, 'feed_upsert')}/sales{version}"
-    if not outputs.exists(spark, table_dir):
-        start_table(read_transactions(spark, data_dir).withColumn("source", F.lit("table")), table_dir)
     typed = feed.typed_rows(_validated(spark, data_dir, *feed.TYPED_FROM, "reason"))
     updates = materialize(feed.latest_restatement(typed).select(*SALES_COLUMNS), "feed_updates")
-    return upsert_into(spark, table_dir, updates)
+    sales = read_transactions(spark, data_dir).withColumn("source", F.lit("table"))
+    return upsert_into(spark, table_dir, updates, start=sales)
 
 
 # ---- reference SQL -------------------------------------------------------

@@ -242,6 +242,31 @@ def test_upsert_rewrites_only_touched_parts(spark, tmp_path):
     assert later == first | {21: (None, "feed")}
 
 
+def test_a_table_is_started_with_the_updates_merged(spark, tmp_path):
+    """One shuffle and one write give the same rows as starting the table first and merging then."""
+    from salescope.plans.feed import start_table, upsert_into
+
+    nan = float("nan")
+    rows = [(1, "a", -0.0), (1, "a", 0.0), (2, "b", nan), (2, "b", None), (None, "c", 1.0), (None, "c", 1.0), (None, "", 2.0),
+            (5, "p", 1.0), (5, "q", 1.0), (5, "q", 1.0), (25, None, None), (26, "r", 3.0)]
+    base = spark.createDataFrame(rows, "transaction_id bigint, v string, amount double").withColumn("source", F.lit("table"))
+    updates = spark.createDataFrame([(5, "n", -0.0), (26, None, 4.0), (39, "z", 2.0)], "transaction_id bigint, v string, amount double")
+
+    at_once, stepwise = str(tmp_path / "at_once"), str(tmp_path / "stepwise")
+    merged = upsert_into(spark, at_once, updates, keys_per_part=10, start=base)
+    start_table(base, stepwise, keys_per_part=10)
+    wanted = upsert_into(spark, stepwise, updates, keys_per_part=10)
+    assert merged.dtypes == wanted.dtypes
+    assert sorted(map(repr, merged.collect())) == sorted(map(repr, wanted.collect())) and merged.count() == 9
+    assert not os.path.exists(f"{at_once}/_replaced")
+    plan = feed.upsert(base, updates, repeats=True)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1 and plan.count("Sort [") == 1
+
+    files = files_of(at_once)
+    again = upsert_into(spark, at_once, updates, keys_per_part=10, start=base)
+    assert again.count() == 9 and files_of(at_once) == files
+
+
 def test_upsert_finishes_a_stopped_merge(spark, tmp_path, monkeypatch):
     from salescope.plans.feed import start_table, upsert_into
     from salescope.sources import outputs
